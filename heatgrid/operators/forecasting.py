@@ -261,6 +261,8 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def fit_forecasters(series: DataFrame) -> DataFrame:
     """One model row per device from ``(device_id, timestamp, value)`` points."""
+    from ..session import ship_package
+    ship_package(series.sparkSession)
     points = series.select("device_id", "timestamp", F.col("value").cast("double"))
     return points.groupBy("device_id").applyInPandas(_fit_group, MODEL_SCHEMA)
 
@@ -284,4 +286,6 @@ def _forecast_batches(horizon: int, confidence: float):
 def forecast(models: DataFrame, horizon: int = 6, confidence: float = 0.9) -> DataFrame:
     """Six hourly forecasts per model row with bounds (``mapInPandas``: no
     shuffle, each task forecasts the models it holds)."""
+    from ..session import ship_package
+    ship_package(models.sparkSession)
     return models.mapInPandas(_forecast_batches(horizon, confidence), FORECAST_SCHEMA)

@@ -1,8 +1,323 @@
 """DuckDB SQL stating the results of the queries that are plain SQL.
 
-Tables are views named after the stored tables.  Times are compared in UTC
-(``timezone('UTC', ts)`` gives the UTC wall clock of a zoned timestamp).
-Used by the tests to compare each query with an independent engine.
+Tables are views named after the stored tables.  Times are compared in UTC:
+``timezone('UTC', ts)`` gives the UTC wall clock of a zoned timestamp, so
+hours, dates and weekdays do not depend on the DuckDB session zone.  Used by
+the tests to compare each query with an independent engine.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+_UTC = "timezone('UTC', {c})"
+
+# Default clocks of the queries (UTC).
+AS_OF = "TIMESTAMPTZ '2026-05-29 00:00:00+00'"
+ALERT_AS_OF = "TIMESTAMPTZ '2026-05-30 12:00:00+00'"
+HISTORY_AS_OF = "TIMESTAMPTZ '2026-05-31 12:00:00+00'"
+UPCOMING_AS_OF = "TIMESTAMPTZ '2026-05-30 00:00:00+00'"
+
+TELEMETRY_COLS = ("device_id, user_id, timestamp, temp_interior_c, temp_exterior_c, samples_averaged, "
+                  "uptime_s, wifi_rssi_dbm, firmware_version, processed_at, ingest_source")
+
+HOURLY_ENRICHED_ROLLUP = f"""
+WITH r AS (
+  SELECT device_id, date_trunc('hour', timestamp) AS hour, temp_interior_c
+  FROM telemetry_history WHERE timestamp >= {AS_OF} - INTERVAL 90 DAY
+), w AS (
+  SELECT forecast_hour, avg(temp_c) AS wt, avg(humidity) AS wh FROM weather_hours GROUP BY forecast_hour
+)
+SELECT r.device_id, r.hour AS timestamp,
+       CASE WHEN bool_or(isnan(r.temp_interior_c)) THEN 'NaN'::DOUBLE ELSE avg(r.temp_interior_c) END AS temperature_in,
+       any_value(w.wt) AS temperature_out, any_value(w.wt) AS weather_temp, any_value(w.wh) AS weather_humidity
+FROM r LEFT JOIN w ON r.hour = w.forecast_hour
+GROUP BY r.device_id, r.hour
+"""
+
+LOOKBACK_FILTER = f"""
+SELECT {TELEMETRY_COLS} FROM telemetry_history WHERE timestamp >= {AS_OF} - INTERVAL 7 DAY
+"""
+
+ATTACH_WEATHER = """
+SELECT t.device_id, t.timestamp, t.temp_interior_c, t.temp_exterior_c, w.forecast_hour,
+       w.temp_c AS weather_temp, w.humidity AS weather_humidity, w.fetched_at
+FROM telemetry_history t LEFT JOIN weather_hours w ON date_trunc('hour', t.timestamp) = w.forecast_hour
+"""
+
+CALENDAR_FEATURES = f"""
+SELECT device_id, timestamp, CAST(extract(hour FROM {_UTC.format(c='timestamp')}) AS INTEGER) AS hour_of_day,
+       CAST(dayofweek({_UTC.format(c='timestamp')}) + 1 AS INTEGER) AS day_of_week
+FROM telemetry_history
+"""
+
+REGRESSION_TRAINING_SET = f"""
+SELECT t.device_id, t.timestamp, t.temp_interior_c AS label,
+       CAST(extract(hour FROM {_UTC.format(c='t.timestamp')}) AS INTEGER) AS hour_of_day,
+       CAST(dayofweek({_UTC.format(c='t.timestamp')}) + 1 AS INTEGER) AS day_of_week,
+       w.temp_c AS real_outdoor_temp, w.humidity, t.temp_exterior_c AS estimated_outdoor_temp
+FROM telemetry_history t JOIN weather_hours w
+  ON date_trunc('hour', t.timestamp) = date_trunc('hour', w.forecast_hour)
+WHERE t.timestamp >= {AS_OF} - INTERVAL 30 DAY
+"""
+
+ACTIVE_DEVICES = f"""
+SELECT DISTINCT device_id FROM telemetry_history WHERE timestamp >= {AS_OF} - INTERVAL 7 DAY
+"""
+
+COUNT_DEVICES = """
+SELECT CAST(count(DISTINCT device_id) AS BIGINT) AS n_devices FROM telemetry_history
+WHERE device_id LIKE 'device-sim-%'
+"""
+
+OVER_TEMPERATURE = """
+SELECT device_id, user_id, timestamp, temp_interior_c, processed_at FROM telemetry_history
+WHERE temp_interior_c > 35 AND NOT isnan(temp_interior_c)
+"""
+
+ALERTS_SINCE_CURSOR = f"""
+WITH f AS (SELECT * FROM forecast_runs WHERE forecast_timestamp >= {ALERT_AS_OF}),
+p AS (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY generated_at DESC, forecast_timestamp) AS rn FROM f)
+SELECT device_id, forecast_timestamp, predicted_temp, lower_bound, upper_bound, generated_at
+FROM p WHERE rn = 1 AND predicted_temp >= 30 AND NOT isnan(predicted_temp)
+"""
+
+ALERTS_IN_WINDOW = f"""
+WITH f AS (
+  SELECT * FROM forecast_runs
+  WHERE generated_at > {ALERT_AS_OF} - INTERVAL 65 MINUTE
+    AND forecast_timestamp BETWEEN {ALERT_AS_OF} AND {ALERT_AS_OF} + INTERVAL 6 HOUR
+    AND predicted_temp >= 28 AND NOT isnan(predicted_temp)
+), p AS (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY forecast_timestamp, generated_at DESC) AS rn FROM f)
+SELECT device_id, forecast_timestamp, predicted_temp, lower_bound, upper_bound, generated_at FROM p WHERE rn = 1
+"""
+
+ALERT_PAYLOAD = f"""
+WITH a AS ({ALERTS_SINCE_CURSOR})
+SELECT device_id, floor(predicted_temp * 10 + 0.5) / 10 AS predicted_temp,
+       floor(CASE WHEN predicted_temp > 28 THEN predicted_temp + 1.5 ELSE predicted_temp END * 10 + 0.5) / 10 AS feels_like,
+       lower_bound, upper_bound, forecast_timestamp AS forecast_for, generated_at
+FROM a
+"""
+
+ATTACH_OWNER = f"""
+WITH a AS ({ALERT_PAYLOAD})
+SELECT a.device_id, a.predicted_temp, a.feels_like, a.lower_bound, a.upper_bound, a.forecast_for,
+       d.user_id, a.generated_at
+FROM a JOIN device_registry d ON a.device_id = d.device_id
+WHERE d.user_id IS NOT NULL AND d.user_id <> ''
+"""
+
+ALERT_RUN_SUMMARY = f"""
+WITH f AS (SELECT * FROM forecast_runs WHERE forecast_timestamp >= {ALERT_AS_OF})
+SELECT CAST((SELECT count(*) FROM f) AS BIGINT) AS total_rows,
+       CAST((SELECT count(DISTINCT device_id) FROM f) AS BIGINT) AS devices_processed,
+       CAST((SELECT count(*) FROM ({ATTACH_OWNER})) AS BIGINT) AS published,
+       (SELECT max(generated_at) FROM f) AS next_cursor
+"""
+
+HEAT_ALERTS_CURSOR = ATTACH_OWNER
+
+HEAT_ALERTS_WINDOW = f"""
+WITH a AS ({ALERTS_IN_WINDOW})
+SELECT device_id, floor(predicted_temp * 10 + 0.5) / 10 AS predicted_temp,
+       floor(CASE WHEN predicted_temp > 28 THEN predicted_temp + 1.5 ELSE predicted_temp END * 10 + 0.5) / 10 AS feels_like,
+       forecast_timestamp AS forecast_for
+FROM a
+"""
+
+LATEST_WEATHER_REVISION = """
+SELECT forecast_hour, location, temp_c, humidity, feelslike_c, wind_kph, pressure_mb, condition_text, fetched_at
+FROM (SELECT *, row_number() OVER (PARTITION BY forecast_hour ORDER BY fetched_at DESC) AS rn
+      FROM weather_hours WHERE fetched_at IS NOT NULL) WHERE rn = 1
+"""
+
+FORECAST_FEATURES = f"""
+WITH l AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY forecast_hour ORDER BY fetched_at DESC) AS rn
+                 FROM weather_hours WHERE fetched_at IS NOT NULL AND fetched_at <= {AS_OF}) WHERE rn = 1
+)
+SELECT forecast_hour AS prediction_hour,
+       CAST(extract(hour FROM {_UTC.format(c='forecast_hour')}) AS INTEGER) AS hour_of_day,
+       CAST(dayofweek({_UTC.format(c='forecast_hour')}) + 1 AS INTEGER) AS day_of_week,
+       temp_c AS real_outdoor_temp, humidity, temp_c AS estimated_outdoor_temp
+FROM l WHERE forecast_hour > {AS_OF} AND forecast_hour <= {AS_OF} + INTERVAL 24 HOUR
+"""
+
+PREDICTION_GRID = f"""
+SELECT d.device_id, f.prediction_hour, f.hour_of_day, f.day_of_week, f.real_outdoor_temp, f.humidity,
+       f.estimated_outdoor_temp
+FROM ({ACTIVE_DEVICES}) d CROSS JOIN ({FORECAST_FEATURES}) f
+"""
+
+LATEST_PREDICTION = """
+SELECT device_id, prediction_hour, predicted_temp_c, will_increase_6h, created_at
+FROM (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY created_at DESC, prediction_hour) AS rn
+      FROM hourly_predictions) WHERE rn = 1
+"""
+
+UPCOMING_PREDICTIONS = f"""
+SELECT device_id, CAST(rank AS INTEGER) AS rank, prediction_hour, predicted_temp_c, will_increase_6h, created_at
+FROM (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY prediction_hour, created_at DESC) AS rank
+      FROM hourly_predictions
+      WHERE prediction_hour BETWEEN {UPCOMING_AS_OF} AND {UPCOMING_AS_OF} + INTERVAL 24 HOUR)
+WHERE rank <= 24
+"""
+
+UPCOMING_PREDICTIONS_LATEST = f"""
+WITH l AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY device_id, prediction_hour ORDER BY created_at DESC) AS rn
+                 FROM hourly_predictions
+                 WHERE prediction_hour BETWEEN {UPCOMING_AS_OF} AND {UPCOMING_AS_OF} + INTERVAL 24 HOUR) WHERE rn = 1
+)
+SELECT device_id, CAST(rank AS INTEGER) AS rank, prediction_hour, predicted_temp_c, will_increase_6h, created_at
+FROM (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY prediction_hour) AS rank FROM l)
+WHERE rank <= 24
+"""
+
+DEVICE_HISTORY = f"""
+SELECT device_id, CAST(rank AS INTEGER) AS rank, user_id, timestamp, temp_interior_c, temp_exterior_c,
+       samples_averaged, uptime_s, wifi_rssi_dbm, firmware_version, processed_at
+FROM (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY timestamp DESC, processed_at DESC) AS rank
+      FROM telemetry_history
+      WHERE timestamp >= {HISTORY_AS_OF} - INTERVAL 24 HOUR
+        AND CAST({_UTC.format(c='timestamp')} AS DATE) >= CAST({_UTC.format(c=HISTORY_AS_OF)} AS DATE) - INTERVAL 7 DAY)
+WHERE rank <= 100
+"""
+
+SCOPE_TO_OWNER = f"""
+SELECT {TELEMETRY_COLS} FROM telemetry_history t
+WHERE EXISTS (SELECT 1 FROM device_registry d WHERE d.device_id = t.device_id AND d.user_id = 'USR_000000007')
+"""
+
+RECENT_NOTIFICATIONS = """
+SELECT device_id, CAST(rank AS INTEGER) AS rank, notification_id, user_id, predicted_temp, feels_like, forecast_for,
+       notification_title, notification_body, fcm_message_id, sent_at
+FROM (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY sent_at DESC, notification_id) AS rank
+      FROM notification_log) WHERE rank <= 20
+"""
+
+REFRESH_LATEST_PER_DEVICE = f"""
+SELECT device_id, user_id, timestamp, temp_interior_c, temp_exterior_c, samples_averaged, uptime_s,
+       wifi_rssi_dbm, firmware_version, {AS_OF} AS updated_at
+FROM (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY timestamp DESC, processed_at DESC) AS rn
+      FROM telemetry_history WHERE timestamp <= {AS_OF}) WHERE rn = 1
+"""
+
+PREVIEW_FORECASTS = """
+SELECT device_id, forecast_timestamp, round(predicted_temp, 2) AS predicted_temp
+FROM forecast_runs WHERE generated_at = (SELECT max(generated_at) FROM forecast_runs)
+ORDER BY device_id, forecast_timestamp LIMIT 5
+"""
+
+EXPIRE_TELEMETRY = f"""
+SELECT {TELEMETRY_COLS} FROM telemetry_history
+WHERE CAST({_UTC.format(c='timestamp')} AS DATE) >= CAST({_UTC.format(c=AS_OF)} AS DATE) - INTERVAL 365 DAY
+"""
+
+PURGE_TEST_DEVICES = f"""
+SELECT {TELEMETRY_COLS} FROM telemetry_history WHERE NOT (device_id LIKE 'device-%')
+"""
+
+APPEND_TELEMETRY = f"""
+SELECT {TELEMETRY_COLS}, CAST({_UTC.format(c='timestamp')} AS DATE) AS event_date FROM telemetry_history
+"""
+
+NARROW_TO_TELEMETRY = f"""
+SELECT device_id, CAST(NULL AS VARCHAR) AS user_id, timestamp, temp_interior_c,
+       CAST(NULL AS DOUBLE) AS temp_exterior_c, CAST(NULL AS BIGINT) AS samples_averaged,
+       CAST(NULL AS BIGINT) AS uptime_s, CAST(NULL AS BIGINT) AS wifi_rssi_dbm,
+       CAST(NULL AS VARCHAR) AS firmware_version, CAST(NULL AS VARCHAR) AS ingest_source,
+       CAST({_UTC.format(c='timestamp')} AS DATE) AS event_date
+FROM telemetry_history
+"""
+
+LABEL_RISE = f"""
+WITH r AS (SELECT * FROM telemetry_history WHERE timestamp >= {AS_OF} - INTERVAL 30 DAY),
+l AS (SELECT device_id, timestamp, temp_interior_c,
+             lead(temp_interior_c, 6) OVER (PARTITION BY device_id ORDER BY timestamp, processed_at) AS future_temp
+      FROM r)
+SELECT device_id, timestamp, temp_interior_c, future_temp,
+       CASE WHEN temp_interior_c IS NULL THEN false
+            WHEN future_temp IS NULL THEN NULL
+            WHEN isnan(future_temp - temp_interior_c) THEN false
+            ELSE future_temp - temp_interior_c > 0.5 END AS will_increase
+FROM l
+"""
+
+CLASSIFICATION_TRAINING_SET = f"""
+WITH r AS (SELECT * FROM telemetry_history WHERE timestamp >= {AS_OF} - INTERVAL 30 DAY),
+l AS (SELECT device_id, timestamp, temp_interior_c, temp_exterior_c,
+             lead(temp_interior_c, 6) OVER (PARTITION BY device_id ORDER BY timestamp, processed_at) AS future_temp
+      FROM r),
+lab AS (SELECT *, CASE WHEN temp_interior_c IS NULL THEN false
+                       WHEN isnan(future_temp - temp_interior_c) THEN false
+                       ELSE future_temp - temp_interior_c > 0.5 END AS label
+        FROM l WHERE future_temp IS NOT NULL)
+SELECT lab.device_id, lab.timestamp, lab.label,
+       CAST(extract(hour FROM {_UTC.format(c='lab.timestamp')}) AS INTEGER) AS hour_of_day,
+       CAST(dayofweek({_UTC.format(c='lab.timestamp')}) + 1 AS INTEGER) AS day_of_week,
+       w.temp_c AS real_outdoor_temp, w.humidity, lab.temp_exterior_c AS estimated_outdoor_temp
+FROM lab JOIN weather_hours w ON date_trunc('hour', lab.timestamp) = date_trunc('hour', w.forecast_hour)
+"""
+
+COMBINE_PREDICTIONS = f"""
+WITH runs AS (SELECT DISTINCT created_at FROM hourly_predictions ORDER BY created_at DESC LIMIT 2),
+reg AS (SELECT prediction_hour, device_id, predicted_temp_c FROM hourly_predictions
+        WHERE created_at = (SELECT max(created_at) FROM runs)),
+cls AS (SELECT prediction_hour, device_id, will_increase_6h FROM hourly_predictions
+        WHERE created_at IN (SELECT created_at FROM runs))
+SELECT reg.prediction_hour, reg.device_id, reg.predicted_temp_c, cls.will_increase_6h, {AS_OF} AS created_at
+FROM reg JOIN cls ON reg.prediction_hour = cls.prediction_hour AND reg.device_id = cls.device_id
+"""
+
+CHECK_WEATHER_ROWS = """
+SELECT fetched_at, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(sum(CASE WHEN forecast_hour IS NULL OR temp_c IS NULL OR NOT isfinite(temp_c)
+                      OR humidity IS NULL OR NOT isfinite(humidity) THEN 1 ELSE 0 END) AS BIGINT) AS n_invalid,
+       sum(CASE WHEN forecast_hour IS NULL OR temp_c IS NULL OR NOT isfinite(temp_c)
+                 OR humidity IS NULL OR NOT isfinite(humidity) THEN 1 ELSE 0 END) = 0 AS accepted
+FROM weather_hours GROUP BY fetched_at
+"""
+
+CAP_TRAINING_ROWS = f"""
+SELECT * FROM ({REGRESSION_TRAINING_SET}) s
+ORDER BY device_id NULLS FIRST, timestamp NULLS FIRST, real_outdoor_temp NULLS FIRST, humidity NULLS FIRST,
+         label NULLS FIRST, estimated_outdoor_temp NULLS FIRST
+LIMIT 100000
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "hourly_enriched_rollup": HOURLY_ENRICHED_ROLLUP,
+    "lookback_filter": LOOKBACK_FILTER,
+    "attach_weather": ATTACH_WEATHER,
+    "calendar_features": CALENDAR_FEATURES,
+    "regression_training_set": REGRESSION_TRAINING_SET,
+    "active_devices": ACTIVE_DEVICES,
+    "count_devices": COUNT_DEVICES,
+    "over_temperature": OVER_TEMPERATURE,
+    "over_temperature_stream": OVER_TEMPERATURE,
+    "alerts_since_cursor": ALERTS_SINCE_CURSOR,
+    "alerts_in_window": ALERTS_IN_WINDOW,
+    "alert_payload": ALERT_PAYLOAD,
+    "attach_owner": ATTACH_OWNER,
+    "alert_run_summary": ALERT_RUN_SUMMARY,
+    "heat_alerts_cursor": HEAT_ALERTS_CURSOR,
+    "heat_alerts_window": HEAT_ALERTS_WINDOW,
+    "latest_weather_revision": LATEST_WEATHER_REVISION,
+    "forecast_features": FORECAST_FEATURES,
+    "prediction_grid": PREDICTION_GRID,
+    "latest_prediction": LATEST_PREDICTION,
+    "upcoming_predictions": UPCOMING_PREDICTIONS,
+    "upcoming_predictions_latest": UPCOMING_PREDICTIONS_LATEST,
+    "device_history": DEVICE_HISTORY,
+    "scope_to_owner": SCOPE_TO_OWNER,
+    "recent_notifications": RECENT_NOTIFICATIONS,
+    "refresh_latest_per_device": REFRESH_LATEST_PER_DEVICE,
+    "preview_forecasts": PREVIEW_FORECASTS,
+    "expire_telemetry": EXPIRE_TELEMETRY,
+    "purge_test_devices": PURGE_TEST_DEVICES,
+    "append_telemetry": APPEND_TELEMETRY,
+    "narrow_to_telemetry": NARROW_TO_TELEMETRY,
+    "label_rise": LABEL_RISE,
+    "classification_training_set": CLASSIFICATION_TRAINING_SET,
+    "combine_predictions": COMBINE_PREDICTIONS,
+    "check_weather_rows": CHECK_WEATHER_ROWS,
+    "hourly_rollup_stream": HOURLY_ENRICHED_ROLLUP.replace("INTERVAL 90 DAY", "INTERVAL 36500 DAY"),
+}

@@ -30,7 +30,8 @@ SESSION_CONF = {
 def build_session(master: str | None = None, app_name: str = "heatgrid",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     for key, value in SESSION_CONF.items():
@@ -81,3 +82,35 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per context).
+
+    Grouped pandas functions are pickled by reference to their module, so
+    executors must be able to import ``heatgrid``.  When the workers cannot
+    already import it, the package is zipped into the shared folder and
+    added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    target_dir = local_path(shared_folder(spark))
+    os.makedirs(target_dir, exist_ok=True)
+    archive = os.path.join(target_dir, f"heatgrid-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(root):
+            if "__pycache__" in folder:
+                continue
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("heatgrid", os.path.relpath(full, root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
