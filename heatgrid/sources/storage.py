@@ -100,12 +100,12 @@ def rewrite_partitions(spark: SparkSession, path: str, column: str,
     staging = f"{path.rstrip('/')}/../_staging-{uuid.uuid4().hex}"
     kept.write.mode("overwrite").partitionBy(column).parquet(staging)
     try:
-        staged = spark.read.parquet(staging)
         remaining = set(list_partitions(spark, staging, column))
         if remaining:
+            staged = spark.read.schema(kept.schema).parquet(staging)
             (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(column).parquet(path))
-        schema = staged.drop(column).schema
+        schema = kept.drop(column).schema
         for value in affected:
             if value not in remaining:
                 empty = spark.createDataFrame([], schema)
