@@ -1,100 +1,209 @@
-"""Global regression models of indoor temperature (MLlib).
+"""Global models of indoor temperature: least squares and logistic regression.
 
-Both models use the same five plain numeric features.  Missing values (null
-or NaN) are replaced by the training mean with ``Imputer``, which is part of
-the saved pipeline, so scoring imputes with the same means.  Only the fitted
-coefficients ever reach the driver.
+Both models use five plain numeric features.  A null or NaN feature is
+replaced by that feature's mean over the training rows; the means are part
+of the stored model, so scoring imputes with the same values.  A stored
+model is a small table ``(term, coefficient, mean, n_rows)``.
+
+Training rows pair every reading with every stored weather revision of its
+hour, which multiplies the data by the number of revisions.  The least
+squares fit never materializes those pairs: the normal equations only need
+sums of products, and for a pair (reading r, revision w) of hour h those
+sums factor into per-hour sums of each side,
+
+    sum_pairs a b' = (sum_r a)(sum_w b)',   sum_pairs a a' = W_h sum_r a a',
+
+so readings and revisions are aggregated per hour separately (partial
+aggregates, no shuffle of raw pairs) and only a 6 x 6 system reaches the
+driver, where it is solved by least squares with minimum norm.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Imputer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FEATURES = ["hour_of_day", "day_of_week", "real_outdoor_temp", "humidity",
             "estimated_outdoor_temp"]
 
+# Features that come with the reading, and those that come with the weather row.
+READING_FEATURES = ["hour_of_day", "day_of_week", "estimated_outdoor_temp"]
+WEATHER_FEATURES = ["real_outdoor_temp", "humidity"]
+
+MODEL_DDL = "term string, coefficient double, mean double, n_rows bigint"
+
+
+def _valid(c: Column) -> Column:
+    return c.isNotNull() & ~F.isnan(c)
+
+
+def _filled(name: str, mean: float) -> Column:
+    c = F.col(name).cast("double")
+    return F.when(_valid(c), c).otherwise(F.lit(float(mean)))
+
+
+def _solve(xtx: np.ndarray, xty: np.ndarray) -> np.ndarray:
+    """Least-squares solution of the normal equations, minimum norm if singular."""
+    return np.linalg.pinv(xtx, rcond=1e-12) @ xty
+
 
-def _prepared(training: DataFrame, features: list[str], label: str) -> DataFrame:
-    cols = [F.col(c).cast("double").alias(c) for c in features]
-    return training.select(*cols, F.col(label).cast("double").alias("label"))
+def _model_table(spark: SparkSession, coef: np.ndarray, means: dict, n_rows: int) -> DataFrame:
+    rows = [("intercept", float(coef[0]), None, int(n_rows))]
+    rows += [(f, float(c), float(means[f]), int(n_rows)) for f, c in zip(FEATURES, coef[1:])]
+    return spark.createDataFrame(rows, MODEL_DDL)
 
 
-def _pipeline(features: list[str], estimator) -> Pipeline:
-    imputed = [f"{c}__imputed" for c in features]
-    return Pipeline(stages=[
-        Imputer(inputCols=features, outputCols=imputed, strategy="mean"),
-        VectorAssembler(inputCols=imputed, outputCol="features", handleInvalid="keep"),
-        estimator,
-    ])
+def fit_linear(training: DataFrame, label: str = "label") -> DataFrame:
+    """Ordinary least squares with intercept on already joined rows."""
+    spark = training.sparkSession
+    rows = training.filter(_valid(F.col(label).cast("double")))
+    m = rows.agg(F.count(F.lit(1)).alias("n"), *[
+        F.avg(F.when(_valid(F.col(f).cast("double")), F.col(f).cast("double"))).alias(f)
+        for f in FEATURES]).first()
+    n = int(m["n"])
+    means = {f: (m[f] if m[f] is not None else 0.0) for f in FEATURES}
+    z = [F.lit(1.0)] + [_filled(f, means[f]) for f in FEATURES]
+    y = F.col(label).cast("double")
+    k = len(z)
+    sums = [F.sum(z[i] * z[j]).alias(f"xx_{i}_{j}") for i in range(k) for j in range(i, k)]
+    sums += [F.sum(z[i] * y).alias(f"xy_{i}") for i in range(k)]
+    s = rows.agg(*sums).first()
+    xtx = np.zeros((k, k))
+    for i in range(k):
+        for j in range(i, k):
+            xtx[i, j] = xtx[j, i] = s[f"xx_{i}_{j}"] or 0.0
+    xty = np.array([s[f"xy_{i}"] or 0.0 for i in range(k)])
+    return _model_table(spark, _solve(xtx, xty), means, n)
 
 
-def fit_temperature_model(training: DataFrame, features: list[str] | None = None) -> PipelineModel:
-    """Ordinary least squares with intercept, no regularization.
+def fit_linear_by_hour(readings: DataFrame, weather: DataFrame) -> DataFrame:
+    """Least squares on every (reading, revision of its hour) pair, from per-hour sums.
 
-    Rows with a null or NaN label are dropped; every other row counts once
-    (revision and repeat multiplicity included).  The normal-equation solver
-    is exact; a singular design falls back to the iterative solver.
+    ``readings``: ``_hour``, the reading features and ``label``; ``weather``:
+    ``_whour`` and the weather features.  Rows with a null or NaN label are
+    dropped; every remaining pair counts once.
     """
-    features = features or FEATURES
-    rows = _prepared(training, features, "label").filter(
-        F.col("label").isNotNull() & ~F.isnan("label"))
-    lr = LinearRegression(featuresCol="features", labelCol="label", predictionCol="prediction",
-                          regParam=0.0, elasticNetParam=0.0, fitIntercept=True, solver="auto",
-                          standardization=False)
-    return _pipeline(features, lr).fit(rows)
-
-
-def fit_rise_model(training: DataFrame, features: list[str] | None = None) -> PipelineModel:
-    """Binary logistic regression with intercept by maximum likelihood."""
-    features = features or FEATURES
-    rows = _prepared(training, features, "label").filter(F.col("label").isNotNull())
-    classes = rows.agg(F.sum(F.col("label")).alias("pos"), F.count(F.lit(1)).alias("n")).first()
-    n, pos = int(classes["n"] or 0), float(classes["pos"] or 0.0)
+    spark = readings.sparkSession
+    r = readings.filter(_valid(F.col("label").cast("double")))
+    r_cols = {f: F.col(f).cast("double") for f in READING_FEATURES}
+    w_cols = {f: F.col(f).cast("double") for f in WEATHER_FEATURES}
+
+    # Pass 1: counts and feature means over the pairs.
+    r1 = r.groupBy("_hour").agg(F.count(F.lit(1)).alias("_R"), *[
+        x for f, c in r_cols.items() for x in (
+            F.sum(F.when(_valid(c), c)).alias(f"_s_{f}"), F.sum(_valid(c).cast("long")).alias(f"_n_{f}"))])
+    w1 = weather.groupBy(F.col("_whour").alias("_hour")).agg(F.count(F.lit(1)).alias("_W"), *[
+        x for f, c in w_cols.items() for x in (
+            F.sum(F.when(_valid(c), c)).alias(f"_s_{f}"), F.sum(_valid(c).cast("long")).alias(f"_n_{f}"))])
+    j1 = r1.join(w1, "_hour")
+    aggs = [F.sum(F.col("_R") * F.col("_W")).alias("n")]
+    for f in READING_FEATURES:
+        aggs += [F.sum(F.col("_W") * F.col(f"_s_{f}")).alias(f"s_{f}"),
+                 F.sum(F.col("_W") * F.col(f"_n_{f}")).alias(f"c_{f}")]
+    for f in WEATHER_FEATURES:
+        aggs += [F.sum(F.col("_R") * F.col(f"_s_{f}")).alias(f"s_{f}"),
+                 F.sum(F.col("_R") * F.col(f"_n_{f}")).alias(f"c_{f}")]
+    m = j1.agg(*aggs).first()
+    n = int(m["n"] or 0)
+    means = {f: (m[f"s_{f}"] / m[f"c_{f}"] if m[f"c_{f}"] else 0.0) for f in FEATURES}
+
+    # Pass 2: sums of products of the imputed features, per hour and side.
+    a = {"one": F.lit(1.0), **{f: _filled(f, means[f]) for f in READING_FEATURES}}
+    b = {f: _filled(f, means[f]) for f in WEATHER_FEATURES}
+    y = F.col("label").cast("double")
+    an, bn = list(a), list(b)
+    r2 = r.groupBy("_hour").agg(
+        *[F.sum(a[p] * a[q]).alias(f"aa_{p}_{q}") for i, p in enumerate(an) for q in an[i:]],
+        *[F.sum(a[p] * y).alias(f"ay_{p}") for p in an])
+    w2 = weather.groupBy(F.col("_whour").alias("_hour")).agg(
+        F.count(F.lit(1)).alias("_W"),
+        *[F.sum(b[p]).alias(f"b_{p}") for p in bn],
+        *[F.sum(b[p] * b[q]).alias(f"bb_{p}_{q}") for i, p in enumerate(bn) for q in bn[i:]])
+    j2 = r2.join(w2, "_hour")
+    W, R = F.col("_W"), F.col("aa_one_one")
+    sums = {}
+    for i, p in enumerate(an):
+        for q in an[i:]:
+            sums[(p, q)] = F.sum(W * F.col(f"aa_{p}_{q}"))
+        for q in bn:
+            sums[(p, q)] = F.sum(F.col(f"aa_one_{p}" if p != "one" else "aa_one_one") * F.col(f"b_{q}"))
+        sums[(p, "y")] = F.sum(W * F.col(f"ay_{p}"))
+    for i, p in enumerate(bn):
+        for q in bn[i:]:
+            sums[(p, q)] = F.sum(R * F.col(f"bb_{p}_{q}"))
+        sums[(p, "y")] = F.sum(F.col(f"b_{p}") * F.col("ay_one"))
+    keys = list(sums)
+    s = j2.agg(*[sums[k].alias(f"m{i}") for i, k in enumerate(keys)]).first()
+    got = {k: (s[f"m{i}"] or 0.0) for i, k in enumerate(keys)}
+    order = ["one"] + FEATURES
+    k = len(order)
+    xtx = np.zeros((k, k))
+    xty = np.zeros(k)
+    for i, p in enumerate(order):
+        xty[i] = got[(p, "y")]
+        for j, q in enumerate(order):
+            xtx[i, j] = got.get((p, q), got.get((q, p), 0.0))
+    return _model_table(spark, _solve(xtx, xty), means, n)
+
+
+def fit_logistic(training: DataFrame, label: str = "label", max_iter: int = 200,
+                 tol: float = 1e-9) -> DataFrame:
+    """Binary logistic regression with intercept by maximum likelihood (MLlib,
+    no regularization), on mean-imputed features."""
+    spark = training.sparkSession
+    rows = training.filter(F.col(label).isNotNull())
+    m = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label).cast("double")).alias("pos"), *[
+        F.avg(F.when(_valid(F.col(f).cast("double")), F.col(f).cast("double"))).alias(f)
+        for f in FEATURES]).first()
+    n, pos = int(m["n"] or 0), float(m["pos"] or 0.0)
     if n == 0 or pos == 0 or pos == n:
         raise ValueError(
             f"rise classifier needs both classes in the training rows (rows={n}, rising={int(pos)})")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", family="binomial",
-                            regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
-                            standardization=True, maxIter=500, tol=1e-10)
-    return _pipeline(features, lr).fit(rows)
-
-
-def coefficient_table(spark: SparkSession, model: PipelineModel, n_rows: int,
-                      features: list[str] | None = None) -> DataFrame:
-    """One row per term ('intercept' and each feature) with its coefficient."""
-    features = features or FEATURES
-    fitted = model.stages[-1]
-    rows = [("intercept", float(fitted.intercept), int(n_rows))]
-    rows += [(name, float(c), int(n_rows)) for name, c in zip(features, fitted.coefficients.toArray())]
-    return spark.createDataFrame(rows, "term string, coefficient double, n_rows bigint")
-
-
-def save_model(model: PipelineModel, path: str) -> None:
-    """Save, replacing the previous model at ``path``."""
-    model.write().overwrite().save(path)
-
-
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
-
-
-def score(features: DataFrame, reg_model: PipelineModel, cls_model: PipelineModel,
-          feature_cols: list[str] | None = None) -> DataFrame:
-    """Apply both models; adds ``predicted_temp_c`` and ``will_increase_6h``."""
-    feature_cols = feature_cols or FEATURES
-    typed = features.select("*", *[F.col(c).cast("double").alias(f"_x_{c}") for c in feature_cols])
-    base = typed.drop(*feature_cols)
-    for c in feature_cols:
-        base = base.withColumnRenamed(f"_x_{c}", c)
-    reg = reg_model.transform(base).withColumnRenamed("prediction", "predicted_temp_c") \
-        .drop("features", *[f"{c}__imputed" for c in feature_cols])
-    cls = cls_model.transform(reg)
-    out = cls.withColumn("will_increase_6h", vector_to_array("probability")[1] > F.lit(0.5))
-    return out.drop("features", "rawPrediction", "probability", "prediction",
-                    *[f"{c}__imputed" for c in feature_cols])
+    means = {f: (m[f] if m[f] is not None else 0.0) for f in FEATURES}
+    prepared = rows.select(*[_filled(f, means[f]).alias(f) for f in FEATURES],
+                           F.col(label).cast("double").alias("label"))
+    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(prepared) \
+        .select("features", "label").persist()
+    try:
+        lr = LogisticRegression(featuresCol="features", labelCol="label", family="binomial",
+                                regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
+                                standardization=True, maxIter=max_iter, tol=tol)
+        fitted = lr.fit(assembled)
+    finally:
+        assembled.unpersist()
+    coef = np.r_[fitted.intercept, fitted.coefficients.toArray()]
+    return _model_table(spark, coef, means, n)
+
+
+def linear_score(model: DataFrame) -> Column:
+    """The model's linear predictor as a column expression (imputing missing
+    features with the stored means).  Only the six model rows are read."""
+    terms = {r["term"]: (r["coefficient"], r["mean"]) for r in model.collect()}
+    expr = F.lit(float(terms["intercept"][0]))
+    for f in FEATURES:
+        coef, mean = terms[f]
+        expr = expr + F.lit(float(coef)) * _filled(f, mean)
+    return expr
+
+
+def coefficient_table(model: DataFrame) -> DataFrame:
+    return model.select("term", "coefficient", "n_rows")
+
+
+def save_model(model: DataFrame, path: str) -> None:
+    """Save the model table, replacing the previous model at ``path``."""
+    model.coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def load_model(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)
+
+
+def score(features: DataFrame, reg_model: DataFrame, cls_model: DataFrame) -> DataFrame:
+    """Add ``predicted_temp_c`` (linear model) and ``will_increase_6h``
+    (logistic probability above 0.5, i.e. a positive linear score)."""
+    return (features.withColumn("predicted_temp_c", linear_score(reg_model))
+            .withColumn("will_increase_6h", linear_score(cls_model) > F.lit(0.0)))

@@ -94,20 +94,31 @@ def _weather_features(weather: DataFrame, start) -> DataFrame:
                     F.col("temp_c").alias("real_outdoor_temp"), "humidity"))
 
 
+def regression_sides(telemetry: DataFrame, weather: DataFrame, as_of,
+                     days: int = 30) -> tuple[DataFrame, DataFrame]:
+    """The two sides of the regression training join, before pairing.
+
+    Readings (since ``as_of - days``) carry ``_hour``, the calendar
+    features, the sensor's exterior value and the label; weather rows carry
+    ``_whour`` and the forecast temperature and humidity.
+    """
+    start = minus(as_of, days=days)
+    readings = calendar_features(lookback(telemetry, as_of, days=days, date_col="event_date").select(
+        "device_id", "timestamp", F.col("temp_interior_c").alias("label"),
+        F.col("temp_exterior_c").alias("estimated_outdoor_temp"),
+        hour_of(F.col("timestamp")).alias("_hour")))
+    return readings, _weather_features(weather, minus(start, hours=1))
+
+
 def regression_training_set(telemetry: DataFrame, weather: DataFrame, as_of,
                             days: int = 30) -> DataFrame:
     """Readings inner-joined to every weather row of the same hour (both
     sides truncated), with calendar and outdoor features.  Label is the
     interior temperature; the sensor's exterior value is the estimated
     outdoor temperature."""
-    start = minus(as_of, days=days)
-    readings = lookback(telemetry, as_of, days=days, date_col="event_date").select(
-        "device_id", "timestamp", F.col("temp_interior_c").alias("label"),
-        F.col("temp_exterior_c").alias("estimated_outdoor_temp"),
-        hour_of(F.col("timestamp")).alias("_hour"))
-    w = _weather_features(weather, minus(start, hours=1))
+    readings, w = regression_sides(telemetry, weather, as_of, days)
     joined = readings.join(F.broadcast(w), readings["_hour"] == w["_whour"], "inner")
-    return calendar_features(joined).select(
+    return joined.select(
         "device_id", "timestamp", "label", "hour_of_day", "day_of_week",
         "real_outdoor_temp", "humidity", "estimated_outdoor_temp")
 

@@ -21,57 +21,57 @@ def _tables(spark, data_dir):
 
 
 def train_temperature_model(spark: SparkSession, telemetry: DataFrame, weather: DataFrame,
-                            as_of, model_path: str, days: int = 30):
-    """Fit the global linear model and save it, replacing the previous one."""
-    training = R.regression_training_set(telemetry, weather, as_of, days)
-    model = M.fit_temperature_model(training)
+                            as_of, model_path: str, days: int = 30) -> DataFrame:
+    """Fit the global linear model and save it, replacing the previous one.
+
+    Fitted from per-hour sums of readings and weather revisions, so the
+    reading-by-revision pairs are never materialized.
+    """
+    readings, revisions = R.regression_sides(telemetry, weather, as_of, days)
+    model = M.fit_linear_by_hour(readings, revisions)
     M.save_model(model, model_path)
-    n = model.stages[-1].summary.numInstances
-    return model, int(n)
+    return M.load_model(spark, model_path)
 
 
 def train_rise_model(spark: SparkSession, telemetry: DataFrame, weather: DataFrame,
-                     as_of, model_path: str, days: int = 30):
+                     as_of, model_path: str, days: int = 30) -> DataFrame:
     """Fit the global logistic model and save it, replacing the previous one."""
     training = R.classification_training_set(telemetry, weather, as_of, days)
-    rows = training.filter(F.col("label").isNotNull())
-    model = M.fit_rise_model(rows)
+    model = M.fit_logistic(training)
     M.save_model(model, model_path)
-    n = rows.count()
-    return model, int(n)
+    return M.load_model(spark, model_path)
 
 
 def train_temperature_regression(spark: SparkSession, data_dir: str, as_of=AS_OF,
                                  out_dir: str | None = None) -> DataFrame:
     telemetry, weather = _tables(spark, data_dir)
     out = out_dir or run_folder(spark, "train_temperature_regression")
-    model, n = train_temperature_model(spark, telemetry, weather, as_of, f"{out}/temperature_model")
-    return M.coefficient_table(spark, model, n)
+    model = train_temperature_model(spark, telemetry, weather, as_of, f"{out}/temperature_model")
+    return M.coefficient_table(model)
 
 
 def train_rise_classifier(spark: SparkSession, data_dir: str, as_of=AS_OF,
                           out_dir: str | None = None) -> DataFrame:
     telemetry, weather = _tables(spark, data_dir)
     out = out_dir or run_folder(spark, "train_rise_classifier")
-    model, n = train_rise_model(spark, telemetry, weather, as_of, f"{out}/rise_model")
-    return M.coefficient_table(spark, model, n)
+    model = train_rise_model(spark, telemetry, weather, as_of, f"{out}/rise_model")
+    return M.coefficient_table(model)
 
 
 def score_predictions(spark: SparkSession, telemetry: DataFrame, weather: DataFrame, as_of,
-                      reg_model, cls_model, predictions_path: str) -> DataFrame | None:
+                      reg_model: DataFrame, cls_model: DataFrame,
+                      predictions_path: str) -> DataFrame | None:
     """Score the next 24 forecast hours for every active device and append.
 
-    No feature names the device, so the models score each forecast hour
-    once (at most 24 rows) and the scored hours are then attached to every
-    active device; nothing is written when the horizon is empty.
+    No feature names the device, so each forecast hour is scored once (at
+    most 24 rows) and the scored hours are then attached to every active
+    device; nothing is written when the horizon is empty.
     """
     features = R.forecast_features(weather, as_of).persist()
     try:
         if features.limit(1).count() == 0:
             return None
-        scored = M.score(features, reg_model, cls_model).select(
-            "prediction_hour", "hour_of_day", "day_of_week", "real_outdoor_temp", "humidity",
-            "estimated_outdoor_temp", "predicted_temp_c", "will_increase_6h")
+        scored = M.score(features, reg_model, cls_model)
         devices = R.active_devices(telemetry, as_of, days=7)
         hours = scored.agg(F.collect_list(F.struct(
             "prediction_hour", "predicted_temp_c", "will_increase_6h")).alias("_h")) \
@@ -91,8 +91,8 @@ def score_24h_predictions(spark: SparkSession, data_dir: str, as_of=AS_OF,
                           out_dir: str | None = None) -> DataFrame:
     telemetry, weather = _tables(spark, data_dir)
     out = out_dir or run_folder(spark, "score_24h_predictions")
-    reg, _ = train_temperature_model(spark, telemetry, weather, as_of, f"{out}/temperature_model")
-    cls, _ = train_rise_model(spark, telemetry, weather, as_of, f"{out}/rise_model")
+    reg = train_temperature_model(spark, telemetry, weather, as_of, f"{out}/temperature_model")
+    cls = train_rise_model(spark, telemetry, weather, as_of, f"{out}/rise_model")
     path = f"{out}/temperature_predictions"
     written = score_predictions(spark, telemetry, weather, as_of, reg, cls, path)
     if written is None:

@@ -283,6 +283,38 @@ ORDER BY device_id NULLS FIRST, timestamp NULLS FIRST, real_outdoor_temp NULLS F
 LIMIT 100000
 """
 
+_HOURLY_30 = HOURLY_ENRICHED_ROLLUP.replace("INTERVAL 90 DAY", "INTERVAL 30 DAY")
+
+GAP_FILLED_HOURLY_GRID = f"""
+WITH h AS (SELECT device_id, timestamp, temperature_in FROM ({_HOURLY_30})
+           WHERE temperature_in IS NOT NULL AND isfinite(temperature_in)),
+o AS (SELECT device_id, timestamp AS t0, temperature_in AS v0,
+             lead(timestamp) OVER w AS t1, lead(temperature_in) OVER w AS v1
+      FROM h WINDOW w AS (PARTITION BY device_id ORDER BY timestamp)),
+g AS (SELECT *, unnest(generate_series(0, CASE WHEN t1 IS NULL THEN 0
+                 ELSE CAST((epoch(t1) - epoch(t0)) / 3600 AS BIGINT) - 1 END)) AS k FROM o)
+SELECT device_id, t0 + k * INTERVAL 1 HOUR AS timestamp,
+       CASE WHEN k = 0 THEN v0 ELSE v0 + (v1 - v0) * (k * 3600.0) / (epoch(t1) - epoch(t0)) END AS value,
+       k > 0 AS filled
+FROM g
+"""
+
+DECOMPOSE_HOURLY = f"""
+WITH g AS (SELECT *, count(*) OVER (PARTITION BY device_id) AS n FROM ({GAP_FILLED_HOURLY_GRID})),
+t AS (SELECT device_id, timestamp, value,
+             CASE WHEN count(value) OVER w25 = 25
+                  THEN (sum(value) OVER w25 - 0.5 * (lag(value, 12) OVER w + lead(value, 12) OVER w)) / 24 END AS trend
+      FROM g WHERE n >= 48
+      WINDOW w AS (PARTITION BY device_id ORDER BY timestamp),
+             w25 AS (PARTITION BY device_id ORDER BY timestamp ROWS BETWEEN 12 PRECEDING AND 12 FOLLOWING)),
+r AS (SELECT device_id, extract(hour FROM timezone('UTC', timestamp)) AS hod, avg(value - trend) AS raw
+      FROM t WHERE trend IS NOT NULL GROUP BY ALL),
+s AS (SELECT device_id, hod, raw - avg(raw) OVER (PARTITION BY device_id) AS seasonal FROM r)
+SELECT t.device_id, t.timestamp, t.value, t.trend, s.seasonal,
+       CASE WHEN t.trend IS NOT NULL THEN t.value - t.trend - s.seasonal END AS residual
+FROM t LEFT JOIN s ON t.device_id = s.device_id AND extract(hour FROM timezone('UTC', t.timestamp)) = s.hod
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "hourly_enriched_rollup": HOURLY_ENRICHED_ROLLUP,
     "lookback_filter": LOOKBACK_FILTER,
@@ -319,5 +351,8 @@ ORACLE_SQL: dict[str, str] = {
     "classification_training_set": CLASSIFICATION_TRAINING_SET,
     "combine_predictions": COMBINE_PREDICTIONS,
     "check_weather_rows": CHECK_WEATHER_ROWS,
+    "gap_filled_hourly_grid": GAP_FILLED_HOURLY_GRID,
+    "decompose_hourly": DECOMPOSE_HOURLY,
+    "cap_training_rows": CAP_TRAINING_ROWS,
     "hourly_rollup_stream": HOURLY_ENRICHED_ROLLUP.replace("INTERVAL 90 DAY", "INTERVAL 36500 DAY"),
 }

@@ -28,8 +28,13 @@ SESSION_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "heatgrid",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``driver_memory`` matters in local mode, where the driver JVM also runs
+    the tasks; it only applies when this call starts the JVM.
+    """
     builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if master:
@@ -38,6 +43,8 @@ def build_session(master: str | None = None, app_name: str = "heatgrid",
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     apply_conf(spark)
     return spark

@@ -31,7 +31,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -41,9 +41,19 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    return tuple((x is None, str(round(x, 4)) if isinstance(x, float) else str(x)) for x in row)
+
+
 def normalized(rows):
     out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
+    return x == y
 
 
 def spark_rows(df):
@@ -57,4 +67,5 @@ def assert_same(df, data_dir: str, sql: str):
     a, b = normalized(s_rows), normalized(d_rows)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs duckdb {len(b)}"
     for i, (x, y) in enumerate(zip(a, b)):
-        assert x == y, f"row {i} differs:\n spark  {x}\n duckdb {y}"
+        assert len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y)), \
+            f"row {i} differs:\n spark  {x}\n duckdb {y}"

@@ -24,7 +24,8 @@ def data_dir(scale: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", app_name="heatgrid-tests", shuffle_partitions=8)
+    session = build_session("local[8]", app_name="heatgrid-tests", shuffle_partitions=8,
+                            driver_memory="8g")
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="heatgrid-tests-"))

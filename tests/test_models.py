@@ -28,8 +28,7 @@ def _training(spark, n=4000, seed=1):
 
 def test_linear_model_recovers_coefficients(spark):
     df, truth = _training(spark)
-    model = M.fit_temperature_model(df)
-    table = {r["term"]: r["coefficient"] for r in M.coefficient_table(spark, model, 4000).collect()}
+    table = {r["term"]: r["coefficient"] for r in M.fit_linear(df).collect()}
     got = [table[t] for t in ["intercept"] + M.FEATURES]
     assert np.allclose(got, truth, atol=0.01)
 
@@ -38,8 +37,8 @@ def test_linear_model_imputes_missing_features(spark):
     df, _ = _training(spark, n=500)
     holes = df.withColumn("humidity", F.when(F.rand(3) < 0.2, F.lit(None)).otherwise(F.col("humidity"))) \
         .withColumn("real_outdoor_temp", F.when(F.rand(4) < 0.1, F.lit(float("nan"))).otherwise(F.col("real_outdoor_temp")))
-    model = M.fit_temperature_model(holes)
-    scored = model.transform(holes.drop("label").withColumn("label", F.lit(0.0)))
+    model = M.fit_linear(holes)
+    scored = holes.withColumn("prediction", M.linear_score(model))
     assert scored.filter(F.isnan("prediction") | F.col("prediction").isNull()).count() == 0
 
 
@@ -52,8 +51,8 @@ def test_logistic_model_separates_signal(spark):
     pdf = pd.DataFrame({"hour_of_day": rng.integers(0, 24, n), "day_of_week": rng.integers(1, 8, n),
                         "real_outdoor_temp": x, "humidity": rng.normal(0, 1, n),
                         "estimated_outdoor_temp": rng.normal(0, 1, n), "label": y})
-    model = M.fit_rise_model(spark.createDataFrame(pdf))
-    coefs = dict(zip(M.FEATURES, model.stages[-1].coefficients.toArray()))
+    model = M.fit_logistic(spark.createDataFrame(pdf))
+    coefs = {r["term"]: r["coefficient"] for r in model.collect()}
     assert 1.6 < coefs["real_outdoor_temp"] < 2.4
     assert abs(coefs["humidity"]) < 0.3
 
@@ -61,7 +60,7 @@ def test_logistic_model_separates_signal(spark):
 def test_logistic_model_needs_both_classes(spark):
     df, _ = _training(spark, n=50)
     with pytest.raises(ValueError, match="both classes"):
-        M.fit_rise_model(df.withColumn("label", F.lit(True)))
+        M.fit_logistic(df.withColumn("label", F.lit(True)))
 
 
 def _series(spark, values, device="d1", start="2026-05-01 00:00:00"):
@@ -119,3 +118,22 @@ def test_bad_device_does_not_fail_the_run(spark):
     out = FC.forecast(models).collect()
     assert sorted({r["device_id"] for r in out}) == ["ok", "single"]
     assert len(out) == 12
+
+
+def test_hour_factored_fit_equals_fit_on_pairs(spark, sf0001):
+    """The per-hour sums give the same model as a fit on the joined pairs."""
+    from heatgrid import tables as T
+    from heatgrid.operators import rollup as R
+
+    telemetry = T.read_table(spark, sf0001, T.TELEMETRY)
+    weather = T.read_table(spark, sf0001, T.WEATHER)
+    readings, revisions = R.regression_sides(telemetry, weather, "2026-05-29T00:00:00Z")
+    by_hour = {r["term"]: (r["coefficient"], r["mean"], r["n_rows"])
+               for r in M.fit_linear_by_hour(readings, revisions).collect()}
+    pairs = R.regression_training_set(telemetry, weather, "2026-05-29T00:00:00Z")
+    direct = {r["term"]: (r["coefficient"], r["mean"], r["n_rows"]) for r in M.fit_linear(pairs).collect()}
+    for term, (coef, mean, n) in direct.items():
+        assert by_hour[term][2] == n
+        assert abs(by_hour[term][0] - coef) <= 1e-6 * max(1.0, abs(coef))
+        if mean is not None:
+            assert abs(by_hour[term][1] - mean) <= 1e-9 * max(1.0, abs(mean))
