@@ -128,7 +128,8 @@ def label_rise(telemetry: DataFrame, as_of, days: int = 30, offset: int = 6,
     """Label each reading by the reading ``offset`` rows later on its device.
 
     Rows are positions, not hours: per device the readings are ordered by
-    ``timestamp`` then ``processed_at``.  A plain ``lead`` over a window per
+    ``timestamp`` then ``processed_at`` (then the temperature, nulls first, so
+    repeated keys order the same way every run).  A plain ``lead`` over a window per
     device would put all of a device's history in one task; instead each row
     gets its global position from per-(device, hour) counts (a small
     aggregate), and the future reading is found by an equi-join on
@@ -145,7 +146,8 @@ def label_rise(telemetry: DataFrame, as_of, days: int = 30, offset: int = 6,
         Window.unboundedPreceding, -1)
     starts = counts.select("device_id", "_bucket",
                            F.coalesce(F.sum("_n").over(per_device), F.lit(0)).alias("_start"))
-    in_bucket = Window.partitionBy("device_id", "_bucket").orderBy("timestamp", "processed_at")
+    in_bucket = Window.partitionBy("device_id", "_bucket").orderBy(
+        "timestamp", "processed_at", F.col("temp_interior_c").asc_nulls_first())
     positioned = (rows.withColumn("_rn", F.row_number().over(in_bucket))
                   .join(starts, ["device_id", "_bucket"])
                   .withColumn("_pos", F.col("_start") + F.col("_rn")))

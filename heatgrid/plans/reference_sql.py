@@ -124,13 +124,17 @@ FROM a
 
 LATEST_WEATHER_REVISION = """
 SELECT forecast_hour, location, temp_c, humidity, feelslike_c, wind_kph, pressure_mb, condition_text, fetched_at
-FROM (SELECT *, row_number() OVER (PARTITION BY forecast_hour ORDER BY fetched_at DESC) AS rn
+FROM (SELECT *, row_number() OVER (PARTITION BY forecast_hour ORDER BY fetched_at DESC, location DESC, temp_c DESC,
+                                     humidity DESC, feelslike_c DESC, wind_kph DESC, pressure_mb DESC,
+                                     condition_text DESC) AS rn
       FROM weather_hours WHERE fetched_at IS NOT NULL) WHERE rn = 1
 """
 
 FORECAST_FEATURES = f"""
 WITH l AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY forecast_hour ORDER BY fetched_at DESC) AS rn
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY forecast_hour ORDER BY fetched_at DESC, location DESC,
+                                 temp_c DESC, humidity DESC, feelslike_c DESC, wind_kph DESC, pressure_mb DESC,
+                                 condition_text DESC) AS rn
                  FROM weather_hours WHERE fetched_at IS NOT NULL AND fetched_at <= {AS_OF}) WHERE rn = 1
 )
 SELECT forecast_hour AS prediction_hour,
@@ -231,7 +235,7 @@ FROM telemetry_history
 LABEL_RISE = f"""
 WITH r AS (SELECT * FROM telemetry_history WHERE timestamp >= {AS_OF} - INTERVAL 30 DAY),
 l AS (SELECT device_id, timestamp, temp_interior_c,
-             lead(temp_interior_c, 6) OVER (PARTITION BY device_id ORDER BY timestamp, processed_at) AS future_temp
+             lead(temp_interior_c, 6) OVER (PARTITION BY device_id ORDER BY timestamp, processed_at, temp_interior_c NULLS FIRST) AS future_temp
       FROM r)
 SELECT device_id, timestamp, temp_interior_c, future_temp,
        CASE WHEN temp_interior_c IS NULL THEN false
@@ -244,7 +248,7 @@ FROM l
 CLASSIFICATION_TRAINING_SET = f"""
 WITH r AS (SELECT * FROM telemetry_history WHERE timestamp >= {AS_OF} - INTERVAL 30 DAY),
 l AS (SELECT device_id, timestamp, temp_interior_c, temp_exterior_c,
-             lead(temp_interior_c, 6) OVER (PARTITION BY device_id ORDER BY timestamp, processed_at) AS future_temp
+             lead(temp_interior_c, 6) OVER (PARTITION BY device_id ORDER BY timestamp, processed_at, temp_interior_c NULLS FIRST) AS future_temp
       FROM r),
 lab AS (SELECT *, CASE WHEN temp_interior_c IS NULL THEN false
                        WHEN isnan(future_temp - temp_interior_c) THEN false
