@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.clock import date_lit, hour_of, minus, ts_lit, utc_date
+from ..functions.clock import date_lit, hour_of, minus, to_instant, ts_lit, utc_date
 
 
 def lookback(df: DataFrame, as_of, ts: str = "timestamp", date_col: str | None = None,
@@ -89,7 +89,13 @@ def calendar_features(df: DataFrame, ts: str = "timestamp") -> DataFrame:
 
 
 def _weather_features(weather: DataFrame, start) -> DataFrame:
-    return (weather.filter(hour_of(F.col("forecast_hour")) >= ts_lit(start))
+    """Weather rows of hours from ``start``'s hour on, keyed by their hour.
+
+    The bound is applied to ``forecast_hour`` itself (equivalent for an hour
+    boundary) so it reaches the Parquet scan.
+    """
+    first_hour = to_instant(start).replace(minute=0, second=0, microsecond=0)
+    return (weather.filter(F.col("forecast_hour") >= ts_lit(first_hour))
             .select(hour_of(F.col("forecast_hour")).alias("_whour"),
                     F.col("temp_c").alias("real_outdoor_temp"), "humidity"))
 
@@ -107,7 +113,7 @@ def regression_sides(telemetry: DataFrame, weather: DataFrame, as_of,
         "device_id", "timestamp", F.col("temp_interior_c").alias("label"),
         F.col("temp_exterior_c").alias("estimated_outdoor_temp"),
         hour_of(F.col("timestamp")).alias("_hour")))
-    return readings, _weather_features(weather, minus(start, hours=1))
+    return readings, _weather_features(weather, start)
 
 
 def regression_training_set(telemetry: DataFrame, weather: DataFrame, as_of,
@@ -178,7 +184,7 @@ def classification_training_set(telemetry: DataFrame, weather: DataFrame, as_of,
         "device_id", "timestamp", F.col("will_increase").alias("label"),
         F.col("temp_exterior_c").alias("estimated_outdoor_temp"),
         hour_of(F.col("timestamp")).alias("_hour"))
-    w = _weather_features(weather, minus(start, hours=1))
+    w = _weather_features(weather, start)
     joined = rows.join(F.broadcast(w), rows["_hour"] == w["_whour"], "inner")
     return calendar_features(joined).select(
         "device_id", "timestamp", "label", "hour_of_day", "day_of_week",
