@@ -319,6 +319,96 @@ SELECT t.device_id, t.timestamp, t.value, t.trend, s.seasonal,
 FROM t LEFT JOIN s ON t.device_id = s.device_id AND extract(hour FROM timezone('UTC', t.timestamp)) = s.hod
 """
 
+_NUMERIC = "('DOUBLE', 'BIGINT', 'UBIGINT')"
+
+DECODE_ALERTS = f"""
+WITH m AS (SELECT message_id, arg_min(data, delivery_attempt) AS data FROM alert_outbox GROUP BY message_id),
+t AS (SELECT message_id, TRY(decode(from_base64(data))) AS txt FROM m WHERE data IS NOT NULL AND data <> ''),
+j AS (SELECT message_id, CAST(txt AS JSON) AS j FROM t WHERE txt IS NOT NULL AND json_valid(txt)),
+f AS (
+  SELECT message_id,
+         CASE json_type(j, '$.device_id')
+              WHEN 'VARCHAR' THEN nullif(j->>'$.device_id', '')
+              WHEN 'BIGINT' THEN nullif(j->>'$.device_id', '0')
+              WHEN 'UBIGINT' THEN nullif(j->>'$.device_id', '0') END AS device_id,
+         CASE WHEN json_type(j, '$.predicted_temp') IN {_NUMERIC}
+              THEN CAST(j->>'$.predicted_temp' AS DOUBLE) END AS predicted_temp,
+         CASE WHEN json_type(j, '$.feels_like') IN {_NUMERIC}
+              THEN CAST(j->>'$.feels_like' AS DOUBLE) END AS fl,
+         TRY_CAST(j->>'$.lower_bound' AS DOUBLE) AS lower_bound,
+         TRY_CAST(j->>'$.upper_bound' AS DOUBLE) AS upper_bound,
+         j->>'$.forecast_for' AS forecast_for, j->>'$.user_id' AS user_id, j->>'$.generated_at' AS generated_at,
+         json_type(j) AS jt
+  FROM j)
+SELECT message_id, device_id, predicted_temp, coalesce(fl, predicted_temp) AS feels_like, lower_bound, upper_bound,
+       forecast_for, user_id, generated_at
+FROM f WHERE jt = 'OBJECT' AND device_id IS NOT NULL AND predicted_temp IS NOT NULL
+  AND isfinite(predicted_temp)
+"""
+
+CLASSIFY_SEVERITY = f"""
+SELECT message_id,
+       CASE WHEN predicted_temp >= 32 THEN 'heat_alert' WHEN predicted_temp >= 28 THEN 'high' ELSE 'normal' END AS tier,
+       CASE WHEN predicted_temp >= 32 THEN 'Alerta de calor' WHEN predicted_temp >= 28 THEN 'Temperatura alta proxima'
+            ELSE 'Pronostico de temperatura' END AS title
+FROM ({DECODE_ALERTS})
+"""
+
+RESOLVE_OWNER = f"""
+SELECT a.message_id, a.device_id,
+       coalesce(nullif(a.user_id, ''), nullif(d.userId, ''), nullif(d.user_id, '')) AS user_id
+FROM ({DECODE_ALERTS}) a LEFT JOIN device_registry d ON a.device_id = d.device_id
+"""
+
+RESOLVE_PUSH_TOKEN = f"""
+SELECT * FROM (
+  SELECT o.message_id, o.device_id, o.user_id,
+         coalesce(nullif(u.fcmToken, ''), nullif(u.fcm_token, ''), nullif(d.fcmToken, ''), nullif(d.fcm_token, '')) AS fcm_token
+  FROM ({RESOLVE_OWNER}) o
+  LEFT JOIN app_users u ON o.user_id = u.user_id
+  LEFT JOIN device_registry d ON o.device_id = d.device_id)
+WHERE fcm_token IS NOT NULL
+"""
+
+_SHORTEST = "regexp_replace(CAST({c} AS VARCHAR), '\\.0$', '')"
+
+NOTIFICATION_RECORDS = f"""
+WITH a AS ({DECODE_ALERTS}), t AS ({RESOLVE_PUSH_TOKEN})
+SELECT a.message_id, a.device_id, nullif(t.user_id, '') AS user_id, a.predicted_temp, a.feels_like, a.forecast_for,
+       CASE WHEN a.predicted_temp >= 32 THEN 'Alerta de calor' WHEN a.predicted_temp >= 28 THEN 'Temperatura alta proxima'
+            ELSE 'Pronostico de temperatura' END AS notification_title,
+       'En 6 horas la temperatura llegará a ' || {_SHORTEST.format(c='a.predicted_temp')} || '°C. Considera ventilar el espacio.'
+           AS notification_body,
+       CAST(NULL AS VARCHAR) AS fcm_message_id, TIMESTAMPTZ '2026-05-31 00:00:00+00' AS sent_at
+FROM a JOIN t ON a.message_id = t.message_id
+"""
+
+FLATTEN_WEATHER_LIST = """
+WITH r AS (SELECT response_id, CAST(body AS JSON) AS j FROM weather_responses
+           WHERE provider = 'forecast_list' AND json_valid(body)),
+e AS (SELECT response_id, unnest(CAST(j->'$.list' AS JSON[])) AS e FROM r WHERE json_type(j, '$.list') = 'ARRAY')
+SELECT response_id, to_timestamp(CAST(e->>'$.dt' AS BIGINT)) AS forecast_hour,
+       round(CAST(e->>'$.main.temp' AS DOUBLE), 2) AS temp,
+       CAST(trunc(CAST(e->>'$.main.humidity' AS DOUBLE)) AS BIGINT) AS humidity
+FROM e WHERE e->>'$.dt' IS NOT NULL
+"""
+
+FLATTEN_WEATHER_DAYS = """
+WITH r AS (SELECT response_id, requested_location, fetched_at, CAST(body AS JSON) AS j FROM weather_responses
+           WHERE provider = 'forecast_days' AND json_valid(body)),
+d AS (SELECT response_id, requested_location, fetched_at, j->>'$.location.name' AS name,
+             unnest(CAST(j->'$.forecast.forecastday' AS JSON[])) AS d
+      FROM r WHERE json_type(j, '$.forecast.forecastday') = 'ARRAY'),
+h AS (SELECT response_id, requested_location, fetched_at, name, unnest(CAST(d->'$.hour' AS JSON[])) AS h
+      FROM d WHERE json_type(d, '$.hour') = 'ARRAY')
+SELECT response_id, to_timestamp(CAST(h->>'$.time_epoch' AS BIGINT)) AS forecast_hour,
+       coalesce(nullif(name, ''), requested_location) AS location,
+       TRY_CAST(h->>'$.temp_c' AS DOUBLE) AS temp_c, TRY_CAST(h->>'$.humidity' AS DOUBLE) AS humidity,
+       TRY_CAST(h->>'$.feelslike_c' AS DOUBLE) AS feelslike_c, TRY_CAST(h->>'$.wind_kph' AS DOUBLE) AS wind_kph,
+       coalesce(h->>'$.condition.text', '') AS condition_text, fetched_at
+FROM h WHERE h->>'$.time_epoch' IS NOT NULL
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "hourly_enriched_rollup": HOURLY_ENRICHED_ROLLUP,
     "lookback_filter": LOOKBACK_FILTER,
@@ -358,5 +448,13 @@ ORACLE_SQL: dict[str, str] = {
     "gap_filled_hourly_grid": GAP_FILLED_HOURLY_GRID,
     "decompose_hourly": DECOMPOSE_HOURLY,
     "cap_training_rows": CAP_TRAINING_ROWS,
+    "decode_alerts": DECODE_ALERTS,
+    "classify_severity": CLASSIFY_SEVERITY,
+    "resolve_owner": RESOLVE_OWNER,
+    "resolve_push_token": RESOLVE_PUSH_TOKEN,
+    "notification_records": NOTIFICATION_RECORDS,
+    "notify_from_outbox": NOTIFICATION_RECORDS,
+    "flatten_weather_list": FLATTEN_WEATHER_LIST,
+    "flatten_weather_days": FLATTEN_WEATHER_DAYS,
     "hourly_rollup_stream": HOURLY_ENRICHED_ROLLUP.replace("INTERVAL 90 DAY", "INTERVAL 36500 DAY"),
 }

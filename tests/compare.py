@@ -50,9 +50,9 @@ def normalized(rows):
     return sorted(out, key=_sort_key)
 
 
-def _close(x, y) -> bool:
+def _close(x, y, abs_tol: float = 1e-6) -> bool:
     if isinstance(x, float) and isinstance(y, float):
-        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=abs_tol)
     return x == y
 
 
@@ -60,12 +60,12 @@ def spark_rows(df):
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def assert_same(df, data_dir: str, sql: str):
+def assert_same(df, data_dir: str, sql: str, abs_tol: float = 1e-6):
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(data_dir, sql)
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
     a, b = normalized(s_rows), normalized(d_rows)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs duckdb {len(b)}"
     for i, (x, y) in enumerate(zip(a, b)):
-        assert len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y)), \
+        assert len(x) == len(y) and all(_close(p, q, abs_tol) for p, q in zip(x, y)), \
             f"row {i} differs:\n spark  {x}\n duckdb {y}"
