@@ -154,13 +154,11 @@ def combine_predictions(spark: SparkSession, data_dir: str, as_of=AS_OF) -> Data
     preds = _t(spark, data_dir, T.PREDICTIONS)
     newest_two = (preds.select("created_at").distinct()
                   .orderBy(F.col("created_at").desc()).limit(2))
-    newest = newest_two.agg(F.max("created_at").alias("_newest"))
-    runs = newest_two.crossJoin(newest).select(
-        "created_at", F.when(F.col("created_at") == F.col("_newest"), 1).otherwise(2).alias("_run_rank"))
-    ranked = preds.join(F.broadcast(runs), "created_at")
-    reg = ranked.filter(F.col("_run_rank") == 1).select("prediction_hour", "device_id",
-                                                         "predicted_temp_c")
-    cls = ranked.select("prediction_hour", "device_id", "will_increase_6h")
+    newest = newest_two.agg(F.max("created_at").alias("created_at"))
+    reg = preds.join(F.broadcast(newest), "created_at", "left_semi").select(
+        "prediction_hour", "device_id", "predicted_temp_c")
+    cls = preds.join(F.broadcast(newest_two), "created_at", "left_semi").select(
+        "prediction_hour", "device_id", "will_increase_6h")
     joined = reg.join(cls, ["prediction_hour", "device_id"], "inner")
     return joined.select("prediction_hour", "device_id", "predicted_temp_c", "will_increase_6h",
                          ts_lit(as_of).alias("created_at"))
