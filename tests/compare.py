@@ -69,3 +69,12 @@ def assert_same(df, data_dir: str, sql: str, abs_tol: float = 1e-6):
     for i, (x, y) in enumerate(zip(a, b)):
         assert len(x) == len(y) and all(_close(p, q, abs_tol) for p, q in zip(x, y)), \
             f"row {i} differs:\n spark  {x}\n duckdb {y}"
+
+
+def assert_frames_close(a, b, abs_tol: float = 1e-9):
+    """Two Spark results hold the same rows, doubles equal within tolerance."""
+    assert a.columns == b.columns, f"columns differ: {a.columns} vs {b.columns}"
+    x, y = normalized(spark_rows(a)[1]), normalized(spark_rows(b)[1])
+    assert len(x) == len(y), f"row counts differ: {len(x)} vs {len(y)}"
+    for i, (p, q) in enumerate(zip(x, y)):
+        assert all(_close(u, v, abs_tol) for u, v in zip(p, q)), f"row {i} differs:\n {p}\n {q}"
