@@ -29,6 +29,33 @@ def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
                     F.col("_metadata.file_path").alias("file_source")))
 
 
+def stream_payload_files(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Stream new NDJSON payload files under ``path``, one row per line.
+
+    Each file is read once (the file source records it in the checkpoint).
+    Rows carry ``received_at`` (file time), ``raw_payload`` and
+    ``file_source``; ``with_file_seq`` numbers them inside each micro-batch.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.text(path).select(
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("raw_payload"),
+        F.col("_metadata.file_path").alias("file_source"))
+
+
+def with_file_seq(batch: DataFrame) -> DataFrame:
+    """Number the lines of one micro-batch of files: the file time in
+    milliseconds times 2^20 plus the line's position in the batch, so
+    ``seq`` increases with file time and is unique for batches of up to a
+    million lines per file time."""
+    return batch.select(
+        (F.unix_millis("received_at") * F.lit(1 << 20)
+         + F.monotonically_increasing_id() % F.lit(1 << 20)).alias("seq"),
+        "received_at", "raw_payload", "file_source")
+
+
 def payload_shape(v: Column) -> Column:
     """'nested', 'flat_timed' or 'flat' for a parsed JSON object, else null."""
     nested = (J.is_object(v, "$.hardware") | J.is_object(v, "$.telemetry")
