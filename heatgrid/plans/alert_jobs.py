@@ -2,7 +2,8 @@
 
 The cursor run reads the stored cursor, selects alerts, appends encoded
 messages to the outbox (skipping messages already there, keyed by device,
-forecast hour and run), writes the run summary and only then advances the
+forecast hour and run; only the outbox days of this run's forecast runs are
+read for that check), writes the run summary and only then advances the
 cursor, so a crash before the cursor write repeats no message.
 """
 
@@ -72,15 +73,17 @@ def heat_alert_run(spark: SparkSession, forecasts: DataFrame, devices: DataFrame
     try:
         picks = A.alerts_since_cursor(fetched, as_of, None, threshold)
         alerts = A.attach_owner(A.alert_payload(picks), devices).persist()
-        encoded = A.encode_alerts(alerts)
+        encoded = A.encode_alerts(alerts).withColumn("generated_date", F.to_date("generated_at"))
         fresh = encoded
         if storage.has_data(spark, outbox):
-            fresh = encoded.join(spark.read.parquet(outbox).select("device_id", "forecast_for",
-                                                                   "generated_at"),
+            days = [r[0] for r in alerts.select(F.to_date("generated_at")).distinct().collect()]
+            sent = spark.read.parquet(outbox).filter(
+                F.col("generated_date").isin(*[F.lit(d) for d in days]))
+            fresh = encoded.join(sent.select("device_id", "forecast_for", "generated_at"),
                                  ["device_id", "forecast_for", "generated_at"], "left_anti")
-        fresh.select(*A.MESSAGE_FIELDS, "message_json", "data") \
+        fresh.select(*A.MESSAGE_FIELDS, "message_json", "data", "generated_date") \
             .withColumn("published_at", F.current_timestamp()) \
-            .write.mode("append").parquet(outbox)
+            .write.mode("append").partitionBy("generated_date").parquet(outbox)
         summary = A.alert_run_summary(fetched, alerts, cursor).withColumn(
             "as_of", F.lit(str(as_of))).persist()
         summary.write.mode("append").parquet(summary_path)

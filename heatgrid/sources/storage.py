@@ -53,18 +53,19 @@ def list_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
 
 
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None,
-           cluster_by: list[str] | None = None) -> None:
+           cluster_by: list[str] | None = None, split_by: list[str] | None = None) -> None:
     """Append ``df`` to a Parquet table.
 
-    Rows are shuffled on the partition and cluster keys so that each task
-    writes few files per day, then sorted within the task by the cluster keys
-    (the warehouse's clustering).  The repartition is by key hash, never to a
-    single task.
+    Rows are range-partitioned on the partition keys, the cluster keys and
+    ``split_by`` (for history, the reading time), then sorted within each
+    task, so files hold contiguous key ranges (the warehouse's clustering)
+    and a key with a third of all rows is split across many tasks instead of
+    landing in one.
     """
     out = df
-    keys = list(partition_by or []) + list(cluster_by or [])
+    keys = list(partition_by or []) + list(cluster_by or []) + list(split_by or [])
     if keys:
-        out = out.repartition(*keys).sortWithinPartitions(*keys)
+        out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
     writer = out.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
