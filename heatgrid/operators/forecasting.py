@@ -71,17 +71,21 @@ def _lagmat(x: np.ndarray, lags: int, start: int) -> np.ndarray:
 def _residuals(z: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
     """One-step residuals of a zero-mean ARMA, starting from zero innovations."""
     p, q = len(ar), len(ma)
-    e = np.zeros(len(z))
-    for t in range(len(z)):
-        pred = 0.0
+    if q == 0:
+        e = z.astype(float).copy()
         for i in range(p):
-            if t - 1 - i >= 0:
-                pred += ar[i] * z[t - 1 - i]
-        for j in range(q):
-            if t - 1 - j >= 0:
-                pred += ma[j] * e[t - 1 - j]
-        e[t] = z[t] - pred
-    return e
+            e[i + 1:] -= ar[i] * z[:len(z) - 1 - i]
+        return e
+    zs, a, m = z.tolist(), ar.tolist(), ma.tolist()
+    e = [0.0] * len(zs)
+    for t in range(len(zs)):
+        pred = 0.0
+        for i in range(min(p, t)):
+            pred += a[i] * zs[t - 1 - i]
+        for j in range(min(q, t)):
+            pred += m[j] * e[t - 1 - j]
+        e[t] = zs[t] - pred
+    return np.array(e)
 
 
 def _stable(coef: np.ndarray) -> bool:

@@ -150,7 +150,7 @@ def fit_linear_by_hour(readings: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def fit_logistic(training: DataFrame, label: str = "label", max_iter: int = 200,
-                 tol: float = 1e-9) -> DataFrame:
+                 tol: float = 1e-7) -> DataFrame:
     """Binary logistic regression with intercept by maximum likelihood (MLlib,
     no regularization), on mean-imputed features."""
     spark = training.sparkSession

@@ -162,3 +162,18 @@ def combine_predictions(spark: SparkSession, data_dir: str, as_of=AS_OF) -> Data
     joined = reg.join(cls, ["prediction_hour", "device_id"], "inner")
     return joined.select("prediction_hour", "device_id", "predicted_temp_c", "will_increase_6h",
                          ts_lit(as_of).alias("created_at"))
+
+
+def telemetry_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device and day: reading counts, usable-reading range and the share
+    of probe-off or zero readings."""
+    from ..operators.quality import telemetry_daily_summary as summary
+    return summary(_t(spark, data_dir, T.TELEMETRY))
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored 6-hour forecasts against the observed hourly means, per device
+    and horizon."""
+    from ..operators.quality import forecast_accuracy as accuracy
+    hourly = R.hourly_readings(_t(spark, data_dir, T.TELEMETRY))
+    return accuracy(_t(spark, data_dir, T.FORECASTS), hourly)

@@ -409,6 +409,28 @@ SELECT response_id, to_timestamp(CAST(h->>'$.time_epoch' AS BIGINT)) AS forecast
 FROM h WHERE h->>'$.time_epoch' IS NOT NULL
 """
 
+TELEMETRY_DAILY_SUMMARY = f"""
+SELECT device_id, CAST({_UTC.format(c='timestamp')} AS DATE) AS day, CAST(count(*) AS BIGINT) AS n_readings,
+       CAST(count(u) AS BIGINT) AS n_usable, min(u) AS min_temp, avg(u) AS mean_temp, max(u) AS max_temp,
+       avg(CASE WHEN temp_interior_c = -127 OR temp_interior_c = 0 THEN 1.0 ELSE 0.0 END) AS suspect_share
+FROM (SELECT *, CASE WHEN isfinite(temp_interior_c) AND temp_interior_c NOT IN (-127, 0)
+                     THEN temp_interior_c END AS u FROM telemetry_history)
+GROUP BY ALL
+"""
+
+FORECAST_ACCURACY = """
+WITH h AS (SELECT device_id, date_trunc('hour', timestamp) AS forecast_timestamp,
+                  CASE WHEN bool_or(isnan(temp_interior_c)) THEN 'NaN'::DOUBLE ELSE avg(temp_interior_c) END AS actual
+           FROM telemetry_history GROUP BY ALL),
+j AS (SELECT f.*, h.actual,
+             CAST(ceil((epoch(f.forecast_timestamp) - epoch(f.generated_at)) / 3600.0) AS INTEGER) AS horizon_h
+      FROM forecast_runs f JOIN h USING (device_id, forecast_timestamp)
+      WHERE isfinite(f.predicted_temp) AND h.actual IS NOT NULL AND isfinite(h.actual))
+SELECT device_id, horizon_h, CAST(count(*) AS BIGINT) AS n_forecasts, avg(abs(predicted_temp - actual)) AS mae,
+       avg(CASE WHEN actual >= lower_bound AND actual <= upper_bound THEN 1.0 ELSE 0.0 END) AS coverage
+FROM j GROUP BY ALL
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "hourly_enriched_rollup": HOURLY_ENRICHED_ROLLUP,
     "lookback_filter": LOOKBACK_FILTER,
@@ -456,5 +478,7 @@ ORACLE_SQL: dict[str, str] = {
     "notify_from_outbox": NOTIFICATION_RECORDS,
     "flatten_weather_list": FLATTEN_WEATHER_LIST,
     "flatten_weather_days": FLATTEN_WEATHER_DAYS,
+    "telemetry_daily_summary": TELEMETRY_DAILY_SUMMARY,
+    "forecast_accuracy": FORECAST_ACCURACY,
     "hourly_rollup_stream": HOURLY_ENRICHED_ROLLUP.replace("INTERVAL 90 DAY", "INTERVAL 36500 DAY"),
 }
