@@ -45,3 +45,28 @@ def forecast_accuracy(forecasts: DataFrame, hourly: DataFrame) -> DataFrame:
     return (joined.groupBy("device_id", "horizon_h")
             .agg(F.count(F.lit(1)).alias("n_forecasts"), F.avg(err).alias("mae"),
                  F.avg(inside.cast("double")).alias("coverage")))
+
+
+def firmware_versions(telemetry: DataFrame) -> DataFrame:
+    """Readings and devices per normalized firmware version (trimmed, lower
+    case) and UTC day; readings without a version are counted under null."""
+    version = F.lower(F.trim(F.col("firmware_version")))
+    return (telemetry.groupBy(F.to_date("timestamp").alias("day"), version.alias("firmware"))
+            .agg(F.count(F.lit(1)).alias("n_readings"), F.count_distinct("device_id").alias("n_devices")))
+
+
+def device_staleness(telemetry: DataFrame, devices: DataFrame, as_of, hours: int = 24) -> DataFrame:
+    """Devices whose newest reading by ``as_of`` is more than ``hours`` old,
+    with the registry owner (null when unregistered or ownerless) and the
+    last interior temperature."""
+    from ..functions.clock import minus, ts_lit
+    from .snapshot import latest_reading
+
+    rows = telemetry.filter(F.col("timestamp") <= ts_lit(as_of))
+    last = latest_reading(rows, ["timestamp", "temp_interior_c"])
+    stale = last.filter(F.col("timestamp") < ts_lit(minus(as_of, hours=hours)))
+    owners = devices.select("device_id", F.nullif(F.col("user_id"), F.lit("")).alias("owner"))
+    out = stale.join(owners, "device_id", "left")
+    hours_since = (F.unix_micros(ts_lit(as_of)) - F.unix_micros("timestamp")) / F.lit(3.6e9)
+    return out.select("device_id", "owner", F.col("timestamp").alias("last_seen"),
+                      F.col("temp_interior_c").alias("last_temp"), hours_since.alias("hours_since"))

@@ -177,3 +177,15 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators.quality import forecast_accuracy as accuracy
     hourly = R.hourly_readings(_t(spark, data_dir, T.TELEMETRY))
     return accuracy(_t(spark, data_dir, T.FORECASTS), hourly)
+
+
+def firmware_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and devices per normalized firmware version and day."""
+    from ..operators.quality import firmware_versions as versions
+    return versions(_t(spark, data_dir, T.TELEMETRY))
+
+
+def device_staleness(spark: SparkSession, data_dir: str, as_of=AS_OF, hours: int = 24) -> DataFrame:
+    """Devices quiet for more than ``hours`` at ``as_of``, with owner and last value."""
+    from ..operators.quality import device_staleness as staleness
+    return staleness(_t(spark, data_dir, T.TELEMETRY), _t(spark, data_dir, T.DEVICES), as_of, hours)

@@ -431,6 +431,23 @@ SELECT device_id, horizon_h, CAST(count(*) AS BIGINT) AS n_forecasts, avg(abs(pr
 FROM j GROUP BY ALL
 """
 
+FIRMWARE_VERSIONS = f"""
+SELECT CAST({_UTC.format(c='timestamp')} AS DATE) AS day, lower(trim(firmware_version)) AS firmware,
+       CAST(count(*) AS BIGINT) AS n_readings, CAST(count(DISTINCT device_id) AS BIGINT) AS n_devices
+FROM telemetry_history GROUP BY ALL
+"""
+
+DEVICE_STALENESS = f"""
+WITH l AS (SELECT device_id, timestamp, temp_interior_c,
+                  row_number() OVER (PARTITION BY device_id ORDER BY timestamp DESC, processed_at DESC,
+                                     temp_interior_c DESC) AS rn
+           FROM telemetry_history WHERE timestamp <= {AS_OF})
+SELECT l.device_id, nullif(d.user_id, '') AS owner, l.timestamp AS last_seen, l.temp_interior_c AS last_temp,
+       (epoch({AS_OF}) - epoch(l.timestamp)) / 3600.0 AS hours_since
+FROM l LEFT JOIN device_registry d ON l.device_id = d.device_id
+WHERE l.rn = 1 AND l.timestamp < {AS_OF} - INTERVAL 24 HOUR
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "hourly_enriched_rollup": HOURLY_ENRICHED_ROLLUP,
     "lookback_filter": LOOKBACK_FILTER,
@@ -480,5 +497,7 @@ ORACLE_SQL: dict[str, str] = {
     "flatten_weather_days": FLATTEN_WEATHER_DAYS,
     "telemetry_daily_summary": TELEMETRY_DAILY_SUMMARY,
     "forecast_accuracy": FORECAST_ACCURACY,
+    "firmware_versions": FIRMWARE_VERSIONS,
+    "device_staleness": DEVICE_STALENESS,
     "hourly_rollup_stream": HOURLY_ENRICHED_ROLLUP.replace("INTERVAL 90 DAY", "INTERVAL 36500 DAY"),
 }
