@@ -448,6 +448,50 @@ FROM l LEFT JOIN device_registry d ON l.device_id = d.device_id
 WHERE l.rn = 1 AND l.timestamp < {AS_OF} - INTERVAL 24 HOUR
 """
 
+DEVICE_LATEST = """
+SELECT device_id, device_name, user_id, userId, firmware_version, last_seen, last_telemetry, diagnostics, updated_at
+FROM device_registry
+"""
+
+DEVICES_FOR_USER = """
+SELECT user_id, CAST(rank AS INTEGER) AS rank, device_id, device_name, firmware_version, last_seen, last_telemetry,
+       diagnostics, updated_at
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY device_id) AS rank
+      FROM device_registry WHERE user_id IS NOT NULL AND user_id <> '')
+WHERE rank <= 100
+"""
+
+_LATEST_READING = """
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY timestamp DESC, processed_at DESC) AS rn
+               FROM telemetry_history) WHERE rn = 1
+"""
+
+STREAM_DEVICE_SNAPSHOT = f"""
+SELECT device_id, user_id, firmware_version, timestamp AS last_seen, temp_interior_c, temp_exterior_c,
+       samples_averaged, uptime_s, wifi_rssi_dbm
+FROM ({_LATEST_READING})
+"""
+
+DEVICE_SNAPSHOT = f"""
+WITH n AS ({_LATEST_READING}),
+m AS (SELECT coalesce(d.device_id, n.device_id) AS device_id, d.*, n.device_id AS n_device,
+             n.user_id AS n_user, n.firmware_version AS n_fw, n.timestamp AS n_ts, n.processed_at AS n_proc,
+             n.temp_interior_c AS n_ti, n.temp_exterior_c AS n_te, n.samples_averaged AS n_sa,
+             n.uptime_s AS n_up, n.wifi_rssi_dbm AS n_rssi,
+             (n.device_id IS NOT NULL AND (d.last_seen IS NULL OR d.last_seen <= n.timestamp)) AS take_new
+      FROM device_registry d FULL OUTER JOIN n ON d.device_id = n.device_id)
+SELECT device_id, device_name,
+       CASE WHEN take_new THEN n_user ELSE user_id END AS user_id, userId, fcmToken, fcm_token,
+       CASE WHEN take_new THEN n_fw ELSE firmware_version END AS firmware_version,
+       CASE WHEN take_new THEN n_ts ELSE last_seen END AS last_seen,
+       CASE WHEN take_new THEN {{'temp_interior_c': n_ti, 'temp_exterior_c': n_te, 'samples_averaged': n_sa}}
+            ELSE last_telemetry END AS last_telemetry,
+       CASE WHEN take_new THEN {{'uptime_s': CAST(n_up AS DOUBLE), 'wifi_rssi_dbm': CAST(n_rssi AS DOUBLE)}}
+            ELSE diagnostics END AS diagnostics,
+       CASE WHEN take_new THEN n_proc ELSE updated_at END AS updated_at
+FROM m
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "hourly_enriched_rollup": HOURLY_ENRICHED_ROLLUP,
     "lookback_filter": LOOKBACK_FILTER,
@@ -499,5 +543,9 @@ ORACLE_SQL: dict[str, str] = {
     "forecast_accuracy": FORECAST_ACCURACY,
     "firmware_versions": FIRMWARE_VERSIONS,
     "device_staleness": DEVICE_STALENESS,
+    "device_latest": DEVICE_LATEST,
+    "devices_for_user": DEVICES_FOR_USER,
+    "stream_device_snapshot": STREAM_DEVICE_SNAPSHOT,
+    "device_snapshot": DEVICE_SNAPSHOT,
     "hourly_rollup_stream": HOURLY_ENRICHED_ROLLUP.replace("INTERVAL 90 DAY", "INTERVAL 36500 DAY"),
 }
