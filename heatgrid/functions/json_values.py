@@ -49,6 +49,15 @@ def is_string(v: Column, path: str) -> Column:
     return F.coalesce(json_type(v, path) == F.lit("STRING"), F.lit(False))
 
 
+def is_parsed_object(text: Column, v: Column) -> Column:
+    """True when ``text`` parsed (``v`` not null) and is a JSON object.
+
+    A text that parses and whose first non-blank character is '{' can only
+    be an object; this avoids deriving the schema of a whole payload.
+    """
+    return v.isNotNull() & F.coalesce(F.ltrim(text).startswith("{"), F.lit(False))
+
+
 def finite_number(v: Column, path: str) -> Column:
     """The value as a double if it is a finite JSON number, else null."""
     d = F.try_variant_get(v, path, "double")
@@ -91,3 +100,61 @@ def truthy_text(v: Column, path: str) -> Column:
         .when(t.rlike(_NUMBER_TYPE), F.when(d != 0, number_text))
         .otherwise(F.to_json(field(v, path)))
     )
+
+
+# Two-stage typing: extract each field's JSON type, text and double once in a
+# lower projection, then apply the rules to those plain columns.  Spark keeps
+# a projection apart when its expensive expressions are used more than once,
+# so each variant lookup runs once per row.
+
+def extract(v: Column, path: str, prefix: str) -> list[Column]:
+    """Columns ``{prefix}_t`` (type name) and ``{prefix}_s`` (text) of the
+    value at ``path``; a number's double is cast from its text, which is
+    cheaper than a second typed lookup."""
+    f = field(v, path)
+    return [F.schema_of_variant(f).alias(f"{prefix}_t"),
+            F.try_variant_get(v, path, "string").alias(f"{prefix}_s")]
+
+
+class Extracted:
+    """Rules over the extracted columns of one field."""
+
+    def __init__(self, prefix: str):
+        self.t = F.col(f"{prefix}_t")
+        self.s = F.col(f"{prefix}_s")
+        self.d = F.when(self.t.rlike(_NUMBER_TYPE), self.s.try_cast("double"))
+
+    def is_number(self) -> Column:
+        return F.coalesce(self.t.rlike(_NUMBER_TYPE), F.lit(False))
+
+    def is_string(self) -> Column:
+        return F.coalesce(self.t == F.lit("STRING"), F.lit(False))
+
+    def is_object(self) -> Column:
+        return F.coalesce(self.t.startswith("OBJECT"), F.lit(False))
+
+    def finite_number(self) -> Column:
+        ok = self.is_number() & ~F.isnan(self.d) & (F.abs(self.d) != F.lit(float("inf")))
+        return F.when(ok, self.d)
+
+    def numeric_or_text(self) -> Column:
+        s = F.trim(self.s)
+        parsed = s.try_cast("double")
+        text_ok = self.is_string() & s.rlike(DECIMAL_TEXT) & (F.abs(parsed) != F.lit(float("inf")))
+        return F.coalesce(self.finite_number(), F.when(text_ok, parsed))
+
+    def integral_number(self) -> Column:
+        d = self.finite_number()
+        return F.when(d == F.floor(d), self.s.try_cast("decimal(38,0)").cast("bigint"))
+
+    def truthy_text(self) -> Column:
+        t, s, d = self.t, self.s, self.d
+        integral = (d == F.floor(d)) & (F.abs(d) < F.lit(1e21))
+        number_text = F.when(integral, s.try_cast("decimal(38,0)").cast("string")).otherwise(d.cast("string"))
+        return (
+            F.when(t.isNull() | (t == "VOID"), F.lit(None).cast("string"))
+            .when(t == "STRING", F.when(s != "", s))
+            .when(t == "BOOLEAN", F.when(s == "true", F.lit("true")))
+            .when(t.rlike(_NUMBER_TYPE), F.when(d != 0, number_text))
+            .otherwise(s)
+        )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import json_values as J
 from ..sources.payloads import payload_shape
-from .ingest import error_type, reading_fields, truncate_long
+from .ingest import error_type, extract_reading_fields, reading_fields, truncate_long
 
 UPLOAD_PATH = r"^(?:.*/)?uploads/([^/]+)/([^/]+)/([^/]+)_([0-9]+)\.ndjson$"
 
@@ -42,11 +42,16 @@ def upload_lines(lines: DataFrame) -> DataFrame:
     parsed = lines.select("seq", "received_at", "raw_payload", "file_source",
                           J.parse("raw_payload").alias("_v"))
     v = F.col("_v")
-    f = reading_fields(v)
-    timed = payload_shape(v) == "flat_timed"
-    record_time = F.when(timed, iso_time(v, "$.timestamp"))
-    record_processed = F.when(timed, iso_time(v, "$.processed_at"))
-    out = parsed.select(
+    extracted = parsed.select(
+        "seq", "received_at", "raw_payload", "file_source",
+        *extract_reading_fields(v, F.col("raw_payload")),
+        (payload_shape(v) == "flat_timed").alias("_timed"),
+        iso_time(v, "$.timestamp").alias("_rec_ts"), iso_time(v, "$.processed_at").alias("_rec_proc"))
+    f = reading_fields()
+    timed = F.coalesce(F.col("_timed"), F.lit(False))
+    record_time = F.when(timed, F.col("_rec_ts"))
+    record_processed = F.when(timed, F.col("_rec_proc"))
+    out = extracted.select(
         "seq", "raw_payload", "received_at", "file_source",
         f["parse_ok"].alias("parse_ok"),
         f["device_id"].alias("device_id"),

@@ -50,8 +50,14 @@ def build_session(master: str | None = None, app_name: str = "heatgrid",
     return spark
 
 
+_APPLIED: set[int] = set()
+
+
 def apply_conf(spark: SparkSession) -> None:
     """Apply the job settings to an existing session (runtime-settable ones)."""
+    if id(spark) in _APPLIED and spark.conf.get("spark.sql.session.timeZone") == "UTC":
+        return
+    _APPLIED.add(id(spark))
     for key, value in SESSION_CONF.items():
         try:
             spark.conf.set(key, value)

@@ -54,5 +54,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one stored table (a Parquet dataset) from ``data_dir``."""
+    """Read one stored table (a Parquet dataset) from ``data_dir``.
+
+    Also makes sure the session runs the settings every job relies on (UTC
+    clock, adaptive execution), whoever built the session.
+    """
+    from .session import apply_conf
+
+    apply_conf(spark)
     return spark.read.parquet(table_path(data_dir, name))
