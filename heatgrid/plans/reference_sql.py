@@ -492,6 +492,19 @@ SELECT device_id, device_name,
 FROM m
 """
 
+REPLACE_FORECASTS = """
+SELECT device_id, forecast_timestamp, predicted_temp, lower_bound, upper_bound, confidence_level, generated_at
+FROM forecast_runs WHERE generated_at = (SELECT max(generated_at) FROM forecast_runs)
+"""
+
+UPLOAD_RECORDS_TO_TELEMETRY = """
+SELECT seq, j->>'$.device_id' AS device_id, CAST(j->>'$.timestamp' AS TIMESTAMPTZ) AS timestamp,
+       CAST(j->>'$.value' AS DOUBLE) AS value, CAST(j->>'$.processed_at' AS TIMESTAMPTZ) AS processed_at
+FROM (SELECT seq, CAST(raw_payload AS JSON) AS j FROM sensor_payloads
+      WHERE file_source IS NOT NULL AND json_valid(raw_payload))
+WHERE json_type(j) = 'OBJECT' AND json_exists(j, '$.timestamp')
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "hourly_enriched_rollup": HOURLY_ENRICHED_ROLLUP,
     "lookback_filter": LOOKBACK_FILTER,
@@ -547,5 +560,7 @@ ORACLE_SQL: dict[str, str] = {
     "devices_for_user": DEVICES_FOR_USER,
     "stream_device_snapshot": STREAM_DEVICE_SNAPSHOT,
     "device_snapshot": DEVICE_SNAPSHOT,
+    "replace_forecasts": REPLACE_FORECASTS,
+    "upload_records_to_telemetry": UPLOAD_RECORDS_TO_TELEMETRY,
     "hourly_rollup_stream": HOURLY_ENRICHED_ROLLUP.replace("INTERVAL 90 DAY", "INTERVAL 36500 DAY"),
 }
