@@ -135,11 +135,17 @@ def label_rise(telemetry: DataFrame, as_of, days: int = 30, offset: int = 6,
 
     Rows are positions, not hours: per device the readings are ordered by
     ``timestamp`` then ``processed_at`` (then the temperature, nulls first, so
-    repeated keys order the same way every run).  A plain ``lead`` over a window per
-    device would put all of a device's history in one task; instead each row
-    gets its global position from per-(device, hour) counts (a small
-    aggregate), and the future reading is found by an equi-join on
-    ``(device_id, position)``, which spreads even the busiest device evenly.
+    repeated keys order the same way every run).
+
+    A ``lead`` over a window per device would put a device's whole history
+    in one task.  Instead rows are windowed per (device, hour): the reading
+    ``offset`` rows later is in the same hour unless the row is among the
+    hour's last ``offset`` rows, and then it is among the first ``offset``
+    rows of a later hour.  Global positions come from per-(device, hour)
+    counts (a small aggregate), and only those edge rows are matched by an
+    equi-join on (device, position), so even the busiest device is spread
+    over many tasks and the join carries at most ``2 * offset`` rows per
+    device and hour.
     """
     from pyspark.sql.window import Window
 
@@ -147,19 +153,27 @@ def label_rise(telemetry: DataFrame, as_of, days: int = 30, offset: int = 6,
     rows = lookback(telemetry, as_of, days=days, date_col="event_date").select(
         "device_id", "timestamp", "processed_at", "temp_interior_c", *extra,
         hour_of(F.col("timestamp")).alias("_bucket"))
-    counts = rows.groupBy("device_id", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    in_bucket = Window.partitionBy("device_id", "_bucket").orderBy(
+        "timestamp", "processed_at", F.col("temp_interior_c").asc_nulls_first())
+    whole_bucket = Window.partitionBy("device_id", "_bucket")
+    ranked = (rows.withColumn("_rn", F.row_number().over(in_bucket))
+              .withColumn("_n", F.count(F.lit(1)).over(whole_bucket))
+              .withColumn("_lead", F.lead("temp_interior_c", offset).over(in_bucket)))
+    counts = rows.groupBy("device_id", "_bucket").agg(F.count(F.lit(1)).alias("_c"))
     per_device = Window.partitionBy("device_id").orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     starts = counts.select("device_id", "_bucket",
-                           F.coalesce(F.sum("_n").over(per_device), F.lit(0)).alias("_start"))
-    in_bucket = Window.partitionBy("device_id", "_bucket").orderBy(
-        "timestamp", "processed_at", F.col("temp_interior_c").asc_nulls_first())
-    positioned = (rows.withColumn("_rn", F.row_number().over(in_bucket))
-                  .join(starts, ["device_id", "_bucket"])
-                  .withColumn("_pos", F.col("_start") + F.col("_rn")))
-    future = positioned.select("device_id", (F.col("_pos") - offset).alias("_pos"),
-                               F.col("temp_interior_c").alias("future_temp"))
-    labelled = positioned.join(future, ["device_id", "_pos"], "left")
+                           F.coalesce(F.sum("_c").over(per_device), F.lit(0)).alias("_start"))
+    edges = ranked.filter((F.col("_rn") > F.col("_n") - offset) | (F.col("_rn") <= offset)) \
+        .join(starts, ["device_id", "_bucket"]) \
+        .withColumn("_pos", F.col("_start") + F.col("_rn"))
+    heads = edges.filter(F.col("_rn") <= offset).select(
+        "device_id", (F.col("_pos") - offset).alias("_pos"), F.col("temp_interior_c").alias("_far"))
+    tails = edges.filter(F.col("_rn") > F.col("_n") - offset).join(heads, ["device_id", "_pos"], "left")
+    cols = ["device_id", "timestamp", "temp_interior_c", *extra]
+    inner = ranked.filter(F.col("_rn") <= F.col("_n") - offset).select(
+        *cols, F.col("_lead").alias("future_temp"))
+    labelled = inner.unionByName(tails.select(*cols, F.col("_far").alias("future_temp")))
     diff = F.col("future_temp") - F.col("temp_interior_c")
     will = (F.when(F.col("temp_interior_c").isNull(), F.lit(False))
             .when(F.col("future_temp").isNull(), F.lit(None).cast("boolean"))
