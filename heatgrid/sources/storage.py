@@ -98,7 +98,8 @@ def rewrite_partitions(spark: SparkSession, path: str, column: str,
     """
     if not affected:
         return
-    staging = f"{path.rstrip('/')}/../_staging-{uuid.uuid4().hex}"
+    parent = path.rstrip("/").rsplit("/", 1)[0]
+    staging = f"{parent}/_staging-{uuid.uuid4().hex}"
     kept.write.mode("overwrite").partitionBy(column).parquet(staging)
     try:
         remaining = set(list_partitions(spark, staging, column))
