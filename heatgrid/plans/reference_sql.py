@@ -505,7 +505,7 @@ FROM (SELECT seq, CAST(raw_payload AS JSON) AS j FROM sensor_payloads
 WHERE json_type(j) = 'OBJECT' AND json_exists(j, '$.timestamp')
 """
 
-ORACLE_SQL: dict[str, str] = {
+REFERENCE_SQL: dict[str, str] = {
     "hourly_enriched_rollup": HOURLY_ENRICHED_ROLLUP,
     "lookback_filter": LOOKBACK_FILTER,
     "attach_weather": ATTACH_WEATHER,
