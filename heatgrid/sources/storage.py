@@ -115,3 +115,23 @@ def rewrite_partitions(spark: SparkSession, path: str, column: str,
                  .parquet(f"{path.rstrip('/')}/{column}={value}"))
     finally:
         _remove_own(spark, staging)
+
+
+def append_checked(df: DataFrame, path: str, columns: list[str],
+                   partition_by: list[str] | None = None) -> bool:
+    """Append rows whose columns are exactly the table's ``columns``.
+
+    Unknown or missing columns are refused with an error; an empty input is
+    a no-op.  Returns whether anything was written.
+    """
+    unknown = [c for c in df.columns if c not in columns]
+    missing = [c for c in columns if c not in df.columns]
+    if unknown or missing:
+        raise ValueError(f"rows do not match the table: unknown {unknown}, missing {missing}")
+    if df.limit(1).count() == 0:
+        return False
+    writer = df.select(*columns).write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return True

@@ -54,3 +54,42 @@ def test_upload_file_stream_loads_each_file_once(spark, tmp_path):
     dead = spark.read.parquet(f"{out}/dead_letters").collect()
     assert len(dead) == 1 and dead[0]["error_type"] == "invalid_temperature"
     assert dead[0]["file_source"].endswith(".ndjson")
+
+
+def test_ndjson_file_load_is_strict(spark, tmp_path):
+    import pytest
+
+    from heatgrid.operators.ingest import batch_to_telemetry
+    from heatgrid.plans.ingest_jobs import load_ndjson_files
+
+    root = str(tmp_path / "good")
+    _write(root, "USR_000000001", "2026-05-09", "ESP32_AAAAAAAAAAAA", 1778395592, [
+        '{"device_id":"ESP32_AAAAAAAAAAAA","timestamp":"2026-05-09T02:53:55.278549Z","value":19.36,'
+        '"processed_at":"2026-05-10T06:46:32.000000Z"}',
+        '{"device_id":"ESP32_AAAAAAAAAAAA","timestamp":"2026-05-09T03:00:00Z","value":null}'])
+    table = str(tmp_path / "telemetry_raw")
+    assert load_ndjson_files(spark, root, table) == 2
+    rows = sorted(spark.read.parquet(table).collect(), key=lambda r: r["timestamp"])
+    assert str(rows[0]["timestamp"]) == "2026-05-09 02:53:55.278549" and rows[1]["value"] is None
+    canon = batch_to_telemetry(spark.read.parquet(table)).collect()
+    assert {r["ingest_source"] for r in canon} == {"upload"} and len(canon) == 2
+    bad = str(tmp_path / "bad")
+    _write(bad, "USR_000000001", "2026-05-09", "ESP32_AAAAAAAAAAAA", 1778395592, [
+        '{"device_id":"ESP32_AAAAAAAAAAAA","timestamp":"2026-05-09T03:00:00Z","value":1.0}',
+        '{"device_id":"ESP32_AAAAAAAAAAAA","timestamp":"2026-05-09T03:00:00Z","value":"warm"}'])
+    with pytest.raises(Exception):
+        load_ndjson_files(spark, bad, str(tmp_path / "other"))
+    assert not os.path.exists(str(tmp_path / "other"))
+
+
+def test_append_checked_refuses_unknown_columns(spark, tmp_path):
+    import pytest
+
+    from heatgrid.sources.storage import append_checked
+
+    df = spark.createDataFrame([(1, "a")], "x bigint, y string")
+    with pytest.raises(ValueError):
+        append_checked(df, str(tmp_path / "t"), ["x"])
+    assert append_checked(df.limit(0), str(tmp_path / "t"), ["x", "y"]) is False
+    assert append_checked(df, str(tmp_path / "t"), ["y", "x"]) is True
+    assert spark.read.parquet(str(tmp_path / "t")).columns == ["y", "x"]
