@@ -104,17 +104,24 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per context).
 
     Grouped pandas functions are pickled by reference to their module, so
-    executors must be able to import ``heatgrid``.  When the workers cannot
-    already import it, the package is zipped into the shared folder and
-    added with ``addPyFile``.
+    executors must be able to import ``heatgrid``.  With a local shared
+    folder (local mode, tests) the package is zipped there and added with
+    ``addPyFile``; on cluster storage it is expected to be installed on the
+    executors.
     """
     sc = spark.sparkContext
     if id(sc) in _SHIPPED:
         return
     import zipfile
 
+    shared = shared_folder(spark)
+    if "://" in shared and not shared.startswith("file:"):
+        # Cluster storage: executors are expected to have the package
+        # installed, as with any library a job depends on.
+        _SHIPPED.add(id(sc))
+        return
     root = os.path.dirname(os.path.abspath(__file__))
-    target_dir = local_path(shared_folder(spark))
+    target_dir = local_path(shared)
     os.makedirs(target_dir, exist_ok=True)
     archive = os.path.join(target_dir, f"heatgrid-{uuid.uuid4().hex[:8]}.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
