@@ -70,3 +70,25 @@ def device_staleness(telemetry: DataFrame, devices: DataFrame, as_of, hours: int
     hours_since = (F.unix_micros(ts_lit(as_of)) - F.unix_micros("timestamp")) / F.lit(3.6e9)
     return out.select("device_id", "owner", F.col("timestamp").alias("last_seen"),
                       F.col("temp_interior_c").alias("last_temp"), hours_since.alias("hours_since"))
+
+
+# Delay buckets of ingest lateness, in hours: label and upper bound (exclusive).
+DELAY_BUCKETS = [("under_1h", 1.0), ("1h_6h", 6.0), ("6h_24h", 24.0), ("1d_3d", 72.0), ("over_3d", None)]
+
+
+def ingest_delay_histogram(telemetry: DataFrame) -> DataFrame:
+    """Readings per ingest source, UTC day of processing and delay bucket
+    (``processed_at - timestamp``); negative delays count as under one hour.
+    Exact counts from one partial aggregate."""
+    hours = (F.unix_micros("processed_at") - F.unix_micros("timestamp")) / F.lit(3.6e9)
+    bucket = None
+    for label, upper in DELAY_BUCKETS:
+        if upper is None:
+            bucket = bucket.otherwise(F.lit(label))
+        elif bucket is None:
+            bucket = F.when(hours < F.lit(upper), F.lit(label))
+        else:
+            bucket = bucket.when(hours < F.lit(upper), F.lit(label))
+    return (telemetry.groupBy(F.col("ingest_source"), F.to_date("processed_at").alias("day"),
+                              bucket.alias("delay_bucket"))
+            .agg(F.count(F.lit(1)).alias("n_readings"), F.max(hours).alias("max_delay_h")))

@@ -189,3 +189,9 @@ def device_staleness(spark: SparkSession, data_dir: str, as_of=AS_OF, hours: int
     """Devices quiet for more than ``hours`` at ``as_of``, with owner and last value."""
     from ..operators.quality import device_staleness as staleness
     return staleness(_t(spark, data_dir, T.TELEMETRY), _t(spark, data_dir, T.DEVICES), as_of, hours)
+
+
+def ingest_delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late readings are stored, per source, processing day and delay bucket."""
+    from ..operators.quality import ingest_delay_histogram as histogram
+    return histogram(_t(spark, data_dir, T.TELEMETRY))

@@ -505,6 +505,16 @@ FROM (SELECT seq, CAST(raw_payload AS JSON) AS j FROM sensor_payloads
 WHERE json_type(j) = 'OBJECT' AND json_exists(j, '$.timestamp')
 """
 
+INGEST_DELAY_HISTOGRAM = f"""
+WITH d AS (SELECT ingest_source, CAST({_UTC.format(c='processed_at')} AS DATE) AS day,
+                  (epoch_us(processed_at) - epoch_us(timestamp)) / 3.6e9 AS h FROM telemetry_history)
+SELECT ingest_source, day,
+       CASE WHEN h < 1 THEN 'under_1h' WHEN h < 6 THEN '1h_6h' WHEN h < 24 THEN '6h_24h'
+            WHEN h < 72 THEN '1d_3d' ELSE 'over_3d' END AS delay_bucket,
+       CAST(count(*) AS BIGINT) AS n_readings, max(h) AS max_delay_h
+FROM d GROUP BY ALL
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "hourly_enriched_rollup": HOURLY_ENRICHED_ROLLUP,
     "lookback_filter": LOOKBACK_FILTER,
@@ -556,6 +566,7 @@ REFERENCE_SQL: dict[str, str] = {
     "forecast_accuracy": FORECAST_ACCURACY,
     "firmware_versions": FIRMWARE_VERSIONS,
     "device_staleness": DEVICE_STALENESS,
+    "ingest_delay_histogram": INGEST_DELAY_HISTOGRAM,
     "device_latest": DEVICE_LATEST,
     "devices_for_user": DEVICES_FOR_USER,
     "stream_device_snapshot": STREAM_DEVICE_SNAPSHOT,
