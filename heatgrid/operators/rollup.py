@@ -60,6 +60,15 @@ def hourly_readings(telemetry: DataFrame) -> DataFrame:
             .agg(F.avg("temp_interior_c").alias("temperature_in")))
 
 
+def hourly_indoor(telemetry: DataFrame, as_of, days: int = 90) -> DataFrame:
+    """Per device and hour since ``as_of - days``: mean interior temperature.
+
+    The indoor column of ``hourly_enriched`` without the weather join (a
+    left join never changes it), for jobs that need only the indoor series.
+    """
+    return hourly_readings(lookback(telemetry, as_of, days=days, date_col="event_date"))
+
+
 def join_hourly_weather(readings: DataFrame, weather_hours: DataFrame) -> DataFrame:
     joined = readings.join(F.broadcast(weather_hours),
                            readings["timestamp"] == weather_hours["forecast_hour"], "left")

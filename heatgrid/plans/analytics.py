@@ -77,7 +77,8 @@ def over_temperature(spark: SparkSession, data_dir: str, threshold: float = 35.0
 
 
 def gap_filled_hourly_grid(spark: SparkSession, data_dir: str, as_of=AS_OF, days: int = 30) -> DataFrame:
-    return TS.gap_filled_grid(hourly_enriched_rollup(spark, data_dir, as_of, days))
+    """Gap-filled hourly indoor series per device (weather is not needed)."""
+    return TS.gap_filled_grid(R.hourly_indoor(_t(spark, data_dir, T.TELEMETRY), as_of, days))
 
 
 def decompose_hourly(spark: SparkSession, data_dir: str, as_of=AS_OF, days: int = 30) -> DataFrame:

@@ -103,8 +103,9 @@ def score_24h_predictions(spark: SparkSession, data_dir: str, as_of=AS_OF,
 
 
 def forecast_series(telemetry: DataFrame, weather: DataFrame, as_of, days: int = 30) -> DataFrame:
-    """Finite hourly indoor temperatures per device over the lookback."""
-    hourly = R.hourly_enriched(telemetry, weather, as_of, days)
+    """Finite hourly indoor temperatures per device over the lookback (the
+    indoor column of the hourly rollup; the weather side is not needed)."""
+    hourly = R.hourly_indoor(telemetry, as_of, days)
     return hourly.filter(F.col("temperature_in").isNotNull() & is_finite("temperature_in")) \
         .select("device_id", "timestamp", F.col("temperature_in").alias("value"))
 
