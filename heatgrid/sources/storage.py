@@ -52,6 +52,15 @@ def list_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
     return sorted(out)
 
 
+def clustered(df: DataFrame, partition_by: list[str] | None = None,
+              cluster_by: list[str] | None = None, split_by: list[str] | None = None) -> DataFrame:
+    """``df`` range-partitioned and sorted on all the given keys, in order."""
+    keys = list(partition_by or []) + list(cluster_by or []) + list(split_by or [])
+    if not keys:
+        return df
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None,
            cluster_by: list[str] | None = None, split_by: list[str] | None = None) -> None:
     """Append ``df`` to a Parquet table.
@@ -62,10 +71,7 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None,
     and a key with a third of all rows is split across many tasks instead of
     landing in one.
     """
-    out = df
-    keys = list(partition_by or []) + list(cluster_by or []) + list(split_by or [])
-    if keys:
-        out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    out = clustered(df, partition_by, cluster_by, split_by)
     writer = out.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -47,3 +47,24 @@ def test_no_python_outside_forecasting(spark, sf001):
 def test_payload_parsing_is_one_narrow_stage(spark, sf001):
     plan = _plan(ingest_jobs.normalize_payloads(spark, sf001))
     assert "Exchange" not in plan
+
+
+def test_history_writes_split_hot_keys_by_range(spark, sf001):
+    from heatgrid import tables as T
+    from heatgrid.operators.ingest import with_event_date
+    from heatgrid.sources.storage import clustered
+
+    rows = with_event_date(T.read_table(spark, sf001, T.TELEMETRY))
+    plan = _plan(clustered(rows, ["event_date"], ["user_id", "device_id"], ["timestamp"]))
+    assert "rangepartitioning(event_date" in plan
+    assert "timestamp" in plan.split("rangepartitioning(")[1].split(")")[0]
+
+
+def test_rise_label_never_windows_a_whole_device(spark, sf001):
+    import re
+
+    plan = _plan(analytics.label_rise(spark, sf001))
+    row_windows = re.findall(r"row_number\(\) windowspecdefinition\(([^)]*)", plan)
+    assert row_windows and all("_bucket" in w for w in row_windows)
+    lead_windows = re.findall(r"lead\([^)]*\) windowspecdefinition\(([^)]*)", plan)
+    assert lead_windows and all("_bucket" in w for w in lead_windows)
