@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heatgrid.llm.staging import staged
 from heatgrid.session import run_folder
 
 # Standard notices by SPDX identifier.
@@ -85,9 +86,8 @@ def scan_licences(files: DataFrame, least_score: float = 0.5, path_column: str =
     folder = run_folder(spark, "licences")
     rows = files.select(F.col(id_column).alias("id"), F.col(path_column).alias("path"), F.col(text_column).alias("text"))
     notices = F.filter(F.split("text", "\n"), lambda line: line.rlike(NAMES_LICENCE))
-    (rows.select("id", "path", F.coalesce(notices, F.array().cast("array<string>")).alias("notices"))
-     .withColumn("file", F.monotonically_increasing_id()).write.parquet(folder))
-    rows = spark.read.parquet(folder)
+    rows = staged(rows.select("id", "path", F.coalesce(notices, F.array().cast("array<string>")).alias("notices"))
+                  .withColumn("file", F.monotonically_increasing_id()), folder)
     lines = rows.select("file", F.explode("notices").alias("notice"))
     best = F.max(F.struct("score", F.expr("licence"))).alias("own")
     own = (lines.join(notice_scores(lines.select("notice")).where(F.col("score") >= least_score), "notice")

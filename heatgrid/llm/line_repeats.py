@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatgrid.llm.links import components
+from heatgrid.llm.staging import matching, staged
 from heatgrid.session import run_folder
 
 SHORTEST = 20  # characters; shorter lines repeat only if they are equal
-BROADCAST_KEYS = 1_000_000  # shared keys up to this many (8 MB) go to every task, more are joined by shuffle
 
 
 def _segments(edits: int) -> str:
@@ -59,18 +59,14 @@ def similar_lines(lines: DataFrame, edits: int = 2) -> DataFrame:
              .select("hash", "line", "place.probe",
                      F.xxhash64(size, "place.segment", F.substring("line", (start + F.col("place.shift") + 1).cast("int"),
                                                                    width.cast("int"))).alias("key")))
-    (keyed.groupBy("key").agg(F.min("hash").alias("least"), F.max("hash").alias("most"))
-     .where("least != most").select("key").write.parquet(f"{folder}/keys"))
-    shared = spark.read.parquet(f"{folder}/keys")
-    if shared.count() <= BROADCAST_KEYS:
-        shared = F.broadcast(shared)
-    keyed.join(shared, "key", "left_semi").dropDuplicates(["key", "hash", "probe"]).write.parquet(f"{folder}/candidates")
-    found = spark.read.parquet(f"{folder}/candidates")
+    shared = staged(keyed.groupBy("key").agg(F.min("hash").alias("least"), F.max("hash").alias("most"))
+                    .where("least != most").select("key"), f"{folder}/keys")
+    found = staged(matching(keyed, shared, "key").dropDuplicates(["key", "hash", "probe"]), f"{folder}/candidates")
     filed = found.where("not probe").select("key", F.col("hash").alias("a"), F.col("line").alias("line_a"))
     probes = found.where("probe").select("key", F.col("hash").alias("b"), F.col("line").alias("line_b"))
     alike = (F.col("a") != F.col("b")) & (F.levenshtein("line_a", "line_b", edits) >= 0)
-    return (filed.join(probes, (filed.key == probes.key) & alike)
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    pairs = filed.join(probes, (filed.key == probes.key) & alike).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return staged(pairs.distinct(), f"{folder}/links")
 
 
 def line_classes(documents: DataFrame, edits: int = 2, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -83,7 +79,7 @@ def line_classes(documents: DataFrame, edits: int = 2, id_column: str = "doc_id"
     repeated in full count as one document; a null id comes first.
     """
     lines = lines_of(documents, id_column, text_column)
-    links = similar_lines(lines, edits).checkpoint()
+    links = similar_lines(lines, edits)
     counts = links.select(F.explode(F.array("a", "b")).alias("hash")).groupBy("hash").agg(F.count("*").alias("n_links"))
     classes = components(links).join(counts.withColumnRenamed("hash", "node"), "node")
     placed = (lines.select("id", "doc", "line_no", "hash").join(classes.withColumnRenamed("node", "hash"), "hash", "left")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatgrid.session import shared_folder
+from heatgrid.llm.staging import staged
+from heatgrid.session import run_folder
 
 
 def _least(links: DataFrame) -> DataFrame:
@@ -21,9 +22,9 @@ def components(links: DataFrame) -> DataFrame:
     many links is reduced by a map-side minimum, and its join can be split.
     Links with a null end are ignored.
     """
-    shared_folder(links.sparkSession)
-    edges = (links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-             .distinct().checkpoint())
+    folder, turn = run_folder(links.sparkSession, "links"), 0
+    edges = staged(links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(),
+                   f"{folder}/{turn}")
     before = None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
@@ -35,4 +36,5 @@ def components(links: DataFrame) -> DataFrame:
         large = both.join(_least(both), "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = _least(large)
         small = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = small.union(least.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+        turn += 1
+        edges = staged(small.union(least.select("u", F.col("m").alias("v"))).distinct(), f"{folder}/{turn}")

@@ -2,11 +2,12 @@
 
 A MinHash LSH forest proposes the pairs.  Each text gets a signature for every
 tree; texts that share a prefix of it lie in one branch.  Long prefixes come
-first: they hold little but near copies, each branch is compared with its least
-member only, and what proves alike becomes one class.  Prefixes are then
-shortened to the longest length at which the trees together find the wanted
-share of the pairs at the threshold.  There, all pairs of a branch are compared
-whose texts are still in different classes.  A pair counts only if the exact
+first, as they hold little but near copies, and are then shortened to the
+longest length at which the trees together find the wanted share of the pairs
+at the threshold.  At either length a branch is compared with one member, the
+hub, that shares most branches with others, and what proves alike becomes one
+class.  At last, all pairs of a branch are compared whose texts are still in
+different classes.  A pair counts only if the exact
 similarity of its whole texts reaches the threshold.
 """
 
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatgrid.llm.links import components
+from heatgrid.llm.staging import matching, staged
 from heatgrid.llm.text_kernels import byte_slices, mixed, shingles
 from heatgrid.session import run_folder, ship_package
 
@@ -97,46 +99,49 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8, words:
     text = F.lower(F.col(text_column))
     rows = documents.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("node"), text.alias("text"))
 
-    (rows.select("node", "text")
-     .mapInArrow(partial(_signatures, shortest=prefix_length(similarity, recall), words=words),
-                 "node long, short array<long>, long array<long>")
-     .dropDuplicates(["node"]).write.parquet(f"{folder}/signatures"))
-    signatures = spark.read.parquet(f"{folder}/signatures")
+    signatures = staged(
+        rows.select("node", "text")
+        .mapInArrow(partial(_signatures, shortest=prefix_length(similarity, recall), words=words),
+                    "node long, short array<long>, long array<long>").dropDuplicates(["node"]), f"{folder}/signatures")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
-        pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().write.parquet(f"{folder}/{name}")
-        pairs = spark.read.parquet(f"{folder}/{name}")
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        texts = rows.select("node", "text").join(needed, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
-        texts.write.parquet(f"{folder}/{name}-texts")
-        texts = spark.read.parquet(f"{folder}/{name}-texts")
+        pairs = staged(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), f"{folder}/{name}")
+        needed = staged(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), f"{folder}/{name}-nodes")
+        texts = staged(matching(rows.select("node", "text"), needed, "node").groupBy("node").agg(F.first("text").alias("text")),
+                       f"{folder}/{name}-texts")
         joined = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
                   .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
-        (joined.select("a", "b", "text_a", "text_b")
-         .mapInArrow(partial(_similarities, words=words), "a long, b long, similarity double")
-         .where(F.col("similarity") >= similarity).write.parquet(f"{folder}/{name}-links"))
-        return spark.read.parquet(f"{folder}/{name}-links")
-
-    branches = signatures.select("node", F.explode("long").alias("branch"))
-    least = branches.groupBy("branch").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least != most")
-    links = verified(branches.join(least, "branch").where("node != least").select(F.col("node").alias("a"), F.col("least").alias("b")),
-                     "copies")
-
-    # Short prefixes: a branch's most common class is not compared with itself.
-    classes = components(links)
-    branches = (signatures.join(classes, "node", "left")
-                .select("node", F.coalesce("component", "node").alias("class"), F.explode("short").alias("branch")))
-    shares = branches.groupBy("branch", "class").agg(F.count("*").alias("n"))
-    main = (shares.groupBy("branch").agg(F.max_by("class", F.struct("n", "class")).alias("main"), F.count("*").alias("classes"))
-            .where("classes > 1").drop("classes"))
-    mixed_branches = branches.join(main, "branch")
-    others = mixed_branches.where("class != main").select("branch", F.col("node").alias("a"), F.col("class").alias("class_a"))
-    pairs = (others.join(mixed_branches.select("branch", F.col("node").alias("b"), "class", "main"), "branch")
-             .where("class != class_a and (class = main or a < b)"))
+        found = joined.select("a", "b", "text_a", "text_b").mapInArrow(partial(_similarities, words=words), "a long, b long, similarity double")
+        return staged(found.where(F.col("similarity") >= similarity), f"{folder}/{name}-links")
+
+    links = None
+    for length in ("long", "short"):
+        branches = signatures.select("node", F.explode(length).alias("branch"))
+        crowded = branches.groupBy("branch").agg(F.count("*").alias("n")).where("n > 1")
+        members = staged(branches.join(crowded, "branch"), f"{folder}/{length}")
+        if links is None:
+            members = members.withColumn("class", F.col("node"))
+        else:
+            members = members.join(components(links), "node", "left").withColumn("class", F.coalesce("component", "node"))
+        weights = members.groupBy("node").agg(F.sum("n").alias("weight"))
+        hubs = (members.join(weights, "node").groupBy("branch")
+                .agg(F.max_by(F.struct("node", "class"), F.struct("weight", "node")).alias("hub")))
+        pairs = members.join(hubs, "branch").where("class != hub.class").select(F.col("node").alias("a"), F.col("hub.node").alias("b"))
+        found = verified(pairs, f"{length}-hubs")
+        links = found if links is None else links.union(found)
+
+    # What hubs left apart: a branch's largest class is not compared with itself.
+    members = (members.select("node", "branch").join(components(links), "node", "left")
+               .select("node", "branch", F.coalesce("component", "node").alias("class")))
+    main = (members.groupBy("branch", "class").agg(F.count("*").alias("n")).groupBy("branch")
+            .agg(F.max_by("class", F.struct("n", "class")).alias("main"), F.count("*").alias("classes")).where("classes > 1"))
+    apart = staged(members.join(main.drop("classes"), "branch"), f"{folder}/apart")
+    others = apart.where("class != main").select("branch", F.col("node").alias("a"), F.col("class").alias("class_a"))
+    pairs = (others.join(apart.withColumnRenamed("node", "b"), "branch").where("class != class_a and (class = main or a < b)"))
     links = links.union(verified(pairs, "rest"))
 
     classes = components(links)
-    counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+    counts = links.distinct().select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     alone = F.col("text").isNull() | ~F.col("text").rlike(r"[a-z0-9\x{80}-\x{10ffff}]")
     placed = (rows.select("id", F.when(~alone, F.col("node")).alias("node"))
               .join(classes.join(counts, "node"), "node", "left")

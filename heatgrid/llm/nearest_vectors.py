@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from heatgrid.llm.staging import staged
 from heatgrid.session import run_folder, ship_package
 
 SAMPLE = 20_000  # vectors that centroids are fitted on
@@ -135,17 +136,15 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, id_colum
     empty = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     if not lengths:
         return empty
-    (clean.where(F.size("vector") == lengths[0]).withColumn("copy", F.row_number().over(by_vector)).where(F.col("copy") <= k + 1)
-     .groupBy("vector").agg(F.array_sort(F.collect_list("id")).alias("ids")).write.parquet(f"{folder}/distinct"))
-    distinct = spark.read.parquet(f"{folder}/distinct")
+    distinct = staged(clean.where(F.size("vector") == lengths[0]).withColumn("copy", F.row_number().over(by_vector)).where(F.col("copy") <= k + 1)
+                      .groupBy("vector").agg(F.array_sort(F.collect_list("id")).alias("ids")), f"{folder}/distinct")
     total = distinct.count()
     sample = distinct.orderBy(F.xxhash64("vector"), F.col("ids")[0]).limit(SAMPLE).select("vector").toArrow().column(0)
     centroids = Centroids(_unit(sample), int(min(max(total // 50, 1), CENTROIDS, max(len(sample) // 20, 1))))
     sent = spark.sparkContext.broadcast(centroids)
 
-    (distinct.select("ids", "vector").mapInArrow(partial(_filed, centroids=sent, lists=COPIES, reach=REACH),
-                                                 "ids array<long>, vector array<double>, list int").write.parquet(f"{folder}/lists"))
-    filed = spark.read.parquet(f"{folder}/lists")
+    filed = staged(distinct.select("ids", "vector").mapInArrow(partial(_filed, centroids=sent, lists=COPIES, reach=REACH),
+                                                               "ids array<long>, vector array<double>, list int"), f"{folder}/lists")
     # At most one row for each centroid.
     parts = F.broadcast(filed.groupBy("list").agg(F.ceil(F.count("*") / LIST_VECTORS).cast("int").alias("parts")))
     filed = filed.join(parts, "list").select("ids", "vector", "list", F.pmod(F.xxhash64("vector"), "parts").cast("int").alias("part"))

@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heatgrid.llm.staging import staged
 from heatgrid.llm.text_kernels import mixed
 from heatgrid.llm.token_counts import encoded, encoder
 from heatgrid.session import run_folder, ship_package
@@ -163,18 +164,16 @@ def pack_documents(documents: DataFrame, tokenizer: str, window: int = 1024, end
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     key = dict(rows.dtypes)["id"]
     folder = run_folder(spark, "packing")
-    (rows.mapInArrow(partial(_encode, path=tokenizer, end_id=end_id), f"id {key}, sketch long, ids binary")
-     .write.option("compression", "zstd").parquet(folder))
-    staged = spark.read.parquet(folder)
+    texts = staged(rows.mapInArrow(partial(_encode, path=tokenizer, end_id=end_id), f"id {key}, sketch long, ids binary"), folder)
     # At most one row for each id of the vocabulary comes back.
-    counts = dict(map(tuple, staged.select("ids").mapInArrow(partial(_term_counts, path=tokenizer), "term long, n long")
+    counts = dict(map(tuple, texts.select("ids").mapInArrow(partial(_term_counts, path=tokenizer), "term long, n long")
                       .groupBy("term").agg(F.sum("n")).collect()))
     n, length = counts.pop(-1, 0), counts.pop(-2, 0)
     seen = np.zeros(encoder(tokenizer).size)
     seen[list(counts)] = list(counts.values())
     idf = np.log1p((n - seen + 0.5) / (seen + 0.5))
     statistics = spark.sparkContext.broadcast((idf, length / max(n, 1)))
-    dealt = staged.repartitionByRange("sketch", "id").sortWithinPartitions("sketch", "id").select("id", "ids")
+    dealt = texts.repartitionByRange("sketch", "id").sortWithinPartitions("sketch", "id").select("id", "ids")
     return dealt.mapInArrow(
         partial(_pack, path=tokenizer, statistics=statistics, window=window),
         f"id {key}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long",

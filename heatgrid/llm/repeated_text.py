@@ -19,7 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from heatgrid.llm.staging import matching, staged
 from heatgrid.llm.text_kernels import RangeHash, byte_slices, mixed
 from heatgrid.session import run_folder, ship_package
 
@@ -115,31 +117,32 @@ def remove_repeats(documents: DataFrame, length: int = 200, id_column: str = "do
     folder = run_folder(spark, "repeated-text")
     rows = documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("node"), F.col(text_column).alias("text"))
     long = rows.where(F.octet_length("text") >= length).select("node", "text")
-    (long.mapInArrow(partial(_runs, length=length), "node long, anchor long, run long, start long, n long")
-     .write.parquet(f"{folder}/runs"))
-    runs = spark.read.parquet(f"{folder}/runs")
-    shared = runs.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1").select("anchor")
-    runs.join(shared, "anchor", "left_semi").write.parquet(f"{folder}/shared")
-    runs = spark.read.parquet(f"{folder}/shared")
-
-    texts = runs.groupBy("anchor", "run").agg(F.count("*").alias("copies"), F.min(F.struct("node", "start", "n")).alias("one"))
-    texts.write.parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts")
+
+    def repeated(df: DataFrame, key: str) -> DataFrame:
+        # A text has some forty runs on average, so even a passage in every text puts few of all rows under one key.
+        return df.withColumn("uses", F.count("*").over(Window.partitionBy(key))).where("uses > 1").drop("uses")
+
+    runs = long.mapInArrow(partial(_runs, length=length), "node long, anchor long, run long, start long, n long")
+    runs = staged(repeated(runs, "anchor"), f"{folder}/runs")
+    texts = staged(runs.groupBy("anchor", "run").agg(F.count("*").alias("copies"), F.min(F.struct("node", "start", "n")).alias("one")),
+                   f"{folder}/texts")
     whole = runs.join(texts.where("copies > 1").select("anchor", "run"), ["anchor", "run"], "left_semi")
     # One run of each text is enough to compare the windows of runs without a copy.
     edges = texts.groupBy("anchor").agg(F.count("*").alias("texts"), F.min("copies").alias("least")).where("texts > 1 and least = 1")
-    compared = (texts.join(edges, "anchor", "left_semi").select("one.*").groupBy("node")
-                .agg(F.collect_list(F.struct("start", "n")).alias("runs")))
-    one_text = long.join(compared.select("node"), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
-    (one_text.join(compared, "node").mapInArrow(partial(_windows, length=length), "node long, start long, hash long")
-     .write.parquet(f"{folder}/windows"))
-    windows = spark.read.parquet(f"{folder}/windows")
-    repeated = windows.groupBy("hash").agg(F.count("*").alias("uses")).where("uses > 1").select("hash")
-    single = windows.join(repeated, "hash", "left_semi")
+    compared = staged(texts.join(edges, "anchor", "left_semi").select("one.*").groupBy("node")
+                      .agg(F.collect_list(F.struct("start", "n")).alias("runs")), f"{folder}/compared")
+    one_text = matching(long, compared, "node").groupBy("node").agg(F.first("text").alias("text"))
+    windows = one_text.join(compared, "node").mapInArrow(partial(_windows, length=length), "node long, start long, hash long")
+    single = repeated(windows, "hash")
 
     spans = (whole.select("node", "start", (F.col("start") + F.col("n") - 1 + length).alias("end"))
              .union(single.select("node", "start", F.col("start") + length))
              .groupBy("node").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    return (rows.join(spans, "node", "left").select("id", "text", "spans")
+    spans = staged(spans, f"{folder}/spans")
+    kind = dict(spans.dtypes)["spans"]
+    touched = matching(rows, spans, "node").join(spans, "node").select("id", "text", "spans")
+    others = (matching(rows, spans, "node", "left_anti")
+              .select("id", "text", F.lit(None).cast(kind).alias("spans")))
+    return (touched.union(others)
             .mapInArrow(_cut, f"id {dict(rows.dtypes)['id']}, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
             .withColumnRenamed("id", id_column))

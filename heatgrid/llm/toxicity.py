@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heatgrid.llm.staging import staged
 from heatgrid.llm.text_kernels import RangeHash, byte_slices, mixed, words
 from heatgrid.session import run_folder, ship_package
 
@@ -139,9 +140,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_
               .orderBy(F.xxhash64("id"), "id").limit(SAMPLE))
     texts = documents.select(F.col(id_column).alias("id"), F.lower(text_column).alias("text"))
     kind = dict(texts.dtypes)["id"]
-    (chosen.join(texts, "id").select("id", "toxic", "text")
-     .mapInArrow(_seen, f"id {kind}, toxic int, patterns array<long>").write.parquet(folder))
-    sample = spark.read.parquet(folder)
+    sample = staged(texts.join(F.broadcast(chosen), "id").select("id", "toxic", "text")
+                    .mapInArrow(_seen, f"id {kind}, toxic int, patterns array<long>"), folder)
     size = dict(sample.groupBy("toxic").count().collect())
     lexicon = np.array([word_hash(w) for w in INSULTS])
     toxic, clean = size.get(1, 0), size.get(0, 0)

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heatgrid.llm.staging import staged
 from heatgrid.session import run_folder, ship_package
 
 SEGMENT_BYTES = 64 << 10
@@ -175,9 +176,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     null payload.  A record that occurs several times gives one row.
     """
     ship_package(spark)
-    staged = run_folder(spark, "archives")
-    (spark.read.format("binaryFile").load(folder).select("content").mapInArrow(_parsed, _SCHEMA).write.parquet(staged))
-    records = spark.read.parquet(staged)
+    records = staged(spark.read.format("binaryFile").load(folder).select("content").mapInArrow(_parsed, _SCHEMA),
+                     run_folder(spark, "archives"))
     pages = records.where("record_type in ('response', 'continuation')")
     single = (pages.where("segment is null")
               .select("record_id", "page_id", "url", "digest", "total", F.array(F.struct(F.lit(1).cast("long").alias("segment"), "block")).alias("segments")))
