@@ -78,7 +78,7 @@ def numeric_or_text(v: Column, path: str) -> Column:
 def integral_number(v: Column, path: str) -> Column:
     """A JSON number with no fractional part (3 and 3.0 count), as bigint."""
     d = finite_number(v, path)
-    return F.when(d == F.floor(d), F.try_variant_get(v, path, "decimal(38,0)").cast("bigint"))
+    return F.when(d == F.floor(d), F.try_variant_get(v, path, "decimal(38,0)").try_cast("bigint"))
 
 
 def truthy_text(v: Column, path: str) -> Column:
@@ -145,7 +145,7 @@ class Extracted:
 
     def integral_number(self) -> Column:
         d = self.finite_number()
-        return F.when(d == F.floor(d), self.s.try_cast("decimal(38,0)").cast("bigint"))
+        return F.when(d == F.floor(d), self.s.try_cast("decimal(38,0)").try_cast("bigint"))
 
     def truthy_text(self) -> Column:
         t, s, d = self.t, self.s, self.d

@@ -267,7 +267,9 @@ def fit_forecasters(series: DataFrame) -> DataFrame:
     """One model row per device from ``(device_id, timestamp, value)`` points."""
     from ..session import ship_package
     ship_package(series.sparkSession)
-    points = series.select("device_id", "timestamp", F.col("value").cast("double"))
+    # A broken clock can report years that pandas times cannot hold.
+    points = (series.filter(F.year("timestamp").between(1700, 2200))
+              .select("device_id", "timestamp", F.col("value").cast("double")))
     return points.groupBy("device_id").applyInPandas(_fit_group, MODEL_SCHEMA)
 
 

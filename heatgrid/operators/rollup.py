@@ -132,7 +132,7 @@ def regression_training_set(telemetry: DataFrame, weather: DataFrame, as_of,
     interior temperature; the sensor's exterior value is the estimated
     outdoor temperature."""
     readings, w = regression_sides(telemetry, weather, as_of, days)
-    joined = readings.join(F.broadcast(w), readings["_hour"] == w["_whour"], "inner")
+    joined = readings.join(w, readings["_hour"] == w["_whour"], "inner")
     return joined.select(
         "device_id", "timestamp", "label", "hour_of_day", "day_of_week",
         "real_outdoor_temp", "humidity", "estimated_outdoor_temp")
@@ -208,7 +208,7 @@ def classification_training_set(telemetry: DataFrame, weather: DataFrame, as_of,
         F.col("temp_exterior_c").alias("estimated_outdoor_temp"),
         hour_of(F.col("timestamp")).alias("_hour"))
     w = _weather_features(weather, start)
-    joined = rows.join(F.broadcast(w), rows["_hour"] == w["_whour"], "inner")
+    joined = rows.join(w, rows["_hour"] == w["_whour"], "inner")
     return calendar_features(joined).select(
         "device_id", "timestamp", "label", "hour_of_day", "day_of_week",
         "real_outdoor_temp", "humidity", "estimated_outdoor_temp")

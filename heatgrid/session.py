@@ -10,7 +10,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from weakref import WeakSet
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC clock, adaptive execution (partition
@@ -50,14 +52,14 @@ def build_session(master: str | None = None, app_name: str = "heatgrid",
     return spark
 
 
-_APPLIED: set[int] = set()
+_APPLIED: WeakSet[SparkSession] = WeakSet()
 
 
 def apply_conf(spark: SparkSession) -> None:
     """Apply the job settings to an existing session (runtime-settable ones)."""
-    if id(spark) in _APPLIED and spark.conf.get("spark.sql.session.timeZone") == "UTC":
+    if spark in _APPLIED and spark.conf.get("spark.sql.session.timeZone") == "UTC":
         return
-    _APPLIED.add(id(spark))
+    _APPLIED.add(spark)
     for key, value in SESSION_CONF.items():
         try:
             spark.conf.set(key, value)
@@ -65,6 +67,10 @@ def apply_conf(spark: SparkSession) -> None:
             pass
 
 
+def runs_in_one_process(master: str) -> bool:
+    return master == "local" or master.startswith("local[")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job tables.
 
@@ -76,6 +82,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not runs_in_one_process(sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="heatgrid-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
@@ -97,7 +105,7 @@ def local_path(path: str) -> str:
     return os.path.abspath(path)
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: WeakSet[SparkContext] = WeakSet()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -110,7 +118,7 @@ def ship_package(spark: SparkSession) -> None:
     executors.
     """
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc in _SHIPPED:
         return
     import zipfile
 
@@ -118,7 +126,7 @@ def ship_package(spark: SparkSession) -> None:
     if "://" in shared and not shared.startswith("file:"):
         # Cluster storage: executors are expected to have the package
         # installed, as with any library a job depends on.
-        _SHIPPED.add(id(sc))
+        _SHIPPED.add(sc)
         return
     root = os.path.dirname(os.path.abspath(__file__))
     target_dir = local_path(shared)
@@ -133,4 +141,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.join("heatgrid", os.path.relpath(full, root)))
     sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc)

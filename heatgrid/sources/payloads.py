@@ -19,14 +19,13 @@ def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
     """Read NDJSON payload files as the landing envelope, one row per line.
 
     ``received_at`` is the file's modification time and ``file_source`` its
-    path; ``seq`` is unique and increases with the position in the scan, so
-    it is computed without any shuffle.
+    path; ``seq`` identifies a line, also among files read at other times.
     """
-    return (spark.read.option("recursiveFileLookup", "true").text(path)
-            .select(F.monotonically_increasing_id().alias("seq"),
-                    F.col("_metadata.file_modification_time").alias("received_at"),
-                    F.col("value").alias("raw_payload"),
-                    F.col("_metadata.file_path").alias("file_source")))
+    lines = (spark.read.option("recursiveFileLookup", "true").text(path)
+             .select(F.col("_metadata.file_modification_time").alias("received_at"),
+                     F.col("value").alias("raw_payload"),
+                     F.col("_metadata.file_path").alias("file_source")))
+    return with_file_seq(lines)
 
 
 def stream_payload_files(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -46,14 +45,10 @@ def stream_payload_files(spark: SparkSession, path: str, max_files: int | None =
 
 
 def with_file_seq(batch: DataFrame) -> DataFrame:
-    """Number the lines of one micro-batch of files: the file time in
-    milliseconds times 2^20 plus the line's position in the batch, so
-    ``seq`` increases with file time and is unique for batches of up to a
-    million lines per file time."""
-    return batch.select(
-        (F.unix_millis("received_at") * F.lit(1 << 20)
-         + F.monotonically_increasing_id() % F.lit(1 << 20)).alias("seq"),
-        "received_at", "raw_payload", "file_source")
+    """Give each line a ``seq``: a 64-bit hash of its file, the file's time and
+    the line's position in the read, so lines of later files never repeat it."""
+    return batch.select(F.xxhash64("file_source", "received_at", F.monotonically_increasing_id()).alias("seq"),
+                        "received_at", "raw_payload", "file_source")
 
 
 def payload_shape(v: Column) -> Column:
