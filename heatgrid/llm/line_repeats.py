@@ -11,7 +11,7 @@ edit distance.  Everything runs in DataFrame functions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatgrid.llm.links import components
@@ -21,18 +21,25 @@ from heatgrid.session import run_folder
 SHORTEST = 20  # characters; shorter lines repeat only if they are equal
 
 
-def _segments(edits: int) -> str:
-    """SQL for (shorter, segment, shift, probe): where segments are filed and probed.
+def _places(edits: int) -> list[tuple[int, int, int]]:
+    """(shorter, segment, shift) of a line's keys; the first ``edits + 1`` file its own segments.
 
     ``shorter`` is how much shorter than the line its partner is.  A segment's
     shift is bounded by the edits before it and by those after it.
     """
-    rows = [(0, i, 0, "false") for i in range(edits + 1)]
-    for shorter in range(edits + 1):
-        for i in range(edits + 1):
-            low, high = max(-i, shorter - (edits - i)), min(i, shorter + (edits - i))
-            rows += [(shorter, i, shift, "true") for shift in range(low, high + 1)]
-    return "array(" + ", ".join(f"struct({a} as shorter, {b} as segment, {c} as shift, {d} as probe)" for a, b, c, d in rows) + ")"
+    filed = [(0, i, 0) for i in range(edits + 1)]
+    probed = [(shorter, i, shift) for shorter in range(edits + 1) for i in range(edits + 1)
+              for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1)]
+    return filed + [place for place in probed if place not in filed]
+
+
+def _key(edits: int, shorter: int, segment: int, shift: int) -> Column:
+    """Hash of the substring of ``line`` (``n`` characters) at such a place; the last segments are the longer ones."""
+    size, parts = F.col("n") - shorter, edits + 1
+    short, longer = F.floor(size / parts).cast("int"), size % parts
+    start = segment * short + F.greatest(F.lit(0), longer + (segment - parts)) + (shift + 1)
+    width = short + (longer + segment >= parts).cast("int")
+    return F.xxhash64(size, F.lit(segment), F.substring("line", start, width))
 
 
 def lines_of(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -42,7 +49,7 @@ def lines_of(documents: DataFrame, id_column: str, text_column: str) -> DataFram
     """
     return (documents.select(F.col(id_column).alias("id"), F.xxhash64(id_column, text_column).alias("doc"),
                              F.posexplode(F.split(text_column, "\n")).alias("line_no", "line"))
-            .withColumn("line", F.trim(F.regexp_replace("line", r"^[\s]+|[\s]+$", "")))
+            .withColumn("line", F.trim("line", F.lit(" \t\n\x0b\f\r")))
             .withColumn("hash", F.when(F.col("line") != "", F.xxhash64("line"))))
 
 
@@ -50,20 +57,18 @@ def similar_lines(lines: DataFrame, edits: int = 2) -> DataFrame:
     """Pairs (a, b) of hashes of different lines within ``edits`` edits."""
     spark = lines.sparkSession
     folder = run_folder(spark, "lines")
-    size = F.length("line") - F.col("place.shorter")
-    short, longer = F.floor(size / (edits + 1)), size % (edits + 1)
-    start = F.col("place.segment") * short + F.greatest(F.lit(0), F.col("place.segment") + longer - (edits + 1))
-    width = short + F.when(F.col("place.segment") + longer >= edits + 1, 1).otherwise(0)
-    keyed = (lines.where(F.length("line") >= SHORTEST)
-             .select("hash", "line", F.explode(F.expr(_segments(edits))).alias("place"))
-             .select("hash", "line", "place.probe",
-                     F.xxhash64(size, "place.segment", F.substring("line", (start + F.col("place.shift") + 1).cast("int"),
-                                                                   width.cast("int"))).alias("key")))
+    long = lines.where(F.length("line") >= SHORTEST).select("hash", "line")
+    keys = F.array(*[_key(edits, *place) for place in _places(edits)])
+    keyed = (staged(long.withColumn("n", F.length("line")).select("hash", keys.alias("keys")), f"{folder}/keys")
+             .select("hash", F.posexplode("keys").alias("place", "key")))
     shared = staged(keyed.groupBy("key").agg(F.min("hash").alias("least"), F.max("hash").alias("most"))
-                    .where("least != most").select("key"), f"{folder}/keys")
-    found = staged(matching(keyed, shared, "key").dropDuplicates(["key", "hash", "probe"]), f"{folder}/candidates")
-    filed = found.where("not probe").select("key", F.col("hash").alias("a"), F.col("line").alias("line_a"))
-    probes = found.where("probe").select("key", F.col("hash").alias("b"), F.col("line").alias("line_b"))
+                    .where("least != most").select("key"), f"{folder}/shared")
+    found = staged(matching(keyed, shared, "key").distinct(), f"{folder}/found")
+    needed = staged(found.select("hash").distinct(), f"{folder}/needed")
+    texts = matching(long, needed, "hash").groupBy("hash").agg(F.first("line").alias("line"))
+    found = staged(found.join(texts, "hash"), f"{folder}/candidates")
+    filed = found.where(F.col("place") <= edits).select("key", F.col("hash").alias("a"), F.col("line").alias("line_a"))
+    probes = found.select("key", F.col("hash").alias("b"), F.col("line").alias("line_b"))
     alike = (F.col("a") != F.col("b")) & (F.levenshtein("line_a", "line_b", edits) >= 0)
     pairs = filed.join(probes, (filed.key == probes.key) & alike).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return staged(pairs.distinct(), f"{folder}/links")
@@ -82,7 +87,8 @@ def line_classes(documents: DataFrame, edits: int = 2, id_column: str = "doc_id"
     links = similar_lines(lines, edits)
     counts = links.select(F.explode(F.array("a", "b")).alias("hash")).groupBy("hash").agg(F.count("*").alias("n_links"))
     classes = components(links).join(counts.withColumnRenamed("hash", "node"), "node")
-    placed = (lines.select("id", "doc", "line_no", "hash").join(classes.withColumnRenamed("node", "hash"), "hash", "left")
+    rows = staged(lines.select("id", "doc", "line_no", "hash"), run_folder(lines.sparkSession, "line-places"))
+    placed = (rows.join(classes.withColumnRenamed("node", "hash"), "hash", "left")
               .withColumn("class_id", F.coalesce("component", "hash")))
     first = (placed.where("class_id is not null").groupBy("class_id")
              .agg(F.min(F.struct(F.coalesce("id", F.lit(-(1 << 63))).alias("id"), "doc", "line_no")).alias("first")))
