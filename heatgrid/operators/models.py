@@ -154,7 +154,14 @@ def fit_logistic(training: DataFrame, label: str = "label", max_iter: int = 200,
     """Binary logistic regression with intercept by maximum likelihood (MLlib,
     no regularization), on mean-imputed features."""
     spark = training.sparkSession
-    rows = training.filter(F.col(label).isNotNull())
+    rows = training.filter(F.col(label).isNotNull()).select(*FEATURES, label).persist()
+    try:
+        return _fit_logistic(spark, rows, label, max_iter, tol)
+    finally:
+        rows.unpersist()
+
+
+def _fit_logistic(spark: SparkSession, rows: DataFrame, label: str, max_iter: int, tol: float) -> DataFrame:
     m = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label).cast("double")).alias("pos"), *[
         F.avg(F.when(_valid(F.col(f).cast("double")), F.col(f).cast("double"))).alias(f)
         for f in FEATURES]).first()
@@ -166,14 +173,11 @@ def fit_logistic(training: DataFrame, label: str = "label", max_iter: int = 200,
     prepared = rows.select(*[_filled(f, means[f]).alias(f) for f in FEATURES],
                            F.col(label).cast("double").alias("label"))
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(prepared) \
-        .select("features", "label").persist()
-    try:
-        lr = LogisticRegression(featuresCol="features", labelCol="label", family="binomial",
-                                regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
-                                standardization=True, maxIter=max_iter, tol=tol)
-        fitted = lr.fit(assembled)
-    finally:
-        assembled.unpersist()
+        .select("features", "label")
+    lr = LogisticRegression(featuresCol="features", labelCol="label", family="binomial",
+                            regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
+                            standardization=True, maxIter=max_iter, tol=tol)
+    fitted = lr.fit(assembled)
     coef = np.r_[fitted.intercept, fitted.coefficients.toArray()]
     return _model_table(spark, coef, means, n)
 

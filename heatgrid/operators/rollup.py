@@ -147,14 +147,9 @@ def label_rise(telemetry: DataFrame, as_of, days: int = 30, offset: int = 6,
     repeated keys order the same way every run).
 
     A ``lead`` over a window per device would put a device's whole history
-    in one task.  Instead rows are windowed per (device, hour): the reading
-    ``offset`` rows later is in the same hour unless the row is among the
-    hour's last ``offset`` rows, and then it is among the first ``offset``
-    rows of a later hour.  Global positions come from per-(device, hour)
-    counts (a small aggregate), and only those edge rows are matched by an
-    equi-join on (device, position), so even the busiest device is spread
-    over many tasks and the join carries at most ``2 * offset`` rows per
-    device and hour.
+    in one task.  Instead rows are windowed per (device, hour), and each hour
+    also learns the first ``offset`` readings that follow it, from a window
+    over one small row for each device and hour.
     """
     from pyspark.sql.window import Window
 
@@ -168,21 +163,16 @@ def label_rise(telemetry: DataFrame, as_of, days: int = 30, offset: int = 6,
     ranked = (rows.withColumn("_rn", F.row_number().over(in_bucket))
               .withColumn("_n", F.count(F.lit(1)).over(whole_bucket))
               .withColumn("_lead", F.lead("temp_interior_c", offset).over(in_bucket)))
-    counts = rows.groupBy("device_id", "_bucket").agg(F.count(F.lit(1)).alias("_c"))
-    per_device = Window.partitionBy("device_id").orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    starts = counts.select("device_id", "_bucket",
-                           F.coalesce(F.sum("_c").over(per_device), F.lit(0)).alias("_start"))
-    edges = ranked.filter((F.col("_rn") > F.col("_n") - offset) | (F.col("_rn") <= offset)) \
-        .join(starts, ["device_id", "_bucket"]) \
-        .withColumn("_pos", F.col("_start") + F.col("_rn"))
-    heads = edges.filter(F.col("_rn") <= offset).select(
-        "device_id", (F.col("_pos") - offset).alias("_pos"), F.col("temp_interior_c").alias("_far"))
-    tails = edges.filter(F.col("_rn") > F.col("_n") - offset).join(heads, ["device_id", "_pos"], "left")
-    cols = ["device_id", "timestamp", "temp_interior_c", *extra]
-    inner = ranked.filter(F.col("_rn") <= F.col("_n") - offset).select(
-        *cols, F.col("_lead").alias("future_temp"))
-    labelled = inner.unionByName(tails.select(*cols, F.col("_far").alias("future_temp")))
+    first = (ranked.filter(F.col("_rn") <= offset).groupBy("device_id", "_bucket")
+             .agg(F.array_sort(F.collect_list(F.struct("_rn", "temp_interior_c"))).alias("_first")))
+    # Every hour here has a reading, so the next ``offset`` hours hold enough of them.
+    next_hours = Window.partitionBy("device_id").orderBy("_bucket").rowsBetween(1, offset)
+    after = first.select("device_id", "_bucket",
+                         F.slice(F.flatten(F.collect_list("_first").over(next_hours)), 1, offset).alias("_after"))
+    beyond = F.col("_rn") + offset - F.col("_n")
+    future = F.when(beyond <= 0, F.col("_lead")).otherwise(F.get("_after", beyond - 1)["temp_interior_c"])
+    labelled = ranked.join(after, ["device_id", "_bucket"], "left").select(
+        "device_id", "timestamp", "temp_interior_c", *extra, future.alias("future_temp"))
     diff = F.col("future_temp") - F.col("temp_interior_c")
     will = (F.when(F.col("temp_interior_c").isNull(), F.lit(False))
             .when(F.col("future_temp").isNull(), F.lit(None).cast("boolean"))

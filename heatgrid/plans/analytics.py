@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import tables as T
+from ..operators import events as E
 from ..operators import rollup as R
 from ..operators import serving as S
 from ..operators import snapshot as N
@@ -196,3 +197,13 @@ def ingest_delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late readings are stored, per source, processing day and delay bucket."""
     from ..operators.quality import ingest_delay_histogram as histogram
     return histogram(_t(spark, data_dir, T.TELEMETRY))
+
+
+def device_outages(spark: SparkSession, data_dir: str, hours: float = 6) -> DataFrame:
+    """Every silence of more than ``hours`` hours in the stored history."""
+    return E.device_outages(T.read_table(spark, data_dir, T.TELEMETRY), hours)
+
+
+def heat_episodes(spark: SparkSession, data_dir: str, threshold: float = 30.0) -> DataFrame:
+    """Every hot spell in the stored history, and the forecast that warned of it."""
+    return E.heat_episodes(T.read_table(spark, data_dir, T.TELEMETRY), T.read_table(spark, data_dir, T.FORECASTS), threshold)

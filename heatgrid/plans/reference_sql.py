@@ -515,7 +515,44 @@ SELECT ingest_source, day,
 FROM d GROUP BY ALL
 """
 
+DEVICE_OUTAGES = """
+WITH s AS (SELECT device_id, timestamp, min(wifi_rssi_dbm) AS wifi, min(uptime_s) AS uptime
+           FROM telemetry_history WHERE timestamp IS NOT NULL GROUP BY ALL),
+n AS (SELECT *, lead(timestamp) OVER w AS back_at, lead(uptime) OVER w AS up_after FROM s
+      WINDOW w AS (PARTITION BY device_id ORDER BY timestamp))
+SELECT device_id, timestamp AS silent_from, back_at, wifi AS wifi_before,
+       up_after < (epoch_us(back_at) - epoch_us(timestamp)) / 1e6 AS restarted
+FROM n WHERE back_at > timestamp + INTERVAL 6 HOUR
+"""
+
+HEAT_EPISODES = """
+WITH h AS (SELECT device_id, date_trunc('hour', timestamp) AS hour, max(temp_interior_c) AS most
+           FROM telemetry_history WHERE isfinite(temp_interior_c) AND temp_interior_c NOT IN (0, -127)
+           GROUP BY ALL HAVING min(temp_interior_c) >= 30),
+g AS (SELECT *, epoch(hour) / 3600 - row_number() OVER (PARTITION BY device_id ORDER BY hour) AS spell FROM h),
+e AS (SELECT device_id, min(hour) AS start_hour, max(hour) AS end_hour, count(*) AS n_hours, max(most) AS max_temp
+      FROM g GROUP BY device_id, spell)
+SELECT *, (SELECT min(generated_at) FROM forecast_runs f
+           WHERE f.device_id = e.device_id AND predicted_temp >= 30 AND NOT isnan(predicted_temp)
+             AND forecast_timestamp BETWEEN start_hour AND end_hour AND generated_at < start_hour) AS warned_at
+FROM e
+"""
+
+ALERT_OUTCOMES = f"""
+WITH l AS (SELECT message_id, bool_or(coalesce(fcm_message_id <> '', false)) AS sent,
+                  min(sent_at) FILTER (WHERE fcm_message_id <> '') AS sent_at FROM push_log GROUP BY message_id)
+SELECT m.message_id, o.device_id, o.user_id, l.message_id IS NOT NULL AS logged, coalesce(l.sent, false) AS sent, l.sent_at,
+       CASE WHEN l.sent THEN 'sent' WHEN l.message_id IS NOT NULL THEN 'unsent' WHEN o.message_id IS NULL THEN 'unusable'
+            WHEN t.message_id IS NULL AND o.user_id IS NULL THEN 'no_owner' WHEN t.message_id IS NULL THEN 'no_token'
+            ELSE 'lost' END AS outcome
+FROM (SELECT DISTINCT message_id FROM alert_outbox) m LEFT JOIN ({RESOLVE_OWNER}) o ON m.message_id = o.message_id
+LEFT JOIN ({RESOLVE_PUSH_TOKEN}) t ON m.message_id = t.message_id LEFT JOIN l ON m.message_id = l.message_id
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "device_outages": DEVICE_OUTAGES,
+    "heat_episodes": HEAT_EPISODES,
+    "alert_outcomes": ALERT_OUTCOMES,
     "hourly_enriched_rollup": HOURLY_ENRICHED_ROLLUP,
     "lookback_filter": LOOKBACK_FILTER,
     "attach_weather": ATTACH_WEATHER,

@@ -17,13 +17,13 @@ from .ingest_jobs import write_history
 def expire_history(spark: SparkSession, history_path: str, as_of, days: int = 365) -> list[str]:
     """Empty the day partitions older than ``date(as_of) - days``.
 
-    Only the partition listing is read; expired days are replaced by empty
-    partitions through Spark's overwrite, other days are not touched.
+    Expired days are replaced by empty partitions through Spark's overwrite;
+    days that are empty already, and all others, are not touched.
     """
-    cutoff = minus(as_of, days=days).date().isoformat()
-    expired = [d for d in storage.list_partitions(spark, history_path, "event_date") if d < cutoff]
+    stored = spark.read.parquet(history_path)
+    old = stored.filter(F.col("event_date") < date_lit(minus(as_of, days=days)))
+    expired = sorted(str(r[0]) for r in old.select("event_date").distinct().collect())
     if expired:
-        stored = spark.read.parquet(history_path)
         storage.rewrite_partitions(spark, history_path, "event_date", stored.limit(0), expired)
     return expired
 

@@ -26,6 +26,8 @@ SESSION_CONF = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Longest history page: each task limits a device's rows before the shuffle.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "2880",
 }
 
 

@@ -17,6 +17,7 @@ FORECASTS = "forecast_runs"
 PREDICTIONS = "hourly_predictions"
 OUTBOX = "alert_outbox"
 NOTIFICATION_LOG = "notification_log"
+PUSH_LOG = "push_log"
 
 # Canonical wide telemetry row, in stored order.
 TELEMETRY_COLUMNS = [

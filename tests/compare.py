@@ -10,7 +10,7 @@ import duckdb
 from heatgrid import tables as T
 
 PROJECT_TABLES = [T.TELEMETRY, T.PAYLOADS, T.WEATHER, T.WEATHER_RESPONSES, T.DEVICES, T.USERS,
-                  T.FORECASTS, T.PREDICTIONS, T.OUTBOX, T.NOTIFICATION_LOG]
+                  T.FORECASTS, T.PREDICTIONS, T.OUTBOX, T.NOTIFICATION_LOG, T.PUSH_LOG]
 
 
 def duckdb_rows(data_dir: str, sql: str):

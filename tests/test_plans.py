@@ -68,3 +68,12 @@ def test_rise_label_never_windows_a_whole_device(spark, sf001):
     assert row_windows and all("_bucket" in w for w in row_windows)
     lead_windows = re.findall(r"lead\([^)]*\) windowspecdefinition\(([^)]*)", plan)
     assert lead_windows and all("_bucket" in w for w in lead_windows)
+
+
+def test_longest_history_page_is_limited_before_the_shuffle(spark, sf001):
+    plan = _plan(analytics.device_history(spark, sf001, limit=2880))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_rise_label_scans_history_twice_at_most(spark, sf001):
+    assert _plan(analytics.label_rise(spark, sf001)).count("FileScan parquet") <= 2
