@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from heatgrid.llm import queries
+from heatgrid.llm import licenses, queries
 from heatgrid.llm.licenses import scan_licences
 from heatgrid.llm.nearest_vectors import nearest_vectors
 from heatgrid.llm.toxicity import fit_toxicity, score_toxicity
@@ -88,6 +89,21 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
         5: ("Apache-2.0", "notice"), 6: (None, None), 7: (None, None), 8: ("ISC", "notice"), 9: ("MIT", "directory")}
 
 
+def test_licences_are_found_in_headers_and_whole_texts(spark):
+    texts = Path(licenses.__file__).with_name("licence_texts")
+    wrapped = ("# Tool is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public\n"
+               "# License as published by the Free Software Foundation, either\n# version 3 of the License, or (at your option) any\n"
+               "# later version.\nimport os\n")
+    own = {"Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Licensed under CC BY 3.0.": "CC-BY-3.0", wrapped: "GPL-3.0-or-later",
+           "/* SPDX-License-Identifier: MIT OR Apache-2.0 */": "MIT OR Apache-2.0",
+           "Licensed under the terms of our own contract.": "unknown", "no notice": "GPL-3.0-only"}
+    own |= {"Copyright (c) 2020 A. Author\n\n" + p.read_text().replace(" the ", "\n * the "): p.stem for p in texts.glob("*.txt")}
+    files = [(k, f"a/b/{k}.c", text) for k, text in enumerate(own)] + [(-1, "a/LICENSE", (texts / "GPL-3.0-only.txt").read_text())]
+    files += [(-2, "a/c/LICENSE", "Ask us first."), (-3, "a/c/x.c", "plain")]
+    found = {r.doc_id: r.licence for r in scan_licences(spark.createDataFrame(files, "doc_id long, path string, text string")).collect()}
+    assert found == dict(enumerate(own.values())) | {-1: "GPL-3.0-only", -2: "unknown", -3: "unknown"}
+
+
 @pytest.mark.parametrize("query", ["document_token_counts", "packed_documents", "near_duplicate_documents", "repeated_lines",
                                    "nearest_embeddings", "archived_pages", "toxic_documents", "contaminated_documents",
                                    "documents_without_repeats"])
