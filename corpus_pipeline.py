@@ -14,6 +14,7 @@ from heatgrid.llm.line_repeats import without_repeated_lines
 from heatgrid.llm.near_duplicates import near_duplicate_classes
 from heatgrid.llm.packing import pack_documents
 from heatgrid.llm.queries import held_out, table, vocabulary
+from heatgrid.llm.staging import staged
 from heatgrid.llm.toxicity import fit_toxicity, score_toxicity
 from heatgrid.session import run_folder
 
@@ -31,9 +32,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of near duplicates."""
-    kept = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each class of near duplicates, the one with the least id.
+
+    Every row has a key of its own, so ids may be repeated or missing; a
+    document with an id is kept before one without.
+    """
+    rows = staged(docs.withColumn("row", F.monotonically_increasing_id()), run_folder(spark, "numbered"))
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    classes = near_duplicate_classes(rows.select(key.alias("key"), "text"), id_column="key")
+    kept = classes.where("key.row = class_id.row").select("key.row")
+    return rows.join(kept, "row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import duckdb
 import numpy as np
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_duplicates
 from heatgrid.llm.contamination import benchmark_occurrences
 from heatgrid.llm.line_repeats import line_classes, without_repeated_lines
 from heatgrid.llm.near_duplicates import near_duplicate_classes
@@ -99,6 +100,13 @@ def test_near_duplicates_match_all_pairs(spark, sf0001):
     assert {r.doc_id: r.class_id for r in near_duplicate_classes(table).collect()} == want
 
 
+def test_one_row_of_each_class_stays_whatever_its_id(spark):
+    one, two, three = ("".join(f"{name}{k} " for k in range(50)) for name in ("one", "two", "three"))
+    rows = [(None, one), (None, two), (5, two + "end"), (7, three), (7, three), (7, "same id, other text"), (None, None)]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[0], *rows[2:4], *rows[5:]]))
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
