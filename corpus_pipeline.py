@@ -39,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     rows = staged(docs.withColumn("row", F.monotonically_increasing_id()), run_folder(spark, "numbered"))
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
-    classes = near_duplicate_classes(rows.select(key.alias("key"), "text"), id_column="key")
+    classes = near_duplicate_classes(rows.select(key.alias("key"), "text"), id_column="key", count_links=False)
     kept = classes.where("key.row = class_id.row").select("key.row")
     return rows.join(kept, "row", "left_semi").select(*docs.columns)
 

@@ -8,7 +8,8 @@ at the threshold.  At either length a branch is compared with one member, the
 hub, that shares most branches with others, and what proves alike becomes one
 class.  At last, all pairs of a branch are compared whose texts are still in
 different classes.  A pair counts only if the exact
-similarity of its whole texts reaches the threshold.
+similarity of its whole texts reaches the threshold.  Links are counted over
+all pairs of different texts of a class, block by block.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from heatgrid.session import run_folder, ship_package
 
 TREES = 16
 LONGEST = 6
+BLOCK = 256  # texts of a class that are compared with another such block at once
+CELLS = 1 << 22  # entries of a block's matrix of texts and shingles
 
 
 def prefix_length(similarity: float, recall: float, trees: int = TREES) -> int:
@@ -82,14 +85,83 @@ def _similarities(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.
                                          names=["a", "b", "similarity"])
 
 
+def _common(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each of the sets ``a`` has in common with each of ``b``."""
+    shared = np.intersect1d(np.concatenate(a), np.concatenate(b))
+    both = np.zeros((len(a), len(b)))
+    width = max(1, CELLS // max(len(a), len(b)))
+    for at in range(0, len(shared), width):
+        part, sides = shared[at:at + width], []
+        for sets in (a, b):
+            side = np.zeros((len(sets), len(part)), np.float32)
+            for k, own in enumerate(sets):
+                own = own[np.searchsorted(own, part[0]):np.searchsorted(own, part[-1], "right")]
+                column = np.searchsorted(part, own)
+                side[k, column[part[column] == own]] = 1
+            sides.append(side)
+        both += sides[0] @ sides[1].T
+    return both
+
+
+def _block_links(group: pa.Table, similarity: float, words: int) -> pa.Table:
+    """Links of each text of one pair of blocks to texts of the other; a block may be paired with itself."""
+    nodes, sides = group.column("node").to_numpy(), group.column("block").to_numpy()
+    sets = [np.zeros(0, np.uint64)] * len(nodes)
+    for row, data, offsets in byte_slices(group.column("text")):
+        grams, of = shingles(data, offsets, words)
+        ends = np.searchsorted(of, np.arange(len(offsets)))
+        for k in range(len(offsets) - 1):
+            sets[row + k] = np.unique(grams[ends[k]:ends[k + 1]])
+    first = np.flatnonzero(sides == sides.min())
+    second = np.flatnonzero(sides != sides.min())
+    alone = not len(second)
+    second = first if alone else second
+    a, b = [sets[k] for k in first], [sets[k] for k in second]
+    both = _common(a, b)
+    size_a, size_b = np.array([len(x) for x in a]), np.array([len(x) for x in b])
+    alike = both / np.maximum(1, size_a[:, None] + size_b[None, :] - both) >= similarity
+    if alone:
+        np.fill_diagonal(alike, False)
+    counts = np.zeros(len(nodes), np.int64)
+    counts[first] = alike.sum(1)
+    if not alone:
+        counts[second] = alike.sum(0)
+    return pa.table({"node": nodes, "n": counts})
+
+
+def _link_counts(rows: DataFrame, classes: DataFrame, similarity: float, words: int, folder: str) -> DataFrame:
+    """Number of links of every text that has any: node, n_links.
+
+    A class is dealt into blocks of about ``BLOCK`` texts, and each pair of
+    blocks is a group of its own, so no task grows with the class.
+    """
+    sizes = classes.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n"))
+    members = staged(classes.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node", F.lit(1)), "blocks").cast("int")),
+                     f"{folder}/members")
+    larger = members.where("n > 2")
+    texts = staged(matching(rows.select("node", "text"), larger, "node").groupBy("node").agg(F.first("text").alias("text")),
+                   f"{folder}/member-texts")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    paired = (larger.join(texts, "node").select("component", "node", "text", "block", other.alias("other"))
+              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+
+    def links(group: pa.Table) -> pa.Table:
+        return _block_links(group, similarity, words)
+
+    found = (paired.select("component", "low", "high", "node", "block", "text").groupBy("component", "low", "high")
+             .applyInArrow(links, "node long, n long"))
+    return (found.union(members.where("n = 2").select("node", F.lit(1).cast("long")))
+            .groupBy("node").agg(F.sum("n").alias("n_links")))
+
+
 def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8, words: int = 5, recall: float = 0.999,
-                           id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                           id_column: str = "doc_id", text_column: str = "text", count_links: bool = True) -> DataFrame:
     """Class and number of links of every document.
 
     Two texts are linked if the sets of their runs of ``words`` words, in lower
     case, have at least this Jaccard similarity; a class is all that links
-    connect, named by its least id.  ``n_links`` counts links to different
-    texts that the search compared; equal texts are one text.  Null texts,
+    connect, named by its least id.  ``n_links`` counts all links to different
+    texts of the class, and is left out without ``count_links``; equal texts are one text.  Null texts,
     and texts without a word, are alone in their class.  Repeated rows give
     repeated rows; rows without an id keep a null class if they are alone.
     """
@@ -141,12 +213,13 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8, words:
     links = links.union(verified(pairs, "rest"))
 
     classes = components(links)
-    counts = links.distinct().select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+    if count_links:
+        classes = classes.join(_link_counts(rows, classes, similarity, words, folder), "node", "left")
     alone = F.col("text").isNull() | ~F.col("text").rlike(r"[a-z0-9\x{80}-\x{10ffff}]")
     placed = (rows.select("id", F.when(~alone, F.col("node")).alias("node"))
-              .join(classes.join(counts, "node"), "node", "left")
+              .join(classes, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
     named = placed.where("component is not null").groupBy("component").agg(F.min("id").alias("class_id"))
+    n_links = [F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []
     return (placed.join(named, "component", "left")
-            .select(F.col("id").alias(id_column), F.coalesce("class_id", "id").alias("class_id"),
-                    F.coalesce("n_links", F.lit(0)).alias("n_links")))
+            .select(F.col("id").alias(id_column), F.coalesce("class_id", "id").alias("class_id"), *n_links))

@@ -13,6 +13,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_near_duplicates
+from heatgrid.llm import near_duplicates
 from heatgrid.llm.contamination import benchmark_occurrences
 from heatgrid.llm.line_repeats import line_classes, without_repeated_lines
 from heatgrid.llm.near_duplicates import near_duplicate_classes
@@ -100,6 +101,25 @@ def test_near_duplicates_match_all_pairs(spark, sf0001):
     assert {r.doc_id: r.class_id for r in near_duplicate_classes(table).collect()} == want
 
 
+def test_links_are_counted_over_all_pairs(spark, monkeypatch):
+    rng = random.Random(6)
+    base = [f"word{k}" for k in range(200)]
+    rows = {0: " ".join(base), 900: " ".join(base), 901: None, 902: "alone here", 903: " ".join(base[::-1]), 904: " ".join([*base[::-1], "end"])}
+    for k in range(1, 90):  # made-up copies, alike to some others only
+        copy = list(base)
+        for _ in range(k % 5):
+            copy[rng.randrange(len(copy))] = f"changed{k}"
+        rows[k] = " ".join([*copy, f"copy{k}"])
+    sets = {k: shingled(t) for k, t in rows.items()}
+    different = {t: sets[k] for k, t in rows.items() if t}
+    want = {k: sum(len(sets[k] & o) >= 0.8 * len(sets[k] | o) for t, o in different.items() if t != rows[k]) if rows[k] else 0
+            for k in rows}
+    table = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
+    for block in (256, 20):
+        monkeypatch.setattr(near_duplicates, "BLOCK", block)
+        assert {r.doc_id: r.n_links for r in near_duplicate_classes(table).collect()} == want
+
+
 def test_one_row_of_each_class_stays_whatever_its_id(spark):
     one, two, three = ("".join(f"{name}{k} " for k in range(50)) for name in ("one", "two", "three"))
     rows = [(None, one), (None, two), (5, two + "end"), (7, three), (7, three), (7, "same id, other text"), (None, None)]
