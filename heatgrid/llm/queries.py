@@ -17,8 +17,10 @@ from heatgrid.llm.near_duplicates import near_duplicate_classes
 from heatgrid.llm.nearest_vectors import nearest_vectors
 from heatgrid.llm.packing import pack_documents
 from heatgrid.llm.repeated_text import remove_repeats
+from heatgrid.llm.token_alignment import align_tokens, weigh_links
 from heatgrid.llm.token_counts import count_tokens
 from heatgrid.llm.toxicity import fit_toxicity, score_toxicity
+from heatgrid.llm.url_filters import judge_urls
 from heatgrid.llm.web_archives import read_archives, write_archives
 from heatgrid.session import run_folder
 
@@ -27,9 +29,13 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def vocabulary() -> str:
-    """The byte-level BPE file, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+# Hosts and paths that the page query blocks or allows.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def vocabulary(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary file, by default the byte-level BPE one, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +93,16 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without 200-byte strings that occur elsewhere."""
     return remove_repeats(table(spark, data_dir, "documents")).drop("kept")
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and a sentencepiece vocabulary line up in every document."""
+    aligned = align_tokens(table(spark, data_dir, "documents"), vocabulary(), vocabulary("piece_bpe_32k.model"))
+    texts = aligned.select("doc_id", "row", "n_a", "n_b", "n_groups", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))
+    sums = [F.coalesce(name, F.lit(0)).alias(name) for name in ("n_links", "n_best", "count_sum")]
+    return texts.join(weigh_links(aligned), "row", "left").select("doc_id", "n_a", "n_b", "n_groups", *sums, "groups_sha256")
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages the URL rules block, and by which rule."""
+    return judge_urls(table(spark, data_dir, "pages"), spark.createDataFrame(URL_RULES, "host string, path string, verdict string"))

@@ -30,7 +30,7 @@ _CUT = re.compile(r"(?<=\S) ")
 _LONG_RUN = re.compile(r"\s{400}|\S{4000}")
 
 
-def _byte_of_char() -> dict[str, int]:
+def byte_of_character() -> dict[str, int]:
     """The byte each character of a byte-level vocabulary stands for.
 
     Printable Latin-1 characters stand for themselves; the other bytes, in
@@ -53,7 +53,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        byte_of = _byte_of_char()
+        byte_of = byte_of_character()
         added = {t.content: i for i, t in self._tokenizer.get_added_tokens_decoder().items()}
         ranks = {bytes(byte_of[c] for c in token): i
                  for token, i in self._tokenizer.get_vocab(with_added_tokens=False).items() if token not in added}
