@@ -612,3 +612,22 @@ REFERENCE_SQL: dict[str, str] = {
     "upload_records_to_telemetry": UPLOAD_RECORDS_TO_TELEMETRY,
     "hourly_rollup_stream": HOURLY_ENRICHED_ROLLUP.replace("INTERVAL 90 DAY", "INTERVAL 36500 DAY"),
 }
+
+
+def _erased(table: str, rule: str) -> str:
+    return f"""
+  SELECT '{table}' AS table_name, count(*) FILTER (gone) AS n_removed, count(*) FILTER (NOT gone) AS n_kept
+  FROM (SELECT coalesce({rule}, false) AS gone FROM {table})"""
+
+
+_OWN_DEVICE = "device_id IN (FROM own)"
+_OWN_ROW = f"CASE WHEN coalesce(user_id, '') = '' THEN {_OWN_DEVICE} ELSE user_id = 'USR_000000007' END"
+
+# Rows that the erasure of one user removes from each table and leaves there.
+REFERENCE_SQL["erase_user_data"] = """
+WITH own AS (SELECT device_id FROM device_registry
+             WHERE coalesce(nullif("userId", ''), nullif(user_id, '')) = 'USR_000000007' AND device_id IS NOT NULL)
+""" + " UNION ALL ".join([
+    _erased("device_registry", _OWN_DEVICE), _erased("app_users", "user_id = 'USR_000000007'"),
+    _erased("telemetry_history", _OWN_ROW), _erased("forecast_runs", _OWN_DEVICE), _erased("hourly_predictions", _OWN_DEVICE),
+    _erased("notification_log", _OWN_ROW), _erased("push_log", _OWN_ROW)])

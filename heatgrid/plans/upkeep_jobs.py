@@ -9,22 +9,15 @@ from .. import tables as T
 from ..functions.clock import date_lit, minus
 from ..operators import snapshot as N
 from ..session import run_folder
-from ..sources import storage
+from ..sources import day_tables, storage
 from .analytics import AS_OF
-from .ingest_jobs import write_history
 
 
-def expire_history(spark: SparkSession, history_path: str, as_of, days: int = 365) -> list[str]:
-    """Empty the day partitions older than ``date(as_of) - days``.
-
-    Expired days are replaced by empty partitions through Spark's overwrite;
-    days that are empty already, and all others, are not touched.
-    """
-    stored = spark.read.parquet(history_path)
-    old = stored.filter(F.col("event_date") < date_lit(minus(as_of, days=days)))
-    expired = sorted(str(r[0]) for r in old.select("event_date").distinct().collect())
-    if expired:
-        storage.rewrite_partitions(spark, history_path, "event_date", stored.limit(0), expired)
+def expire_history(spark: SparkSession, table: str, as_of, days: int = 365) -> list[str]:
+    """Drop the day partitions older than ``date(as_of) - days`` from a history table."""
+    oldest = minus(as_of, days=days).date().isoformat()
+    expired = sorted(day for day in day_tables.versions(spark, table) if day < oldest)
+    day_tables.drop_days(spark, table, expired)
     return expired
 
 
@@ -33,35 +26,35 @@ def retained(history: DataFrame, as_of, days: int = 365) -> DataFrame:
     return history.filter(F.col("event_date") >= date_lit(minus(as_of, days=days)))
 
 
-def purge_history(spark: SparkSession, history_path: str, pattern: str) -> list[str]:
-    """Delete all readings of devices matching ``pattern``, rewriting only the
-    day partitions that hold such readings; emptied days hold no rows."""
-    stored = spark.read.parquet(history_path)
-    matching = stored.filter(F.col("device_id").like(pattern))
-    affected = [str(r[0]) for r in matching.select("event_date").distinct().collect()]
-    if affected:
-        days = [F.lit(d).cast("date") for d in affected]
-        kept = stored.filter(F.col("event_date").isin(*days) & ~F.col("device_id").like(pattern))
-        storage.rewrite_partitions(spark, history_path, "event_date", kept, affected)
+def purge_history(spark: SparkSession, table: str, pattern: str) -> list[str]:
+    """Delete all readings of devices matching ``pattern`` from a history table.
+
+    Only days that hold such readings are rewritten; emptied days are dropped.
+    """
+    stored, purged = day_tables.read_days(spark, table), F.coalesce(F.col("device_id").like(pattern), F.lit(False))
+    affected = [str(r[0]) for r in stored.filter(purged).select(day_tables.DAY).distinct().collect()]
+    day_tables.rewrite_days(spark, table, stored.filter(~purged), affected)
     return affected
 
 
-def _stored_history(spark, data_dir, job):
-    path = f"{run_folder(spark, job)}/history"
-    write_history(T.read_table(spark, data_dir, T.TELEMETRY), path)
-    return path
+def _stored_history(spark: SparkSession, data_dir: str, job: str) -> str:
+    table = f"{day_tables.new_database(spark, run_folder(spark, job))}.history"
+    day_tables.append_days(T.read_table(spark, data_dir, T.TELEMETRY), table, "timestamp", ["user_id", "device_id"])
+    return table
 
 
 def expire_telemetry(spark: SparkSession, data_dir: str, as_of=AS_OF, days: int = 365) -> DataFrame:
-    path = _stored_history(spark, data_dir, "expire_telemetry")
-    expire_history(spark, path, as_of, days)
-    return spark.read.parquet(path).select(*T.TELEMETRY_COLUMNS)
+    """Store the history by day and drop the days beyond the retention window."""
+    table = _stored_history(spark, data_dir, "expire_telemetry")
+    expire_history(spark, table, as_of, days)
+    return day_tables.read_days(spark, table).select(*T.TELEMETRY_COLUMNS)
 
 
 def purge_test_devices(spark: SparkSession, data_dir: str, pattern: str = "device-%") -> DataFrame:
-    path = _stored_history(spark, data_dir, "purge_test_devices")
-    purge_history(spark, path, pattern)
-    return spark.read.parquet(path).select(*T.TELEMETRY_COLUMNS)
+    """Store the history by day and delete the readings of test devices."""
+    table = _stored_history(spark, data_dir, "purge_test_devices")
+    purge_history(spark, table, pattern)
+    return day_tables.read_days(spark, table).select(*T.TELEMETRY_COLUMNS)
 
 
 def device_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

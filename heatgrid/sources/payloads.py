@@ -19,7 +19,8 @@ def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
     """Read NDJSON payload files as the landing envelope, one row per line.
 
     ``received_at`` is the file's modification time and ``file_source`` its
-    path; ``seq`` identifies a line, also among files read at other times.
+    path.  A line keeps its ``seq`` however often and with whichever other
+    files its file is read.
     """
     lines = (spark.read.option("recursiveFileLookup", "true").text(path)
              .select(F.col("_metadata.file_modification_time").alias("received_at"),
@@ -28,12 +29,24 @@ def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
     return with_file_seq(lines)
 
 
+def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read landing files of posted payloads as the landing envelope.
+
+    A file holds one JSON object per record, with its ``received_at`` and the
+    posted text whole in ``raw_payload``, so texts may hold line breaks.
+    """
+    records = (spark.read.schema("received_at timestamp, raw_payload string")
+               .option("recursiveFileLookup", "true").json(path)
+               .select("received_at", "raw_payload", F.col("_metadata.file_path").alias("file_source")))
+    return with_file_seq(records, ["received_at"])
+
+
 def stream_payload_files(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """Stream new NDJSON payload files under ``path``, one row per line.
 
     Each file is read once (the file source records it in the checkpoint).
     Rows carry ``received_at`` (file time), ``raw_payload`` and
-    ``file_source``; ``with_file_seq`` numbers them inside each micro-batch.
+    ``file_source``; ``with_file_seq`` identifies them inside each micro-batch.
     """
     reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files:
@@ -44,11 +57,19 @@ def stream_payload_files(spark: SparkSession, path: str, max_files: int | None =
         F.col("_metadata.file_path").alias("file_source"))
 
 
-def with_file_seq(batch: DataFrame) -> DataFrame:
-    """Give each line a ``seq``: a 64-bit hash of its file, the file's time and
-    the line's position in the read, so lines of later files never repeat it."""
-    return batch.select(F.xxhash64("file_source", "received_at", F.monotonically_increasing_id()).alias("seq"),
-                        "received_at", "raw_payload", "file_source")
+def with_file_seq(lines: DataFrame, own: list[str] | None = None) -> DataFrame:
+    """Give each line of each file a lasting ``seq``.
+
+    It is a 64-bit hash of the file, the text, the record's ``own`` columns if
+    any, and a running number among lines of the file that are equal in these.
+    Equal lines are interchangeable, so no order of lines or layout of tasks
+    matters.  They are counted and dealt out again: a line repeated without
+    end is one row until then.
+    """
+    same = ["file_source", "raw_payload", *(own or [])]
+    copies = lines.groupBy(*same).agg(F.count("*").alias("copies"), *([] if own else [F.max("received_at").alias("received_at")]))
+    numbered = copies.select("*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    return numbered.select(F.xxhash64(*same, "copy").alias("seq"), "received_at", "raw_payload", "file_source")
 
 
 def payload_shape(v: Column) -> Column:

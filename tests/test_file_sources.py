@@ -6,7 +6,10 @@ from __future__ import annotations
 
 import os
 
-from heatgrid.sources.payloads import landing_envelope, read_payload_files
+from pyspark.sql import functions as F
+
+from heatgrid.plans.ingest_jobs import landing_file_counts, load_landing_batch, load_upload_batch
+from heatgrid.sources.payloads import landing_envelope, read_landing_files, read_payload_files
 from heatgrid.streaming import jobs as streams
 
 LINES = [
@@ -32,7 +35,7 @@ def test_read_payload_files(spark, tmp_path):
     env = landing_envelope(read_payload_files(spark, root)).collect()
     assert len(env) == 3
     assert all(r["file_source"].endswith("ESP32_AAAAAAAAAAAA_1778395592.ndjson") for r in env)
-    assert [r["shape"] for r in sorted(env, key=lambda r: r["seq"])] == ["flat_timed", "nested", "flat"]
+    assert sorted(r["shape"] for r in env) == ["flat", "flat_timed", "nested"]
     assert len({r["seq"] for r in env}) == 3
 
 
@@ -93,3 +96,31 @@ def test_append_checked_refuses_unknown_columns(spark, tmp_path):
     assert append_checked(df.limit(0), str(tmp_path / "t"), ["x", "y"]) is False
     assert append_checked(df, str(tmp_path / "t"), ["y", "x"]) is True
     assert spark.read.parquet(str(tmp_path / "t")).columns == ["y", "x"]
+
+
+def test_lines_keep_their_identity_when_more_files_land(spark, tmp_path):
+    root, out = str(tmp_path / "landing"), str(tmp_path / "tables")
+    lines = [LINES[0], *[LINES[1]] * 3, *(f'{{"device_id":"ESP32_AAAAAAAAAAAA","value":{k}}}' for k in range(100))]
+    _write(root, "USR_000000001", "2026-05-09", "ESP32_AAAAAAAAAAAA", 1778395592, lines)
+    first = {r.seq for r in read_payload_files(spark, root).collect()}
+    load_upload_batch(spark, read_payload_files(spark, root), out)
+    for k in range(2):
+        _write(root, f"USR_00000000{k}", "2026-05-09", "ESP32_AAAAAAAAAAAA", 1778395592, lines)
+        load_upload_batch(spark, read_payload_files(spark, root).repartition(5), out)
+    assert len(first) == len(lines) and first <= {r.seq for r in read_payload_files(spark, root).collect()}
+    # The second of the two files has the path of the first one.
+    assert spark.read.parquet(f"{out}/history").count() == 2 * len(lines)
+
+
+def test_landing_files_are_stored_once_in_any_order(spark, tmp_path):
+    root, out = str(tmp_path / "landing"), str(tmp_path / "tables")
+    good, odd = '{"device_id": "a",\n "value": 20}', '{"device_id": "a"'
+    records = [("1", "2026-05-01T00:00:00Z", good)] * 2 + [("1", "2026-05-01T00:00:01Z", good), ("1", "2026-05-01T00:00:02Z", odd),
+                                                           ("2", "2026-05-02T00:00:00Z", None), ("3", "2026-05-03T00:00:00Z", good)]
+    frame = spark.createDataFrame(records, "file string, received_at string, raw_payload string")
+    for files in (["2"], ["1", "3"], []):
+        frame.where(F.col("file").isin(files)).repartition("file").write.mode("append").partitionBy("file").json(root)
+        load_landing_batch(spark, read_landing_files(spark, root), out)
+    counts = landing_file_counts(spark, read_landing_files(spark, root), out).collect()
+    assert sorted((r.n_records, r.n_accepted, r.n_rejected) for r in counts) == [(1, 0, 1), (1, 1, 0), (4, 3, 1)]
+    assert {r.raw_payload for r in spark.read.parquet(f"{out}/dead_letters").collect()} == {odd, None}

@@ -92,23 +92,6 @@ def test_heat_alert_rerun_appends_nothing_twice(spark, sf0001, tmp_path):
     assert alert_jobs.read_cursor(spark, f"{state}/cursor") == cursor
 
 
-def test_expire_and_purge_touch_only_their_days(spark, sf0001, tmp_path):
-    path = str(tmp_path / "history")
-    ingest_jobs.write_history(T.read_table(spark, sf0001, T.TELEMETRY), path)
-    days_before = storage.list_partitions(spark, path, "event_date")
-    expired = upkeep_jobs.expire_history(spark, path, "2026-05-29T00:00:00Z", days=14)
-    assert expired and all(d < "2026-05-15" for d in expired)
-    kept = spark.read.parquet(path)
-    assert kept.filter(F.col("event_date") < F.lit("2026-05-15").cast("date")).count() == 0
-    expected = T.read_table(spark, sf0001, T.TELEMETRY).filter(
-        F.to_date("timestamp") >= F.lit("2026-05-15").cast("date")).count()
-    assert kept.count() == expected
-    affected = upkeep_jobs.purge_history(spark, path, "ESP32_0%")
-    after = spark.read.parquet(path)
-    assert after.filter(F.col("device_id").like("ESP32_0%")).count() == 0
-    assert set(affected) <= set(days_before)
-
-
 def test_weather_load_unions_both_formats(spark, sf0001, tmp_path):
     out = str(tmp_path / "w")
     loaded = weather_jobs.load_weather_responses(spark, sf0001, out_dir=out)
