@@ -2,16 +2,14 @@
 
 Appends are partitioned by a day column and clustered (sorted within files)
 by the query keys, so later scans prune partitions by day and row groups by
-device.  Rewrites of existing partitions are staged in a folder the job
-creates itself and then swapped in with Spark's partition overwrite; the
-staging folder is the only path this module ever removes.
+device.  Tables that hold one newest row for each key grow by what each batch
+changes and are merged when read.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -86,41 +84,31 @@ def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     writer.parquet(path)
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this module created in the same call."""
-    fs, hpath = _fs(spark, path)
-    fs.delete(hpath, True)
+COMPACT_EVERY = 50
 
 
-def rewrite_partitions(spark: SparkSession, path: str, column: str,
-                       kept: DataFrame, affected: list[str]) -> None:
-    """Replace the ``affected`` partitions of the table at ``path``.
+def write_changes(rows: DataFrame, path: str, batch: int, keys: list[str]) -> None:
+    """Store the rows that one batch changed, each whole, in a table of newest rows.
 
-    ``kept`` holds the rows that remain in those partitions.  They are staged
-    first (the table cannot be overwritten while it is read), then swapped in
-    with dynamic partition overwrite.  An affected partition with no remaining
-    rows is overwritten with an empty result so it holds no rows.  Other
-    partitions are never touched.
+    Writing a batch again replaces it.  Every fiftieth batch also stores all
+    rows as they are then, so readers merge at most fifty batches.
     """
-    if not affected:
-        return
-    parent = path.rstrip("/").rsplit("/", 1)[0]
-    staging = f"{parent}/_staging-{uuid.uuid4().hex}"
-    kept.write.mode("overwrite").partitionBy(column).parquet(staging)
-    try:
-        remaining = set(list_partitions(spark, staging, column))
-        if remaining:
-            staged = spark.read.schema(kept.schema).parquet(staging)
-            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(column).parquet(path))
-        schema = kept.drop(column).schema
-        for value in affected:
-            if value not in remaining:
-                empty = spark.createDataFrame([], schema)
-                (empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
-                 .parquet(f"{path.rstrip('/')}/{column}={value}"))
-    finally:
-        _remove_own(spark, staging)
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch}")
+    if batch % COMPACT_EVERY == COMPACT_EVERY - 1:
+        read_changes(rows.sparkSession, path, keys).write.mode("overwrite").parquet(f"{path}-all/batch={batch}")
+
+
+def read_changes(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The newest row of every key."""
+    complete = [int(n) for n in list_partitions(spark, f"{path}-all", "batch")
+                if path_exists(spark, f"{path}-all/batch={n}/_SUCCESS")]
+    last = max(complete, default=-1)
+    stored = spark.read.parquet(path).where(F.col("batch") > last)
+    if complete:
+        stored = stored.unionByName(spark.read.parquet(f"{path}-all/batch={last}").withColumn("batch", F.lit(last)))
+    columns = [c for c in stored.columns if c not in (*keys, "batch")]
+    newest = stored.groupBy(*keys).agg(F.max_by(F.struct(*columns), "batch").alias("_newest"))
+    return newest.select(*keys, *[F.col("_newest")[c].alias(c) for c in columns])
 
 
 def append_checked(df: DataFrame, path: str, columns: list[str],

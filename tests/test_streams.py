@@ -12,7 +12,8 @@ from pyspark.sql.window import Window
 from heatgrid import tables as T
 from heatgrid.operators import rollup as R
 from heatgrid.operators import snapshot as N
-from heatgrid.plans import notify_jobs
+from heatgrid.plans import ingest_jobs, notify_jobs
+from heatgrid.sources import storage
 from heatgrid.streaming import jobs as streams
 
 from .compare import assert_frames_close
@@ -37,9 +38,9 @@ def test_hourly_rollup_stream_takes_late_rows(spark, sf0001, tmp_path):
     ckpt = f"{out}/_checkpoint"
     for max_files in (1, 4):
         stream = streams.hourly_stream(streams.table_stream(spark, src, T.TELEMETRY, max_files=max_files))
-        streams.run_to_end(stream, ckpt, lambda df, bid: streams._merge_hours(df.sparkSession, df, f"{out}/hourly"),
+        streams.run_to_end(stream, ckpt, lambda df, bid: storage.write_changes(df, f"{out}/hourly", bid, streams.HOUR_KEYS),
                            output_mode="update")
-    readings = spark.read.parquet(f"{out}/hourly").select("device_id", "timestamp", "temperature_in")
+    readings = storage.read_changes(spark, f"{out}/hourly", streams.HOUR_KEYS)
     streamed = R.join_hourly_weather(readings, R.hourly_weather(T.read_table(spark, sf0001, T.WEATHER)))
     batch = R.hourly_enriched(T.read_table(spark, sf0001, T.TELEMETRY), T.read_table(spark, sf0001, T.WEATHER),
                               "2026-05-29T00:00:00Z", days=3650)
@@ -53,7 +54,7 @@ def test_device_state_stream_ignores_late_older_rows(spark, sf0001, tmp_path):
     ckpt, path = f"{out}/_checkpoint", f"{out}/state"
     for max_files in (1, 3):
         stream = streams.device_state_stream(streams.table_stream(spark, src, T.TELEMETRY, max_files=max_files))
-        streams.run_to_end(stream, ckpt, lambda df, bid: streams._merge_state(df.sparkSession, df, path, bid),
+        streams.run_to_end(stream, ckpt, lambda df, bid: streams._merge_state(df, path, bid),
                            output_mode="update")
     streamed = streams.read_device_state(spark, path)
     batch = N.device_state(T.read_table(spark, sf0001, T.TELEMETRY))
@@ -85,3 +86,27 @@ def test_notify_stream_one_record_per_message(spark, sf0001, tmp_path):
     cols = [c for c in batch.columns if c != "sent_at"]
     assert streamed.count() == streamed.select("message_id").distinct().count()
     assert _sorted(streamed.select(*cols)) == _sorted(batch.select(*cols))
+
+
+def test_a_small_batch_writes_only_what_it_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "COMPACT_EVERY", 3)
+    path, want = str(tmp_path / "state"), {}
+    for batch in range(8):
+        changed = {k: f"{batch}" if k % 2 else None for k in ([*range(500)] if not batch else [batch, batch * 40, 1_000 + batch])}
+        rows = spark.createDataFrame([*changed.items()], "k long, v string")
+        for _ in range(2):  # the second time as after a restart
+            storage.write_changes(rows, path, batch, ["k"])
+        want |= changed
+        assert spark.read.parquet(f"{path}/batch={batch}").count() == len(changed)
+        assert dict(map(tuple, storage.read_changes(spark, path, ["k"]).collect())) == want
+    assert storage.list_partitions(spark, f"{path}-all", "batch") == ["2", "5"]
+
+
+def test_device_documents_grow_by_the_batch(spark, sf0001, tmp_path):
+    payloads, devices = T.read_table(spark, sf0001, T.PAYLOADS), T.read_table(spark, sf0001, T.DEVICES)
+    ingest_jobs.ingest_batch(spark, payloads, devices, str(tmp_path))
+    late = ingest_jobs.posted(payloads).orderBy(F.desc("seq")).limit(3).withColumn("seq", F.col("seq") + 1_000_000)
+    ingest_jobs.ingest_batch(spark, late, devices, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "snapshot" / "batch=2")).count() <= 3
+    documents = ingest_jobs.latest_snapshot(spark, str(tmp_path / "snapshot"), None)
+    assert documents.count() == documents.select("device_id").distinct().count() >= devices.count()
