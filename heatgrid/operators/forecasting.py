@@ -33,17 +33,18 @@ from pyspark.sql import functions as F
 
 MODEL_SCHEMA = (
     "device_id string, status string, p int, d int, q int, ar string, ma string, "
-    "mean double, sigma2 double, aicc double, n_obs bigint, last_timestamp timestamp, "
+    "mean double, sigma2 double, aicc double, n_obs bigint, last_hour bigint, "
     "seasonal string, tail_values string, tail_residuals string"
 )
 
 FORECAST_SCHEMA = (
-    "device_id string, forecast_timestamp timestamp, predicted_temp double, lower_bound double, "
+    "device_id string, forecast_hour bigint, predicted_temp double, lower_bound double, "
     "upper_bound double, confidence_level double"
 )
 
 KPSS_CRITICAL_5PCT = 0.463
 MIN_POINTS = 12
+LONGEST_GAP = 7 * 24  # hours without a reading that a series may bridge
 MAX_P, MAX_Q = 3, 2
 
 
@@ -140,29 +141,33 @@ def psi_weights(ar: np.ndarray, ma: np.ndarray, d: int, h: int) -> np.ndarray:
     return psi
 
 
-def _fallback(device_id, y, last_ts, status):
+def _fallback(device_id, y, last_hour, status):
     diffs = np.diff(y) if len(y) > 1 else np.zeros(0)
     sigma2 = float(np.mean(diffs ** 2)) if len(diffs) else 0.0
     return {
         "device_id": device_id, "status": status, "p": 0, "d": 1, "q": 0,
         "ar": "[]", "ma": "[]", "mean": 0.0, "sigma2": sigma2, "aicc": None,
-        "n_obs": len(y), "last_timestamp": last_ts, "seasonal": "[]",
+        "n_obs": len(y), "last_hour": last_hour, "seasonal": "[]",
         "tail_values": json.dumps([float(y[-1])] if len(y) else []), "tail_residuals": "[]",
     }
 
 
-def fit_series(device_id: str, times: pd.Series, values: np.ndarray) -> dict:
-    """Fit one device's model from its observed hourly points."""
-    order = np.argsort(times.values)
-    ts = pd.DatetimeIndex(times.values[order])
-    y_obs = values[order].astype(float)
-    last_ts = ts[-1]
-    grid = pd.date_range(ts[0], last_ts, freq="h")
-    y = pd.Series(y_obs, index=ts).groupby(level=0).mean().reindex(grid) \
-        .interpolate(method="time").to_numpy()
+def fit_series(device_id: str, hours: np.ndarray, values: np.ndarray) -> dict:
+    """Fit one device's model from its observed hours (since 1970) and their values.
+
+    Only hours after the last silence of over ``LONGEST_GAP`` count: a device
+    that was away, or whose clock once jumped, starts afresh.
+    """
+    seen, place = np.unique(hours, return_inverse=True)
+    y_obs = np.bincount(place, values) / np.bincount(place)
+    start = np.flatnonzero(np.diff(seen, prepend=seen[0]) > LONGEST_GAP)
+    start = start[-1] if len(start) else 0
+    last_hour = int(seen[-1])
+    grid = np.arange(seen[start], last_hour + 1)
+    y = np.interp(grid, seen[start:], y_obs[start:])
     if len(y) < MIN_POINTS or float(np.nanstd(y)) < 1e-9:
-        return _fallback(device_id, y, last_ts, "constant" if len(y) else "empty")
-    hours = grid.hour.to_numpy()
+        return _fallback(device_id, y, last_hour, "constant")
+    hours = grid % 24
     profile = np.zeros(24)
     if len(y) >= 48:
         base = y.mean()
@@ -191,7 +196,7 @@ def fit_series(device_id: str, times: pd.Series, values: np.ndarray) -> dict:
             if best is None or aicc < best[0]:
                 best = (aicc, p, q, ar, ma, sigma2)
     if best is None:
-        return _fallback(device_id, y, last_ts, "no_fit")
+        return _fallback(device_id, y, last_hour, "no_fit")
     aicc, p, q, ar, ma, sigma2 = best
     resid = _residuals(z, ar, ma)
     keep = max(p, q, 1) + 1
@@ -199,7 +204,7 @@ def fit_series(device_id: str, times: pd.Series, values: np.ndarray) -> dict:
         "device_id": device_id, "status": "arima", "p": p, "d": d, "q": q,
         "ar": json.dumps([float(a) for a in ar]), "ma": json.dumps([float(m) for m in ma]),
         "mean": mean, "sigma2": float(sigma2), "aicc": float(aicc), "n_obs": int(len(y)),
-        "last_timestamp": last_ts, "seasonal": json.dumps([float(v) for v in profile]),
+        "last_hour": last_hour, "seasonal": json.dumps([float(v) for v in profile]),
         "tail_values": json.dumps([float(v) for v in x[-(keep + d):]]),
         "tail_residuals": json.dumps([float(v) for v in resid[-keep:]]),
     }
@@ -215,7 +220,7 @@ def forecast_model(model: dict, horizon: int = 6, confidence: float = 0.9) -> pd
     seasonal = json.loads(model["seasonal"]) or [0.0] * 24
     mean = float(model["mean"])
     sigma2 = max(float(model["sigma2"]), 0.0)
-    last = pd.Timestamp(model["last_timestamp"])
+    last = int(model["last_hour"])
     if model["status"] != "arima":
         level = x[-1] if x else float("nan")
         preds_x = [level] * horizon
@@ -243,34 +248,38 @@ def forecast_model(model: dict, horizon: int = 6, confidence: float = 0.9) -> pd
     var = sigma2 * np.cumsum(psi ** 2)
     rows = []
     for h in range(horizon):
-        ts = last + pd.Timedelta(hours=h + 1)
-        pred = float(preds_x[h] + seasonal[ts.hour])
+        hour = last + h + 1
+        pred = float(preds_x[h] + seasonal[hour % 24])
         half = float(zq * np.sqrt(var[h]))
-        rows.append((model["device_id"], ts, pred, pred - half, pred + half, float(confidence)))
-    return pd.DataFrame(rows, columns=["device_id", "forecast_timestamp", "predicted_temp",
+        rows.append((model["device_id"], hour, pred, pred - half, pred + half, float(confidence)))
+    return pd.DataFrame(rows, columns=["device_id", "forecast_hour", "predicted_temp",
                                        "lower_bound", "upper_bound", "confidence_level"])
 
 
 def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     device_id = pdf["device_id"].iloc[0]
-    times = pd.to_datetime(pdf["timestamp"], utc=True).dt.tz_localize(None)
-    values = pdf["value"].to_numpy(dtype=float)
+    hours, values = pdf["hour"].to_numpy(), pdf["value"].to_numpy(dtype=float)
     try:
-        model = fit_series(device_id, times, values)
+        model = fit_series(device_id, hours, values)
     except Exception as exc:
-        fallback = pd.Series(values, index=times).sort_index()
-        model = _fallback(device_id, fallback.to_numpy(), fallback.index[-1], f"error: {exc}"[:200])
+        order = np.argsort(hours)
+        model = _fallback(device_id, values[order], int(hours.max()), f"error: {exc}"[:200])
     return pd.DataFrame([model])
 
 
+def _with_time(rows: DataFrame, hour: str, time: str) -> DataFrame:
+    """Hours since 1970 as timestamps, which pandas can hold only up to 2262."""
+    return rows.select(*[F.timestamp_seconds(F.col(c) * 3600).alias(time) if c == hour else F.col(c) for c in rows.columns])
+
+
 def fit_forecasters(series: DataFrame) -> DataFrame:
-    """One model row per device from ``(device_id, timestamp, value)`` points."""
+    """One model row per device from ``(device_id, timestamp, value)`` points, one an hour."""
     from ..session import ship_package
     ship_package(series.sparkSession)
-    # A broken clock can report years that pandas times cannot hold.
-    points = (series.filter(F.year("timestamp").between(1700, 2200))
-              .select("device_id", "timestamp", F.col("value").cast("double")))
-    return points.groupBy("device_id").applyInPandas(_fit_group, MODEL_SCHEMA)
+    hour = F.floor(F.unix_seconds("timestamp") / 3600).alias("hour")
+    points = series.select("device_id", hour, F.col("value").cast("double"))
+    models = points.groupBy("device_id").applyInPandas(_fit_group, MODEL_SCHEMA)
+    return _with_time(models, "last_hour", "last_timestamp")
 
 
 def _forecast_batches(horizon: int, confidence: float):
@@ -294,4 +303,6 @@ def forecast(models: DataFrame, horizon: int = 6, confidence: float = 0.9) -> Da
     shuffle, each task forecasts the models it holds)."""
     from ..session import ship_package
     ship_package(models.sparkSession)
-    return models.mapInPandas(_forecast_batches(horizon, confidence), FORECAST_SCHEMA)
+    last_hour = F.floor(F.unix_seconds("last_timestamp") / 3600).alias("last_hour")
+    rows = models.select(*[last_hour if c == "last_timestamp" else c for c in models.columns])
+    return _with_time(rows.mapInPandas(_forecast_batches(horizon, confidence), FORECAST_SCHEMA), "forecast_hour", "forecast_timestamp")

@@ -58,6 +58,28 @@ def train_rise_classifier(spark: SparkSession, data_dir: str, as_of=AS_OF,
     return M.coefficient_table(model)
 
 
+REQUIRED = ["prediction_hour", "device_id", "created_at"]
+
+
+def append_prediction_runs(rows: DataFrame, predictions_path: str, refused_path: str) -> None:
+    """Append scoring runs to the stored predictions, each run (``created_at``) whole or not at all.
+
+    Unknown or missing columns refuse the whole batch with an error.  A run
+    with a null in a required column is recorded with the reason under
+    ``refused_path`` and does not hold up the others.  No rows write nothing.
+    """
+    missing = F.concat_ws(", ", *[F.when(F.count_if(F.col(c).isNull()) > 0, F.lit(c)) for c in REQUIRED])
+    runs = rows.groupBy("created_at").agg(F.count("*").alias("n_rows"), missing.alias("_missing")).persist()
+    try:
+        refused = runs.where("_missing != ''").select("created_at", "n_rows", F.concat(F.lit("null "), "_missing").alias("reason"))
+        storage.append_checked(refused, refused_path, refused.columns)
+        accepted = rows.join(runs.where("_missing = ''").select("created_at"), "created_at", "left_semi")
+        storage.append_checked(accepted.withColumn("created_date", F.to_date("created_at")), predictions_path,
+                               [*T.PREDICTION_COLUMNS, "created_date"], partition_by=["created_date"])
+    finally:
+        runs.unpersist()
+
+
 def score_predictions(spark: SparkSession, telemetry: DataFrame, weather: DataFrame, as_of,
                       reg_model: DataFrame, cls_model: DataFrame,
                       predictions_path: str) -> DataFrame | None:
@@ -80,8 +102,7 @@ def score_predictions(spark: SparkSession, telemetry: DataFrame, weather: DataFr
                 .join(F.broadcast(hours), "_k").select("device_id", F.inline("_h")))
         out = rows.select("prediction_hour", "device_id", "predicted_temp_c", "will_increase_6h",
                           ts_lit(as_of).alias("created_at"))
-        storage.append(out.withColumn("created_date", F.to_date("created_at")), predictions_path,
-                       partition_by=["created_date"], cluster_by=["device_id"])
+        append_prediction_runs(out, predictions_path, f"{predictions_path}_refused")
         return out
     finally:
         features.unpersist()

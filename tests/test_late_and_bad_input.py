@@ -7,9 +7,11 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from heatgrid import tables as T
 from heatgrid.operators import notify as N
-from heatgrid.operators.forecasting import fit_forecasters
+from heatgrid.operators.forecasting import fit_forecasters, forecast
 from heatgrid.operators.ingest import normalize_payloads
 from heatgrid.plans import ingest_jobs, notify_jobs, weather_jobs
 from heatgrid.session import runs_in_one_process
@@ -66,7 +68,12 @@ def test_bad_records_are_skipped(spark):
 def test_device_with_a_broken_clock(spark):
     hours = [("good", dt.datetime(2026, 5, 1) + dt.timedelta(hours=h), 20.0 + h % 5) for h in range(60)]
     series = spark.createDataFrame([*hours, ("bad", dt.datetime(2300, 1, 1), 20.0)], "device_id string, timestamp timestamp, value double")
-    assert [r.device_id for r in fit_forecasters(series).collect()] == ["good"]
+    jumped = [("jumped", dt.datetime(2026, 5, 1) + dt.timedelta(hours=h), 20.0 + h % 5) for h in range(60)]
+    series = series.union(spark.createDataFrame([*jumped, ("jumped", dt.datetime(2036, 1, 1), 21.0)], series.schema))
+    models = fit_forecasters(series)
+    assert {r.device_id: r.n_obs for r in models.collect()} == {"good": 60, "bad": 1, "jumped": 1}
+    rows = forecast(models).groupBy("device_id").agg(F.count("*"), F.min(F.col("forecast_timestamp").cast("string"))).collect()
+    assert {tuple(r) for r in rows} == {("good", 6, "2026-05-03 12:00:00"), ("bad", 6, "2300-01-01 01:00:00"), ("jumped", 6, "2036-01-01 01:00:00")}
 
 
 def test_one_bad_response_does_not_remove_another(spark, tmp_path):

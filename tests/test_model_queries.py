@@ -3,13 +3,17 @@ rows built by DuckDB from the reference SQL, and the forecast run's laws."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from heatgrid.operators.models import FEATURES
 from heatgrid.plans import analytics, model_jobs
 from heatgrid.plans.reference_sql import CLASSIFICATION_TRAINING_SET, REGRESSION_TRAINING_SET
+from heatgrid.sources import storage
 
 from .compare import duckdb_rows
 
@@ -89,3 +93,22 @@ def test_forecast_run_laws_on_stored_history(spark, sf001):
             assert r["confidence_level"] == 0.9
             widths.append(r["upper_bound"] - r["lower_bound"])
         assert all(b >= a - 1e-9 for a, b in zip(widths, widths[1:]))
+
+
+def test_scoring_runs_are_appended_whole_or_refused(spark, tmp_path):
+    stored, refused = str(tmp_path / "predictions"), str(tmp_path / "refused")
+    hours = [dt.datetime(2026, 5, 1, h) for h in range(4)]
+    rows = [(hours[0], "a", 20.0, True, hours[0]), (hours[1], "a", None, None, hours[0]),
+            (hours[0], "a", 20.0, True, hours[1]), (hours[1], None, 20.0, True, hours[1]), (None, None, 20.0, True, hours[2]),
+            (hours[0], "a", float("nan"), True, hours[3]), (hours[0], "a", 20.0, True, None)]
+    frame = spark.createDataFrame(rows, "prediction_hour timestamp, device_id string, predicted_temp_c double, "
+                                        "will_increase_6h boolean, created_at timestamp")
+    model_jobs.append_prediction_runs(frame.limit(0), stored, refused)
+    assert not storage.path_exists(spark, stored) and not storage.path_exists(spark, refused)
+    for _ in range(2):
+        model_jobs.append_prediction_runs(frame, stored, refused)
+    assert sorted(r.created_at for r in spark.read.parquet(stored).collect()) == [hours[0]] * 4 + [hours[3]] * 2
+    reasons = {(r.created_at, r.n_rows, r.reason) for r in spark.read.parquet(refused).collect()}
+    assert reasons == {(hours[1], 2, "null device_id"), (hours[2], 1, "null prediction_hour, device_id"), (None, 1, "null created_at")}
+    with pytest.raises(ValueError):
+        model_jobs.append_prediction_runs(frame.withColumn("model", F.lit(1)), stored, refused)
