@@ -17,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -80,21 +81,36 @@ def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
                                              names=["node", "start", "hash"])
 
 
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the overlapping and touching spans listed for each text."""
+    stride = 1 << 40  # more than any text's length, so that spans of different texts never touch
+    for batch in batches:
+        spans, row = batch.column(1).flatten(), pc.list_parent_indices(batch.column(1)).to_numpy() * stride
+        start, end = (spans.field(k).to_numpy(zero_copy_only=False).astype(np.int64) + row for k in (0, 1))
+        order = np.argsort(start)
+        start, reach = start[order], np.maximum.accumulate(end[order])
+        first = np.flatnonzero(np.append(True, start[1:] > reach[:-1])[:len(start)])
+        last = np.append(first[1:], len(start))[:len(first)] - 1
+        sides = [pa.array(side % stride, pa.int32()) for side in (start[first], reach[last])]
+        ends = np.searchsorted(start[first] // stride, np.arange(len(batch) + 1))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(sides, names=["start", "end"]))],
+            names=["node", "spans"])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the spans beside a text out of its bytes."""
     for batch in batches:
         kept, removed, spans = [], [], []
         for text, own in zip(batch.column(1), batch.column(2), strict=True):
-            data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
-            edge = np.zeros(len(data) + 1, np.int64)
-            if own.as_py():
-                low, high = np.array([[s["start"], s["end"]] for s in own.as_py()]).T
-                np.add.at(edge, low, 1)
-                np.add.at(edge, high, -1)
-            gone = np.cumsum(edge[:-1]) > 0
-            kept.append(data[~gone].tobytes())
-            removed.append(int(gone.sum()))
-            spans.append(int((gone & ~np.append(False, gone[:-1])).sum()) if len(gone) else 0)
+            data, at, pieces = memoryview((text.as_py() or "").encode()), 0, []
+            own = own.as_py() or []
+            for span in own:
+                pieces.append(data[at:span["start"]])
+                at = span["end"]
+            kept.append(b"".join([*pieces, data[at:]]))
+            removed.append(len(data) - len(kept[-1]))
+            spans.append(len(own))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([len(k) + r for k, r in zip(kept, removed, strict=True)], pa.int64()),
              pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary()),
@@ -135,10 +151,10 @@ def remove_repeats(documents: DataFrame, length: int = 200, id_column: str = "do
     windows = one_text.join(compared, "node").mapInArrow(partial(_windows, length=length), "node long, start long, hash long")
     single = repeated(windows, "hash")
 
-    spans = (whole.select("node", "start", (F.col("start") + F.col("n") - 1 + length).alias("end"))
-             .union(single.select("node", "start", F.col("start") + length))
+    spans = (whole.select("node", F.col("start").cast("int").alias("start"), (F.col("start") + F.col("n") - 1 + length).cast("int").alias("end"))
+             .union(single.select("node", F.col("start").cast("int"), (F.col("start") + length).cast("int")))
              .groupBy("node").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    spans = staged(spans, f"{folder}/spans")
+    spans = staged(spans.mapInArrow(_merged, "node long, spans array<struct<start:int,end:int>>"), f"{folder}/spans")
     kind = dict(spans.dtypes)["spans"]
     touched = matching(rows, spans, "node").join(spans, "node").select("id", "text", "spans")
     others = (matching(rows, spans, "node", "left_anti")
