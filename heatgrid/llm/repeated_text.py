@@ -5,8 +5,10 @@ repeats need to line up.  Every window of that length is represented by its
 anchor, the 32-byte gram in it with the least hash: equal windows have equal
 anchors.  Windows in a row with one anchor form a run, about one for 85 bytes.
 Runs whose anchor occurs once hold nothing repeated; runs with equal text are
-repeated as a whole; only in the rest, the edges of repeated passages, are
-windows compared one by one.  All comparisons are shuffled by hash.
+repeated as a whole.  The rest, the edges of repeated passages, are cut into
+blocks of 16 windows at fixed distances from the anchor and compared alike, by
+the bytes that all windows of a block share; what is still mixed is compared
+window by window.  All comparisons are shuffled by hash.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from heatgrid.llm.text_kernels import RangeHash, byte_slices, mixed
 from heatgrid.session import run_folder, ship_package
 
 GRAM = 32
+BLOCK = 16
+RUN = "node long, anchor long, run long, start long, n long, place long"
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -39,7 +43,7 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Runs of windows with one anchor: node, anchor, hash of the run's text, first window, windows."""
+    """Runs of windows with one anchor: node, anchor, hash of the run's text, first window, windows, the anchor's place."""
     for batch in batches:
         for row, data, offsets in byte_slices(batch.column(1)):
             if len(data) < length:
@@ -67,18 +71,40 @@ def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
             run = mixed(text(begin, end - 1 + length) + (place - begin).astype(np.uint64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(of + row)), pa.array(grams[place].view(np.int64)), pa.array(run.view(np.int64)),
-                 pa.array(begin - offsets[of]), pa.array(end - begin)], names=["node", "anchor", "run", "start", "n"])
+                 pa.array(begin - offsets[of]), pa.array(end - begin), pa.array(place - offsets[of])],
+                names=["node", "anchor", "run", "start", "n", "place"])
 
 
-def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Hash of each single window of the runs listed beside a text."""
+def _listed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
+    """Node and bytes of each text, with the start, number of windows and anchor's place of the runs listed beside it."""
     for batch in batches:
-        for node, text, runs in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
-            data = np.frombuffer(text.as_py().encode(), np.uint8)
-            start = np.concatenate([np.arange(r["start"], r["start"] + r["n"]) for r in runs])
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(start), node)), pa.array(start),
-                                              pa.array(RangeHash(data)(start, start + length).view(np.int64))],
-                                             names=["node", "start", "hash"])
+        for node, text, runs in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
+            yield node, np.frombuffer(text.as_py().encode(), np.uint8), [runs.values.field(k).to_numpy() for k in range(3)]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The listed runs as blocks, in the form of runs: the bytes that a block's windows share stand for its anchor."""
+    for node, data, (start, n, place) in _listed_runs(batches):
+        nearest, farthest = (place - start - n + 1) // BLOCK, (place - start) // BLOCK
+        of = np.repeat(np.arange(len(start)), farthest - nearest + 1)
+        number = np.arange(len(of)) - np.searchsorted(of, of) + nearest[of]
+        last = place[of] - number * BLOCK
+        low, high = np.maximum(start[of], last - BLOCK + 1), np.minimum(start[of] + n[of] - 1, last)
+        text, salt = RangeHash(data), number.astype(np.uint64)
+        shared = mixed(text(last, last - BLOCK + 1 + length) + salt)
+        whole = mixed(text(low, high + length) + (last - low).astype(np.uint64))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(of), node)), *(pa.array(h.view(np.int64)) for h in (shared, whole)), pa.array(low), pa.array(high - low + 1), pa.array(last)],
+            names=["node", "anchor", "run", "start", "n", "place"])
+
+
+def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Hash of each single window of the listed runs."""
+    for node, data, (first, n, _) in _listed_runs(batches):
+        start = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(start), node)), pa.array(start),
+                                          pa.array(RangeHash(data)(start, start + length).view(np.int64))],
+                                         names=["node", "start", "hash"])
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,22 +160,27 @@ def remove_repeats(documents: DataFrame, length: int = 200, id_column: str = "do
     rows = documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("node"), F.col(text_column).alias("text"))
     long = rows.where(F.octet_length("text") >= length).select("node", "text")
 
-    def repeated(df: DataFrame, key: str) -> DataFrame:
-        # A text has some forty runs on average, so even a passage in every text puts few of all rows under one key.
-        return df.withColumn("uses", F.count("*").over(Window.partitionBy(key))).where("uses > 1").drop("uses")
-
-    runs = long.mapInArrow(partial(_runs, length=length), "node long, anchor long, run long, start long, n long")
-    runs = staged(repeated(runs, "anchor"), f"{folder}/runs")
-    texts = staged(runs.groupBy("anchor", "run").agg(F.count("*").alias("copies"), F.min(F.struct("node", "start", "n")).alias("one")),
-                   f"{folder}/texts")
-    whole = runs.join(texts.where("copies > 1").select("anchor", "run"), ["anchor", "run"], "left_semi")
-    # One run of each text is enough to compare the windows of runs without a copy.
-    edges = texts.groupBy("anchor").agg(F.count("*").alias("texts"), F.min("copies").alias("least")).where("texts > 1 and least = 1")
-    compared = staged(texts.join(edges, "anchor", "left_semi").select("one.*").groupBy("node")
-                      .agg(F.collect_list(F.struct("start", "n")).alias("runs")), f"{folder}/compared")
-    one_text = matching(long, compared, "node").groupBy("node").agg(F.first("text").alias("text"))
-    windows = one_text.join(compared, "node").mapInArrow(partial(_windows, length=length), "node long, start long, hash long")
-    single = repeated(windows, "hash")
+    def compared(runs: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        """Runs that are repeated as a whole, and the texts with their runs that may be in part."""
+        runs = staged(runs, f"{folder}/{name}")
+        texts = staged(runs.groupBy("anchor", "run").agg(F.count("*").alias("copies"), F.min(F.struct("node", "start", "n", "place")).alias("one")),
+                       f"{folder}/{name}-texts")
+        whole = runs.join(texts.where("copies > 1").select("anchor", "run"), ["anchor", "run"], "left_semi")
+        # One run of each text is enough to compare with runs that have no copy.
+        edges = texts.groupBy("anchor").agg(F.count("*").alias("texts"), F.min("copies").alias("least")).where("texts > 1 and least = 1")
+        mixed_runs = staged(texts.join(edges, "anchor", "left_semi").select("one.*").groupBy("node")
+                            .agg(F.collect_list(F.struct("start", "n", "place")).alias("runs")), f"{folder}/{name}-mixed")
+        one_text = matching(long, mixed_runs, "node").groupBy("node").agg(F.first("text").alias("text"))
+        return whole, one_text.join(mixed_runs, "node")
+
+    runs = long.mapInArrow(partial(_runs, length=length), RUN)
+    # Counted before rows are shuffled, so a passage in a third of all texts doesn't fill one task.
+    anchors = staged(runs.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1"), f"{folder}/anchors")
+    whole, rest = compared(matching(runs, anchors, "anchor"), "runs")
+    blocks, rest = compared(rest.mapInArrow(partial(_blocks, length=length), RUN), "blocks")
+    whole = whole.union(blocks)
+    windows = rest.mapInArrow(partial(_windows, length=length), "node long, start long, hash long")
+    single = windows.withColumn("uses", F.count("*").over(Window.partitionBy("hash"))).where("uses > 1")
 
     spans = (whole.select("node", F.col("start").cast("int").alias("start"), (F.col("start") + F.col("n") - 1 + length).cast("int").alias("end"))
              .union(single.select("node", F.col("start").cast("int"), (F.col("start") + length).cast("int")))
