@@ -30,6 +30,7 @@ from heatgrid.session import run_folder, ship_package
 
 GRAM = 32
 BLOCK = 16
+SLICE_BYTES = 1 << 20  # of texts whose windows are in memory at once
 RUN = "node long, anchor long, run long, start long, n long, place long"
 
 
@@ -45,7 +46,7 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Runs of windows with one anchor: node, anchor, hash of the run's text, first window, windows, the anchor's place."""
     for batch in batches:
-        for row, data, offsets in byte_slices(batch.column(1)):
+        for row, data, offsets in byte_slices(batch.column(1), SLICE_BYTES):
             if len(data) < length:
                 continue
             text = RangeHash(data)
