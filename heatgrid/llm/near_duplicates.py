@@ -7,14 +7,17 @@ longest length at which the trees together find the wanted share of the pairs
 at the threshold.  At either length a branch is compared with one member, the
 hub, that shares most branches with others, and what proves alike becomes one
 class.  At last, all pairs of a branch are compared whose texts are still in
-different classes.  A pair counts only if the exact
+different classes, unless their sketches rule the pair out.  A text's sketch
+keeps, for 1,024 cells, whether an odd number of its shingles falls in each; two
+texts differ in at least as many shingles as their sketches in cells, so no pair
+at the threshold is lost.  A pair counts only if the exact
 similarity of its whole texts reaches the threshold.  Links are counted over
 all pairs of different texts of a class, block by block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -29,6 +32,7 @@ from heatgrid.session import run_folder, ship_package
 
 TREES = 16
 LONGEST = 6
+SKETCH_WORDS = 16  # of 64 cells each
 BLOCK = 256  # texts of a class that are compared with another such block at once
 CELLS = 1 << 22  # entries of a block's matrix of texts and shingles
 
@@ -39,15 +43,25 @@ def prefix_length(similarity: float, recall: float, trees: int = TREES) -> int:
     return max(found, default=1)
 
 
+def _lists(columns: Sequence[np.ndarray]) -> pa.Array:
+    """One list per row from equally long columns."""
+    flat = np.stack(columns, 1).ravel().view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, len(columns)), pa.int32()), pa.array(flat))
+
+
 def _signatures(batches: Iterator[pa.RecordBatch], shortest: int, words: int) -> Iterator[pa.RecordBatch]:
-    """Per text with words, the hashes of its signatures' shortest and longest prefixes."""
+    """Per text with words, the hashes of its signatures' shortest and longest prefixes, its number of shingles and sketch."""
     factors = mixed(np.arange(1, TREES * LONGEST + 1, dtype=np.uint64)) | np.uint64(1)
     for batch in batches:
         for row, data, offsets in byte_slices(batch.column(1)):
             grams, of = shingles(data, offsets, words)
             if not len(grams):
                 continue
-            rows, first = np.unique(of, return_index=True)
+            order = np.lexsort((grams, of))
+            grams, of = grams[order], of[order]
+            fresh = np.append(True, (grams[1:] != grams[:-1]) | (of[1:] != of[:-1]))
+            grams, of = grams[fresh], of[fresh]
+            rows, first, sizes = np.unique(of, return_index=True, return_counts=True)
             trees = []
             for tree in range(TREES):
                 prefix, at = np.full(len(rows), tree, np.uint64), {}
@@ -55,12 +69,11 @@ def _signatures(batches: Iterator[pa.RecordBatch], shortest: int, words: int) ->
                     least = np.minimum.reduceat(grams * factors[tree * LONGEST + k], first)
                     prefix = at[k + 1] = mixed(prefix * np.uint64(31) + least)
                 trees.append((at[shortest], at[LONGEST]))
-            for name, k in (("short", 0), ("long", 1)):
-                flat = np.stack([t[k] for t in trees], 1).ravel().view(np.int64)
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, TREES), pa.int32()), pa.array(flat))
-                short, long = (lists, None) if k == 0 else (short, lists)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows + row)), short, long],
-                                             names=["node", "short", "long"])
+            cell, bit = grams >> np.uint64(60), np.uint64(1) << (grams >> np.uint64(54) & np.uint64(63))
+            sketch = [np.bitwise_xor.reduceat(np.where(cell == k, bit, np.uint64(0)), first) for k in range(SKETCH_WORDS)]
+            short, long = zip(*trees, strict=True)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows + row)), _lists(short), _lists(long), pa.array(sizes), _lists(sketch)],
+                                             names=["node", "short", "long", "size", "sketch"])
 
 
 def _similarities(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -174,7 +187,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8, words:
     signatures = staged(
         rows.select("node", "text")
         .mapInArrow(partial(_signatures, shortest=prefix_length(similarity, recall), words=words),
-                    "node long, short array<long>, long array<long>").dropDuplicates(["node"]), f"{folder}/signatures")
+                    "node long, short array<long>, long array<long>, size long, sketch array<long>").dropDuplicates(["node"]), f"{folder}/signatures")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         pairs = staged(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), f"{folder}/{name}")
@@ -208,8 +221,13 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8, words:
     main = (members.groupBy("branch", "class").agg(F.count("*").alias("n")).groupBy("branch")
             .agg(F.max_by("class", F.struct("n", "class")).alias("main"), F.count("*").alias("classes")).where("classes > 1"))
     apart = staged(members.join(main.drop("classes"), "branch"), f"{folder}/apart")
-    others = apart.where("class != main").select("branch", F.col("node").alias("a"), F.col("class").alias("class_a"))
-    pairs = (others.join(apart.withColumnRenamed("node", "b"), "branch").where("class != class_a and (class = main or a < b)"))
+    apart = apart.join(signatures.select("node", "size", "sketch"), "node")
+    others = apart.where("class != main").select("branch", *[F.col(c).alias(f"{c}_a") for c in ("node", "class", "size", "sketch")])
+    differ = sum((F.bit_count(F.get("sketch", F.lit(k)).bitwiseXOR(F.get("sketch_a", F.lit(k)))) for k in range(SKETCH_WORDS)), F.lit(0))
+    # Of s shingles in all, two texts at the threshold differ in at most s * (1 - similarity) / (1 + similarity).
+    possible = differ * (1 + similarity) <= (F.col("size") + F.col("size_a")) * (1 - similarity) + 1e-6
+    pairs = (others.join(apart, "branch").where(F.expr("class != class_a and (class = main or node_a < node)") & possible)
+             .select(F.col("node_a").alias("a"), F.col("node").alias("b")))
     links = links.union(verified(pairs, "rest"))
 
     classes = components(links)
