@@ -19,10 +19,16 @@ from heatgrid.llm.toxicity import fit_toxicity, score_toxicity
 from heatgrid.session import run_folder
 
 
+def keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Every row with a ``key`` of its own, whatever its id: key, doc_id, text, and all columns in ``row``."""
+    rows = docs.select(F.monotonically_increasing_id().alias("key"), "doc_id", "text", F.struct("*").alias("row"))
+    return staged(rows, run_folder(spark, "numbered"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose toxicity score is at least 0.5."""
-    model = fit_toxicity(docs, table(spark, sf_dir, "labels").where(~held_out()))
-    scored = score_toxicity(docs.withColumn("row", F.struct(*docs.columns)), model, id_column="row")
+    model = fit_toxicity(docs.select("doc_id", "text"), table(spark, sf_dir, "labels").where(~held_out()))
+    scored = score_toxicity(docs.select("text", F.struct("*").alias("row")), model, id_column="row")
     return scored.where("score < 0.5").select("row.*")
 
 
@@ -34,20 +40,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near duplicates, the one with the least id.
 
-    Every row has a key of its own, so ids may be repeated or missing; a
-    document with an id is kept before one without.
+    Ids may be repeated or missing; a document with an id is kept before one without.
     """
-    rows = staged(docs.withColumn("row", F.monotonically_increasing_id()), run_folder(spark, "numbered"))
-    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
-    classes = near_duplicate_classes(rows.select(key.alias("key"), "text"), id_column="key", count_links=False)
-    kept = classes.where("key.row = class_id.row").select("key.row")
-    return rows.join(kept, "row", "left_semi").select(*docs.columns)
+    rows = keyed(spark, docs)
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
+    classes = near_duplicate_classes(rows.select(order.alias("order"), "text"), id_column="order", count_links=False)
+    kept = classes.where("order.key = class_id.key").select("order.key")
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    found = benchmark_occurrences(docs, table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a benchmark item; each row is judged by its own text, whatever its id."""
+    rows = keyed(spark, docs)
+    found = benchmark_occurrences(rows.select("key", "text"), table(spark, sf_dir, "benchmark"), id_column="key")
+    return rows.join(found.select("key").distinct(), "key", "left_anti").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -36,6 +36,8 @@ def _grams(data: np.ndarray) -> np.ndarray:
     eight = np.ndarray((len(data) - 7,), "<u8", np.ascontiguousarray(data), strides=(1,))
     return mixed(eight[:n] * np.uint64(0x9E3779B97F4A7C15) + eight[Q - 8:])
 
+HITS_AT_ONCE = 1 << 20  # pairs of places in a text and an item that are in memory at once
+
 
 class Items:
     """The q-gram index of one block of benchmark items (lower-case bytes)."""
@@ -62,18 +64,33 @@ class Items:
         slot = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
         hit = self.grams[slot] == grams[at]
         at, slot = at[hit], slot[hit]
+        # All places of an occurrence lie within ``reach``, so each is whole in one of the overlapping windows.
+        reach = 2 * (max(map(len, self.texts)) + 2 * int(self.edits.max()) + 1)
+        sums, low, found = np.cumsum(self.count[slot]), 0, []
+        while low < len(at):
+            high = max(np.searchsorted(sums, sums[low] + HITS_AT_ONCE), np.searchsorted(at, at[low] + 2 * reach))
+            found.append(self._bands(at[low:high], slot[low:high], offsets))
+            low = len(at) if high >= len(at) else max(low + 1, int(np.searchsorted(at, at[high] - reach)))
+        return np.unique(np.concatenate([np.zeros((0, 3), np.int64), *found]), axis=0)
+
+    def _bands(self, at: np.ndarray, slot: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Pairs of neighbouring bands that share enough grams with an item; a place of the item counts once in each."""
         n = self.count[slot]
-        entry = np.repeat(self.first[slot] - np.concatenate(([0], np.cumsum(n)[:-1])), n) + np.arange(n.sum()) if len(n) else n
+        entry = np.repeat(self.first[slot] - np.cumsum(n) + n, n) + np.arange(n.sum())
         at, item = np.repeat(at, n), self.item[entry]
         row = np.searchsorted(offsets, at, "right") - 1
         longest = max(map(len, self.texts))
         cell = (at - self.place[entry] + longest) // (2 * self.edits[item] + 1)
-        key, shared = np.unique(((row * len(self.texts) + item) << 32) + cell, return_counts=True)
-        beside = np.append(key[1:] == key[:-1] + 1, False)[:len(key)]
-        both = shared + np.where(beside, np.append(shared[1:], 0)[:len(key)], 0)
-        pair, cell = key >> 32, key & 0xFFFFFFFF
+        # Each hit counts in its band joined with the next one and with the one before.
+        key = ((row * len(self.texts) + item) << 32) + cell + 1
+        key, entry = np.concatenate([key, key - 1]), np.concatenate([entry, entry])
+        order = np.lexsort((entry, key))
+        key, entry = key[order], entry[order]
+        key = key[np.append(True, (key[1:] != key[:-1]) | (entry[1:] != entry[:-1]))[:len(key)]]
+        key, shared = np.unique(key, return_counts=True)
+        pair, cell = key >> 32, (key & 0xFFFFFFFF) - 1
         item = pair % len(self.texts)
-        keep = both >= self.least[item]
+        keep = shared >= self.least[item]
         return np.stack([pair // len(self.texts), item, cell * (2 * self.edits[item] + 1) - longest], 1)[keep]
 
 

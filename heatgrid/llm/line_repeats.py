@@ -107,9 +107,9 @@ def without_repeated_lines(documents: DataFrame, edits: int = 2, id_column: str
     empty, and a null text stays null.
     """
     gone = (line_classes(documents, edits, id_column, text_column).where("not is_first")
-            .groupBy("doc").agg(F.collect_set("line_no").alias("_gone")))
-    key = F.xxhash64(id_column, text_column)
-    kept = F.array_join(F.filter(F.split(text_column, "\n"), lambda _, i: ~F.array_contains("_gone", i)), "\n")
-    return (documents.withColumn("_doc", key).join(gone.withColumnRenamed("doc", "_doc"), "_doc", "left")
-            .withColumn(text_column, F.when(F.col("_gone").isNull(), F.col(text_column)).otherwise(kept))
-            .select(*documents.columns))
+            .groupBy("doc").agg(F.collect_set("line_no").alias("gone")))
+    rows = documents.select(F.xxhash64(id_column, text_column).alias("doc"), F.col(text_column).alias("text"), F.struct("*").alias("row"))
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
+    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept)
+    return (rows.join(gone, "doc", "left")
+            .select(*[(text if c == text_column else F.col("row").getField(c)).alias(c) for c in documents.columns]))

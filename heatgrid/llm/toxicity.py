@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from heatgrid.llm.staging import staged
 from heatgrid.llm.text_kernels import RangeHash, byte_slices, mixed, words
@@ -181,5 +182,6 @@ def score_toxicity(documents: DataFrame, model: Model, id_column: str = "doc_id"
     ship_package(spark)
     rows = documents.select(F.col(id_column).alias("id"), F.lower(text_column).alias("text"))
     sent = spark.sparkContext.broadcast(model)
-    return (rows.mapInArrow(partial(_score, model=sent), f"id {dict(rows.dtypes)['id']}, score double")
+    schema = StructType([rows.schema["id"], StructField("score", DoubleType())])
+    return (rows.mapInArrow(partial(_score, model=sent), schema)
             .withColumnRenamed("id", id_column))
