@@ -19,12 +19,6 @@ from heatgrid.llm.toxicity import fit_toxicity, score_toxicity
 from heatgrid.session import run_folder
 
 
-def keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Every row with a ``key`` of its own, whatever its id: key, doc_id, text, and all columns in ``row``."""
-    rows = docs.select(F.monotonically_increasing_id().alias("key"), "doc_id", "text", F.struct("*").alias("row"))
-    return staged(rows, run_folder(spark, "numbered"))
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose toxicity score is at least 0.5."""
     model = fit_toxicity(docs.select("doc_id", "text"), table(spark, sf_dir, "labels").where(~held_out()))
@@ -42,17 +36,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Ids may be repeated or missing; a document with an id is kept before one without.
     """
-    rows = keyed(spark, docs)
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
-    classes = near_duplicate_classes(rows.select(order.alias("order"), "text"), id_column="order", count_links=False)
+    rows = staged(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), run_folder(spark, "numbered"))
+    order = F.struct(F.col("row.doc_id").isNull().alias("no_id"), "row.doc_id", "key")
+    classes = near_duplicate_classes(rows.select(order.alias("order"), "row.text"), id_column="order", count_links=False)
     kept = classes.where("order.key = class_id.key").select("order.key")
     return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item; each row is judged by its own text, whatever its id."""
-    rows = keyed(spark, docs)
-    found = benchmark_occurrences(rows.select("key", "text"), table(spark, sf_dir, "benchmark"), id_column="key")
+    rows = docs.select(F.xxhash64("text").alias("key"), F.struct("*").alias("row"))
+    found = benchmark_occurrences(rows.select("key", "row.text"), table(spark, sf_dir, "benchmark"), id_column="key")
     return rows.join(found.select("key").distinct(), "key", "left_anti").select("row.*")
 
 
