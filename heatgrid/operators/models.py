@@ -14,12 +14,15 @@ sums factor into per-hour sums of each side,
     sum_pairs a b' = (sum_r a)(sum_w b)',   sum_pairs a a' = W_h sum_r a a',
 
 so readings and revisions are aggregated per hour separately (partial
-aggregates, no shuffle of raw pairs) and only a 6 x 6 system reaches the
-driver, where it is solved by least squares with minimum norm.
+aggregates, no shuffle of raw pairs) and only one small matrix for each day
+reaches the driver, where the days are added up and solved by least squares
+with minimum norm.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -79,74 +82,70 @@ def fit_linear(training: DataFrame, label: str = "label") -> DataFrame:
     return _model_table(spark, _solve(xtx, xty), means, n)
 
 
-def fit_linear_by_hour(readings: DataFrame, weather: DataFrame) -> DataFrame:
-    """Least squares on every (reading, revision of its hour) pair, from per-hour sums.
+MOMENTS = ["one", *[c for f in FEATURES for c in (f, f"no_{f}")], "label"]
+
+
+def _moment_terms(features: list[str]) -> dict[str, Column]:
+    """Each feature as two numbers: its value, zero if missing, and whether it is missing."""
+    terms = {}
+    for f in features:
+        c = F.col(f).cast("double")
+        terms[f] = F.when(_valid(c), c).otherwise(F.lit(0.0))
+        terms[f"no_{f}"] = F.when(_valid(c), F.lit(0.0)).otherwise(F.lit(1.0))
+    return terms
+
+
+def pair_moments(readings: DataFrame, weather: DataFrame) -> dict[date, np.ndarray]:
+    """Sums of products over all (reading, revision of its hour) pairs of each UTC day.
 
     ``readings``: ``_hour``, the reading features and ``label``; ``weather``:
     ``_whour`` and the weather features.  Rows with a null or NaN label are
-    dropped; every remaining pair counts once.
+    dropped.  A day's matrix is indexed by ``MOMENTS``.  Missing values are
+    counted beside the sums, so that the matrices of any days can be added up
+    and fitted with the means of just those days.
     """
-    spark = readings.sparkSession
-    r = readings.filter(_valid(F.col("label").cast("double")))
-    r_cols = {f: F.col(f).cast("double") for f in READING_FEATURES}
-    w_cols = {f: F.col(f).cast("double") for f in WEATHER_FEATURES}
-
-    # Pass 1: counts and feature means over the pairs.
-    r1 = r.groupBy("_hour").agg(F.count(F.lit(1)).alias("_R"), *[
-        x for f, c in r_cols.items() for x in (
-            F.sum(F.when(_valid(c), c)).alias(f"_s_{f}"), F.sum(_valid(c).cast("long")).alias(f"_n_{f}"))])
-    w1 = weather.groupBy(F.col("_whour").alias("_hour")).agg(F.count(F.lit(1)).alias("_W"), *[
-        x for f, c in w_cols.items() for x in (
-            F.sum(F.when(_valid(c), c)).alias(f"_s_{f}"), F.sum(_valid(c).cast("long")).alias(f"_n_{f}"))])
-    j1 = r1.join(w1, "_hour")
-    aggs = [F.sum(F.col("_R") * F.col("_W")).alias("n")]
-    for f in READING_FEATURES:
-        aggs += [F.sum(F.col("_W") * F.col(f"_s_{f}")).alias(f"s_{f}"),
-                 F.sum(F.col("_W") * F.col(f"_n_{f}")).alias(f"c_{f}")]
-    for f in WEATHER_FEATURES:
-        aggs += [F.sum(F.col("_R") * F.col(f"_s_{f}")).alias(f"s_{f}"),
-                 F.sum(F.col("_R") * F.col(f"_n_{f}")).alias(f"c_{f}")]
-    m = j1.agg(*aggs).first()
-    n = int(m["n"] or 0)
-    means = {f: (m[f"s_{f}"] / m[f"c_{f}"] if m[f"c_{f}"] else 0.0) for f in FEATURES}
-
-    # Pass 2: sums of products of the imputed features, per hour and side.
-    a = {"one": F.lit(1.0), **{f: _filled(f, means[f]) for f in READING_FEATURES}}
-    b = {f: _filled(f, means[f]) for f in WEATHER_FEATURES}
-    y = F.col("label").cast("double")
-    an, bn = list(a), list(b)
-    r2 = r.groupBy("_hour").agg(
-        *[F.sum(a[p] * a[q]).alias(f"aa_{p}_{q}") for i, p in enumerate(an) for q in an[i:]],
-        *[F.sum(a[p] * y).alias(f"ay_{p}") for p in an])
-    w2 = weather.groupBy(F.col("_whour").alias("_hour")).agg(
-        F.count(F.lit(1)).alias("_W"),
-        *[F.sum(b[p]).alias(f"b_{p}") for p in bn],
-        *[F.sum(b[p] * b[q]).alias(f"bb_{p}_{q}") for i, p in enumerate(bn) for q in bn[i:]])
-    j2 = r2.join(w2, "_hour")
-    W, R = F.col("_W"), F.col("aa_one_one")
-    sums = {}
-    for i, p in enumerate(an):
-        for q in an[i:]:
-            sums[(p, q)] = F.sum(W * F.col(f"aa_{p}_{q}"))
-        for q in bn:
-            sums[(p, q)] = F.sum(F.col(f"aa_one_{p}" if p != "one" else "aa_one_one") * F.col(f"b_{q}"))
-        sums[(p, "y")] = F.sum(W * F.col(f"ay_{p}"))
-    for i, p in enumerate(bn):
-        for q in bn[i:]:
-            sums[(p, q)] = F.sum(R * F.col(f"bb_{p}_{q}"))
-        sums[(p, "y")] = F.sum(F.col(f"b_{p}") * F.col("ay_one"))
-    keys = list(sums)
-    s = j2.agg(*[sums[k].alias(f"m{i}") for i, k in enumerate(keys)]).first()
-    got = {k: (s[f"m{i}"] or 0.0) for i, k in enumerate(keys)}
-    order = ["one"] + FEATURES
-    k = len(order)
-    xtx = np.zeros((k, k))
-    xty = np.zeros(k)
-    for i, p in enumerate(order):
-        xty[i] = got[(p, "y")]
-        for j, q in enumerate(order):
-            xtx[i, j] = got.get((p, q), got.get((q, p), 0.0))
-    return _model_table(spark, _solve(xtx, xty), means, n)
+    a = {"one": F.lit(1.0), **_moment_terms(READING_FEATURES), "label": F.col("label").cast("double")}
+    b = _moment_terms(WEATHER_FEATURES)
+
+    def products(terms: dict[str, Column], side: str) -> list[Column]:
+        names = list(terms)
+        return [F.sum(terms[p] * terms[q]).alias(f"{side}_{p}_{q}") for i, p in enumerate(names) for q in names[i:]]
+
+    r = readings.where(_valid(F.col("label").cast("double"))).groupBy("_hour").agg(*products(a, "r"))
+    w = weather.groupBy(F.col("_whour").alias("_hour")).agg(*products({"one": F.lit(1.0), **b}, "w"))
+    sums = {(p, q): F.sum(F.col("w_one_one") * F.col(f"r_{p}_{q}")) for i, p in enumerate(a) for q in list(a)[i:]}
+    sums |= {(p, q): F.sum(F.col(f"r_one_{p}") * F.col(f"w_one_{q}")) for p in a for q in b}
+    sums |= {(p, q): F.sum(F.col("r_one_one") * F.col(f"w_{p}_{q}")) for i, p in enumerate(b) for q in list(b)[i:]}
+    days = r.join(w, "_hour").groupBy(F.to_date("_hour").alias("day")).agg(*[s.alias(f"m{k}") for k, s in enumerate(sums.values())])
+    found = {}
+    for row in days.collect():
+        m = found[row["day"]] = np.zeros((len(MOMENTS), len(MOMENTS)))
+        for k, (p, q) in enumerate(sums):
+            i, j = MOMENTS.index(p), MOMENTS.index(q)
+            m[i, j] = m[j, i] = row[f"m{k}"]
+    return found
+
+
+def solve_moments(m: np.ndarray) -> tuple[np.ndarray, dict[str, float]]:
+    """Coefficients, intercept first, and feature means of the least squares fit to summed moments."""
+    at, n = MOMENTS.index, m[0, 0]
+    known = {f: n - m[0, at(f"no_{f}")] for f in FEATURES}
+    means = {f: m[0, at(f)] / known[f] if known[f] else 0.0 for f in FEATURES}
+    imputed = np.zeros((len(MOMENTS), len(FEATURES) + 1))
+    imputed[0, 0] = 1.0
+    for k, f in enumerate(FEATURES, 1):
+        imputed[at(f), k], imputed[at(f"no_{f}"), k] = 1.0, means[f]
+    return _solve(imputed.T @ m @ imputed, imputed.T @ m[:, at("label")]), means
+
+
+def fit_linear_by_hour(readings: DataFrame, weather: DataFrame) -> DataFrame:
+    """Least squares on every (reading, revision of its hour) pair, from per-hour sums.
+
+    Takes the two sides as ``pair_moments`` does; every pair counts once.
+    """
+    total = sum(pair_moments(readings, weather).values(), np.zeros((len(MOMENTS), len(MOMENTS))))
+    coef, means = solve_moments(total)
+    return _model_table(readings.sparkSession, coef, means, round(total[0, 0]))
 
 
 def fit_logistic(training: DataFrame, label: str = "label", max_iter: int = 200,

@@ -234,7 +234,12 @@ def forecast_features(weather: DataFrame, as_of, hours: int = 24) -> DataFrame:
     latest = latest_weather_revision(weather, ts_lit(as_of))
     window = latest.filter((F.col("forecast_hour") > ts_lit(as_of))
                            & (F.col("forecast_hour") <= ts_lit(plus(as_of, hours=hours))))
-    return calendar_features(window.withColumnRenamed("forecast_hour", "prediction_hour"),
+    return weather_inputs(window)
+
+
+def weather_inputs(hours: DataFrame) -> DataFrame:
+    """Weather hours as model inputs, one row each."""
+    return calendar_features(hours.withColumnRenamed("forecast_hour", "prediction_hour"),
                              "prediction_hour").select(
         "prediction_hour", "hour_of_day", "day_of_week",
         F.col("temp_c").alias("real_outdoor_temp"), "humidity",

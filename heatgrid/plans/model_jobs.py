@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import tables as T
-from ..functions.clock import ts_lit
+from ..functions.clock import hour_of, minus, to_instant, ts_lit
 from ..functions.numbers import is_finite
 from ..operators import forecasting as FC
 from ..operators import models as M
 from ..operators import rollup as R
 from ..session import run_folder
 from ..sources import storage
+from ..sources.weather import latest_weather_revision
 from .analytics import AS_OF
 
 
@@ -58,6 +61,62 @@ def train_rise_classifier(spark: SparkSession, data_dir: str, as_of=AS_OF,
     return M.coefficient_table(model)
 
 
+BACKTEST_DDL = ("day date, intercept double, mean_label double, "
+                + ", ".join(f"c_{f} double, m_{f} double" for f in M.FEATURES))
+
+
+def backtest_temperature(telemetry: DataFrame, weather: DataFrame, as_of, days: int = 7,
+                         training_days: int = 30) -> DataFrame:
+    """Error of the daily temperature model on each of the ``days`` UTC days before ``as_of``'s.
+
+    Each day's model is trained on the days before it and sees only weather
+    fetched by the start of the day, as when it was in use.  ``baseline_mae``
+    is the error of predicting the training rows' mean label.  Days without
+    training rows or readings to predict have no row.
+
+    History is summed once by day for all the fits.  No feature names the
+    device, so a prediction belongs to an hour, and the few hours are sent to
+    the readings.
+    """
+    spark = telemetry.sparkSession
+    end = to_instant(as_of).replace(hour=0, minute=0, second=0, microsecond=0)
+    tested = [minus(end, days=k).date() for k in range(days, 0, -1)]
+    readings, revisions = R.regression_sides(telemetry, weather, end, days + training_days)
+    moments = M.pair_moments(readings.where(F.col("timestamp") < ts_lit(minus(end, days=1))),
+                             revisions.where(F.col("_whour") < ts_lit(minus(end, days=1))))
+    models = []
+    for day in tested:
+        window = [m for d, m in moments.items() if day - timedelta(days=training_days) <= d < day]
+        if window:
+            total = sum(window)
+            coef, means = M.solve_moments(total)
+            models.append((day, float(coef[0]), float(total[0, -1] / total[0, 0]),
+                           *[float(x) for f, c in zip(M.FEATURES, coef[1:], strict=True) for x in (c, means[f])]))
+
+    first = ts_lit(minus(end, days=days))
+    ahead = weather.where((F.col("forecast_hour") >= first) & (F.col("forecast_hour") < ts_lit(end)))
+    hours = R.weather_inputs(latest_weather_revision(ahead, F.date_trunc("day", "forecast_hour")))
+    hours = hours.withColumn("day", F.to_date("prediction_hour")).join(F.broadcast(spark.createDataFrame(models, BACKTEST_DDL)), "day")
+    predicted = F.col("intercept")
+    for f in M.FEATURES:
+        value = F.col(f).cast("double")
+        predicted += F.col(f"c_{f}") * F.when(value.isNotNull() & ~F.isnan(value), value).otherwise(F.col(f"m_{f}"))
+    hours = hours.select("day", "prediction_hour", predicted.alias("predicted"), "mean_label")
+
+    actual = F.col("temp_interior_c")
+    rows = (R.lookback(telemetry, end, days=days, date_col="event_date")
+            .where((F.col("timestamp") < ts_lit(end)) & is_finite("temp_interior_c") & ~actual.isin(0.0, -127.0))
+            .select(hour_of(F.col("timestamp")).alias("prediction_hour"), actual))
+    return (rows.join(F.broadcast(hours), "prediction_hour").groupBy("day")
+            .agg(F.count("*").alias("n_readings"), F.avg(F.abs(F.col("predicted") - actual)).alias("mae"),
+                 F.avg(F.abs(F.col("mean_label") - actual)).alias("baseline_mae")))
+
+
+def backtest_temperature_model(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Daily error of the temperature model over the last seven days of stored history."""
+    return backtest_temperature(*_tables(spark, data_dir), as_of)
+
+
 REQUIRED = ["prediction_hour", "device_id", "created_at"]
 
 

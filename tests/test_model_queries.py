@@ -7,6 +7,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,3 +113,39 @@ def test_scoring_runs_are_appended_whole_or_refused(spark, tmp_path):
     assert reasons == {(hours[1], 2, "null device_id"), (hours[2], 1, "null prediction_hour, device_id"), (None, 1, "null created_at")}
     with pytest.raises(ValueError):
         model_jobs.append_prediction_runs(frame.withColumn("model", F.lit(1)), stored, refused)
+
+
+def test_backtest_equals_fits_on_each_days_pairs(spark, sf001):
+    readings = pd.read_parquet(f"{sf001}/telemetry_history.parquet", columns=["timestamp", "temp_interior_c", "temp_exterior_c"])
+    weather = pd.read_parquet(f"{sf001}/weather_hours.parquet")
+    for frame, column in ((readings, "timestamp"), (weather, "forecast_hour"), (weather, "fetched_at")):
+        frame[column] = pd.to_datetime(frame[column], utc=True)
+    readings["hour"], weather["hour"] = readings["timestamp"].dt.floor("h"), weather["forecast_hour"].dt.floor("h")
+
+    def features(rows, outdoor):
+        return np.column_stack([rows["hour"].dt.hour, (rows["hour"].dt.dayofweek + 1) % 7 + 1, rows["temp_c"],
+                                rows["humidity"], rows[outdoor]]).astype(float)
+
+    expected = {}
+    for day in pd.date_range("2026-05-22", "2026-05-28", tz="UTC"):
+        past = readings[(readings["timestamp"] >= day - pd.Timedelta(days=30)) & (readings["timestamp"] < day)]
+        pairs = past.merge(weather, on="hour").dropna(subset=["temp_interior_c"])
+        x, y = features(pairs, "temp_exterior_c"), pairs["temp_interior_c"].to_numpy()
+        means = np.nanmean(x, axis=0)
+        beta, *_ = np.linalg.lstsq(np.column_stack([np.ones(len(x)), np.where(np.isnan(x), means, x)]), y, rcond=None)
+        known = weather[weather["fetched_at"] <= day].sort_values("fetched_at").groupby("forecast_hour", as_index=False).tail(1)
+        today = readings[(readings["timestamp"] >= day) & (readings["timestamp"] < day + pd.Timedelta(days=1))]
+        today = today[np.isfinite(today["temp_interior_c"]) & ~today["temp_interior_c"].isin([0, -127])].merge(known, on="hour")
+        if len(today):
+            z, actual = features(today, "temp_c"), today["temp_interior_c"]
+            guess = beta[0] + np.where(np.isnan(z), means, z) @ beta[1:]
+            expected[day.date()] = (len(today), np.abs(guess - actual).mean(), np.abs(y.mean() - actual).mean())
+
+    got = {r["day"]: (r["n_readings"], r["mae"], r["baseline_mae"]) for r in model_jobs.backtest_temperature_model(spark, sf001).collect()}
+    assert expected and got.keys() == expected.keys()
+    for day, values in expected.items():
+        assert got[day] == pytest.approx(values, rel=1e-6)
+
+
+def test_backtest_without_rows_has_no_days(spark, sf001):
+    assert model_jobs.backtest_temperature_model(spark, sf001, as_of="2020-01-01T00:00:00Z").count() == 0
