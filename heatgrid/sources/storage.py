@@ -50,6 +50,25 @@ def list_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
     return sorted(out)
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, none if it doesn't exist."""
+    if not path_exists(spark, path):
+        return []
+    fs, hpath = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a place that is still free, making the folders above it."""
+    fs, old = _fs(spark, source)
+    _, new = _fs(spark, target)
+    if fs.exists(new):
+        raise FileExistsError(target)
+    fs.mkdirs(new.getParent())
+    if not fs.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def clustered(df: DataFrame, partition_by: list[str] | None = None,
               cluster_by: list[str] | None = None, split_by: list[str] | None = None) -> DataFrame:
     """``df`` range-partitioned and sorted on all the given keys, in order."""

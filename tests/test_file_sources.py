@@ -6,8 +6,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from heatgrid.plans import ingest_jobs as jobs
 from heatgrid.plans.ingest_jobs import landing_file_counts, load_landing_batch, load_upload_batch
 from heatgrid.sources.payloads import landing_envelope, read_landing_files, read_payload_files
 from heatgrid.streaming import jobs as streams
@@ -124,3 +126,44 @@ def test_landing_files_are_stored_once_in_any_order(spark, tmp_path):
     counts = landing_file_counts(spark, read_landing_files(spark, root), out).collect()
     assert sorted((r.n_records, r.n_accepted, r.n_rejected) for r in counts) == [(1, 0, 1), (1, 1, 0), (4, 3, 1)]
     assert {r.raw_payload for r in spark.read.parquet(f"{out}/dead_letters").collect()} == {odd, None}
+
+
+def test_archiving_stopped_anywhere_loses_and_repeats_no_line(spark, tmp_path, monkeypatch):
+    """Paths and lines are made up for the test: equal names of two users, odd characters, other forms of path."""
+    out = str(tmp_path)
+    bad = LINES[2]
+    files = {"uploads/u1/2026-05-09/a_1.ndjson": [*LINES, LINES[0]], "uploads/u2/2026-05-09/a_1.ndjson": [bad],
+             "uploads/u 3/%2F=ü/_b:1": [LINES[1]], "uploads//2026-05-09/c": [LINES[0]], "uploads/u1/x/y/z": [LINES[0]], "other/u/d/n": ["", bad]}
+    rows = [(line, name) for name, lines in files.items() for line in lines]
+    spark.createDataFrame(rows, "value string, file_source string").write.partitionBy("file_source").text(f"{out}/incoming")
+
+    def archive():
+        jobs.archive_uploads(spark, f"{out}/incoming", f"{out}/archive", out)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    for target, name in ((jobs, "write_dead_letters"), (jobs.storage, "move_folder")):
+        with monkeypatch.context() as patch:
+            patch.setattr(target, name, stop)
+            with pytest.raises(RuntimeError, match="stopped"):
+                archive()
+    move, moved = jobs.storage.move_folder, []
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs.storage, "move_folder", lambda *a: stop() if moved else moved.append(move(*a)))
+        with pytest.raises(RuntimeError, match="stopped"):
+            archive()
+    archive()
+    archive()
+
+    got = {r["file_source"]: tuple(r)[1:] for r in jobs.archived_file_counts(spark, f"{out}/archive", out).collect()}
+    assert got == {
+        "uploads/u1/2026-05-09/a_1.ndjson": (4, 3, 1, "processed/2026-05-09/a_1.ndjson"),
+        "uploads/u2/2026-05-09/a_1.ndjson": (1, 0, 1, "processed/2026-05-09/a_1.ndjson"),
+        "uploads/u 3/%2F=ü/_b:1": (1, 1, 0, "processed/%2F=ü/_b:1"),
+        "uploads//2026-05-09/c": (1, 1, 0, None), "uploads/u1/x/y/z": (1, 1, 0, None), "other/u/d/n": (2, 0, 2, None)}
+
+
+def test_archiving_without_uploads_does_nothing(spark, tmp_path):
+    jobs.archive_uploads(spark, f"{tmp_path}/incoming", f"{tmp_path}/archive", str(tmp_path))
+    assert jobs.archived_file_counts(spark, f"{tmp_path}/archive", str(tmp_path)).count() == 0
