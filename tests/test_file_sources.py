@@ -156,14 +156,17 @@ def test_archiving_stopped_anywhere_loses_and_repeats_no_line(spark, tmp_path, m
     archive()
     archive()
 
-    got = {r["file_source"]: tuple(r)[1:] for r in jobs.archived_file_counts(spark, f"{out}/archive", out).collect()}
+    got = {r["file_source"]: tuple(r)[1:] for r in jobs.archived_file_counts(spark, out).collect()}
     assert got == {
         "uploads/u1/2026-05-09/a_1.ndjson": (4, 3, 1, "processed/2026-05-09/a_1.ndjson"),
         "uploads/u2/2026-05-09/a_1.ndjson": (1, 0, 1, "processed/2026-05-09/a_1.ndjson"),
         "uploads/u 3/%2F=ü/_b:1": (1, 1, 0, "processed/%2F=ü/_b:1"),
         "uploads//2026-05-09/c": (1, 1, 0, None), "uploads/u1/x/y/z": (1, 1, 0, None), "other/u/d/n": (2, 0, 2, None)}
+    assert len(jobs.storage.list_folders(spark, f"{out}/incoming")) == 3
+    kept = spark.read.text(f"{out}/archive").select("archive_path", "file_source").distinct().collect()
+    assert {(r[1], r[0]) for r in kept} == {(name, row[3]) for name, row in got.items() if row[3]}
 
 
 def test_archiving_without_uploads_does_nothing(spark, tmp_path):
     jobs.archive_uploads(spark, f"{tmp_path}/incoming", f"{tmp_path}/archive", str(tmp_path))
-    assert jobs.archived_file_counts(spark, f"{tmp_path}/archive", str(tmp_path)).count() == 0
+    assert jobs.archived_file_counts(spark, str(tmp_path)).count() == 0
