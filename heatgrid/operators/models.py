@@ -24,8 +24,6 @@ from __future__ import annotations
 from datetime import date
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,37 +146,69 @@ def fit_linear_by_hour(readings: DataFrame, weather: DataFrame) -> DataFrame:
     return _model_table(readings.sparkSession, coef, means, round(total[0, 0]))
 
 
-def fit_logistic(training: DataFrame, label: str = "label", max_iter: int = 200,
-                 tol: float = 1e-7) -> DataFrame:
-    """Binary logistic regression with intercept by maximum likelihood (MLlib,
-    no regularization), on mean-imputed features."""
-    spark = training.sparkSession
-    rows = training.filter(F.col(label).isNotNull()).select(*FEATURES, label).persist()
+SAMPLE_ROWS = 50_000  # rows of the fit that only finds a starting point
+
+
+def fit_logistic(training: DataFrame, label: str = "label", weight: str | None = None,
+                 max_iter: int = 50, tol: float = 1e-10) -> DataFrame:
+    """Binary logistic regression with intercept by maximum likelihood, on
+    mean-imputed features and without regularization.
+
+    ``weight`` names a column with the number of equal rows that a row stands
+    for.  Each Newton step is one aggregate of sums over all rows.  The first
+    steps run over a sample of about ``SAMPLE_ROWS`` rows, so few are left for
+    the rest, which alone decide the result.
+    """
+    w = F.col(weight).cast("double") if weight else F.lit(1.0)
+    rows = training.filter(F.col(label).isNotNull()).select(
+        *[F.col(f).cast("double").alias(f) for f in FEATURES], F.col(label).cast("double").alias("_y"), w.alias("_w")).persist()
     try:
-        return _fit_logistic(spark, rows, label, max_iter, tol)
+        m = rows.agg(F.count("*").alias("rows"), F.sum("_w").alias("n"), F.sum(F.col("_w") * F.col("_y")).alias("pos"), *[
+            (F.sum(F.when(_valid(F.col(f)), F.col(f) * F.col("_w"))) / F.sum(F.when(_valid(F.col(f)), F.col("_w")))).alias(f)
+            for f in FEATURES]).first()
+        n, pos = round(m["n"] or 0), round(m["pos"] or 0)
+        if pos in (0, n):
+            raise ValueError(f"rise classifier needs both classes in the training rows (rows={n}, rising={pos})")
+        means = {f: (m[f] if m[f] is not None else 0.0) for f in FEATURES}
+        centred = rows.select(*[(_filled(f, means[f]) - F.lit(float(means[f]))).alias(f) for f in FEATURES], "_y", "_w")
+        start = np.r_[np.log(pos / (n - pos)), np.zeros(len(FEATURES))]
+        if m["rows"] > 4 * SAMPLE_ROWS:
+            start = _newton(centred.sample(SAMPLE_ROWS / m["rows"], seed=0), start, 3, 1e-2)
+        coef = _newton(centred, start, max_iter, tol)
     finally:
         rows.unpersist()
-
-
-def _fit_logistic(spark: SparkSession, rows: DataFrame, label: str, max_iter: int, tol: float) -> DataFrame:
-    m = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label).cast("double")).alias("pos"), *[
-        F.avg(F.when(_valid(F.col(f).cast("double")), F.col(f).cast("double"))).alias(f)
-        for f in FEATURES]).first()
-    n, pos = int(m["n"] or 0), float(m["pos"] or 0.0)
-    if n == 0 or pos == 0 or pos == n:
-        raise ValueError(
-            f"rise classifier needs both classes in the training rows (rows={n}, rising={int(pos)})")
-    means = {f: (m[f] if m[f] is not None else 0.0) for f in FEATURES}
-    prepared = rows.select(*[_filled(f, means[f]).alias(f) for f in FEATURES],
-                           F.col(label).cast("double").alias("label"))
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(prepared) \
-        .select("features", "label")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", family="binomial",
-                            regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
-                            standardization=True, maxIter=max_iter, tol=tol)
-    fitted = lr.fit(assembled)
-    coef = np.r_[fitted.intercept, fitted.coefficients.toArray()]
-    return _model_table(spark, coef, means, n)
+    coef[0] -= coef[1:] @ [means[f] for f in FEATURES]
+    return _model_table(training.sparkSession, coef, means, n)
+
+
+def _newton(rows: DataFrame, coef: np.ndarray, max_iter: int, tol: float) -> np.ndarray:
+    """Newton steps from ``coef`` until the log-likelihood can gain less than ``tol`` a row."""
+    x = [F.lit(1.0), *[F.col(f) for f in FEATURES]]
+    pairs = [(i, j) for i in range(len(x)) for j in range(i, len(x))]
+    best, step = -np.inf, np.zeros(len(x))
+    for _ in range(max_iter):
+        z = sum((F.lit(float(c)) * v for c, v in zip(coef[1:], x[1:], strict=True)), F.lit(float(coef[0])))
+        p = F.lit(1.0) / (F.exp(-F.col("_z")) + 1.0)
+        at = rows.withColumn("_z", z).select(
+            *FEATURES, "_w", (F.col("_w") * (F.col("_y") - p)).alias("_g"), (F.col("_w") * p * (F.lit(1.0) - p)).alias("_h"),
+            (F.col("_w") * (F.col("_y") * F.col("_z") - F.greatest("_z", F.lit(0.0)) - F.log1p(F.exp(-F.abs("_z"))))).alias("_l"))
+        sums = at.agg(F.sum("_w"), F.sum("_l"), *[F.sum(F.col("_g") * v) for v in x],
+                      *[F.sum(F.col("_h") * x[i] * x[j]) for i, j in pairs]).first()
+        if sums[0] is None:
+            return coef
+        if sums[1] < best - 1e-12 * abs(best):  # too far: go half of the way back
+            step = step / 2
+            coef = coef - step
+            continue
+        best = sums[1]
+        gradient, hessian = np.array(sums[2:2 + len(x)]), np.zeros((len(x), len(x)))
+        for (i, j), v in zip(pairs, sums[2 + len(x):], strict=True):
+            hessian[i, j] = hessian[j, i] = v
+        step = _solve(hessian, gradient)
+        coef = coef + step
+        if gradient @ step < tol * sums[0]:
+            return coef
+    return coef
 
 
 def linear_score(model: DataFrame) -> Column:

@@ -182,28 +182,51 @@ def label_rise(telemetry: DataFrame, as_of, days: int = 30, offset: int = 6,
                            will.alias("will_increase"), *extra)
 
 
-def classification_training_set(telemetry: DataFrame, weather: DataFrame, as_of,
-                                days: int = 30, offset: int = 6, delta: float = 0.5) -> DataFrame:
-    """Rise labels joined to the weather of the reading's hour.
+def _classification_sides(telemetry: DataFrame, weather: DataFrame, as_of, days: int,
+                          offset: int, delta: float) -> tuple[DataFrame, DataFrame]:
+    """Readings with a rise label and the weather rows that each is paired with.
 
     Rows without a future reading are dropped.  The label is computed first,
     so no self-join on (device, time) is needed and repeated readings are
     not multiplied.
     """
-    start = minus(as_of, days=days)
     labelled = label_rise(telemetry, as_of, days=days, offset=offset, delta=delta,
                           carry=["temp_exterior_c"])
     rows = labelled.filter(F.col("future_temp").isNotNull()).select(
         "device_id", "timestamp", F.col("will_increase").alias("label"),
         F.col("temp_exterior_c").alias("estimated_outdoor_temp"),
         hour_of(F.col("timestamp")).alias("_hour"))
-    w = _weather_features(weather, start)
+    return rows, _weather_features(weather, minus(as_of, days=days))
+
+
+def classification_training_set(telemetry: DataFrame, weather: DataFrame, as_of,
+                                days: int = 30, offset: int = 6, delta: float = 0.5) -> DataFrame:
+    """Rise labels joined to the weather of the reading's hour."""
+    rows, w = _classification_sides(telemetry, weather, as_of, days, offset, delta)
     joined = rows.join(w, rows["_hour"] == w["_whour"], "inner")
     return calendar_features(joined).select(
         "device_id", "timestamp", "label", "hour_of_day", "day_of_week",
         "real_outdoor_temp", "humidity", "estimated_outdoor_temp")
 
 
+def merged_classification_set(telemetry: DataFrame, weather: DataFrame, as_of,
+                              days: int = 30, offset: int = 6, delta: float = 0.5) -> DataFrame:
+    """The rows of ``classification_training_set`` without device and time, equal
+    ones merged and counted in ``n_equal``.
+
+    Both sides are merged by hour before they are joined.  Sensors report
+    hundredths of a degree, so an hour keeps a bounded number of rows however
+    many devices there are.
+    """
+    rows, w = _classification_sides(telemetry, weather, as_of, days, offset, delta)
+    r = rows.groupBy("_hour", "estimated_outdoor_temp", "label").agg(F.count("*").alias("_n"))
+    w = w.groupBy("_whour", "real_outdoor_temp", "humidity").agg(F.count("*").alias("_wn"))
+    joined = r.join(w, r["_hour"] == w["_whour"], "inner")
+    return calendar_features(joined, "_hour").select(
+        "label", "hour_of_day", "day_of_week", "real_outdoor_temp", "humidity", "estimated_outdoor_temp",
+        (F.col("_n") * F.col("_wn")).alias("n_equal"))
+
+
 def cap_training_rows(training: DataFrame, limit: int | None = 100000) -> DataFrame:
     """At most ``limit`` rows in a stable total order (a top-k, not a sample)."""
     if limit is None:

@@ -39,8 +39,8 @@ def train_temperature_model(spark: SparkSession, telemetry: DataFrame, weather:
 def train_rise_model(spark: SparkSession, telemetry: DataFrame, weather: DataFrame,
                      as_of, model_path: str, days: int = 30) -> DataFrame:
     """Fit the global logistic model and save it, replacing the previous one."""
-    training = R.classification_training_set(telemetry, weather, as_of, days)
-    model = M.fit_logistic(training)
+    training = R.merged_classification_set(telemetry, weather, as_of, days)
+    model = M.fit_logistic(training, weight="n_equal")
     M.save_model(model, model_path)
     return M.load_model(spark, model_path)
 

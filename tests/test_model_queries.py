@@ -67,7 +67,7 @@ def test_classifier_probabilities_match_exact_optimum(spark, sf001):
     assert n == len(rows)
     p_exact = 1 / (1 + np.exp(-(x @ beta)))
     p_got = 1 / (1 + np.exp(-(x @ got)))
-    assert np.max(np.abs(p_exact - p_got)) < 0.005
+    assert np.max(np.abs(p_exact - p_got)) < 1e-6
 
 
 def test_forecast_run_laws_on_stored_history(spark, sf001):

@@ -57,6 +57,19 @@ def test_logistic_model_separates_signal(spark):
     assert abs(coefs["humidity"]) < 0.3
 
 
+def test_logistic_fit_from_merged_rows_and_a_sample(spark, monkeypatch):
+    """Merged rows with weights give the fit of all rows, wherever the steps start."""
+    df, _ = _training(spark, n=3000)
+    rows = df.withColumn("label", F.col("label") + 4 * F.randn(7) > 12).withColumn("humidity", F.when(F.col("humidity") > 50, F.round("humidity", -1)))
+    repeated = rows.unionByName(rows.where("hour_of_day < 12")).persist()
+    merged = repeated.groupBy(*M.FEATURES, "label").agg(F.count("*").alias("n"))
+    expected = M.fit_logistic(repeated).collect()
+    monkeypatch.setattr(M, "SAMPLE_ROWS", 100)
+    for got, want in zip(M.fit_logistic(merged, weight="n").collect(), expected, strict=True):
+        assert (got.term, got.n_rows) == (want.term, want.n_rows)
+        assert got.coefficient == pytest.approx(want.coefficient, abs=1e-6)
+
+
 def test_logistic_model_needs_both_classes(spark):
     df, _ = _training(spark, n=50)
     with pytest.raises(ValueError, match="both classes"):

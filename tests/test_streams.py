@@ -12,7 +12,7 @@ from pyspark.sql.window import Window
 from heatgrid import tables as T
 from heatgrid.operators import rollup as R
 from heatgrid.operators import snapshot as N
-from heatgrid.plans import ingest_jobs, notify_jobs
+from heatgrid.plans import ingest_jobs, notify_jobs, weather_jobs
 from heatgrid.sources import storage
 from heatgrid.streaming import jobs as streams
 
@@ -88,6 +88,25 @@ def test_notify_stream_one_record_per_message(spark, sf0001, tmp_path):
     assert _sorted(streamed.select(*cols)) == _sorted(batch.select(*cols))
 
 
+def test_weather_feed_loads_each_response_once(spark, sf0001, tmp_path):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    _split(spark, sf0001, T.WEATHER_RESPONSES, data, 3, ["response_id"])
+    first = streams.weather_feed_stream(spark, data, out_dir=out).count()
+    # All responses are saved a second time.
+    T.read_table(spark, sf0001, T.WEATHER_RESPONSES).write.mode("append").parquet(os.path.join(data, f"{T.WEATHER_RESPONSES}.parquet"))
+    streamed = streams.weather_feed_stream(spark, data, out_dir=out)
+    assert streamed.count() == first
+    assert _sorted(streamed) == _sorted(weather_jobs.load_weather_responses(spark, sf0001))
+
+
+def test_a_repeated_batch_replaces_its_own_weather(spark, sf0001, tmp_path):
+    responses = T.read_table(spark, sf0001, T.WEATHER_RESPONSES)
+    for _ in range(2):
+        weather_jobs.load_weather_batch(spark, responses, str(tmp_path), batch_id=0)
+    once = weather_jobs.load_weather_responses(spark, sf0001)
+    assert weather_jobs.read_loaded_weather(spark, str(tmp_path)).count() == once.count() > 0
+
+
 def test_a_small_batch_writes_only_what_it_changes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(storage, "COMPACT_EVERY", 3)
     path, want = str(tmp_path / "state"), {}
