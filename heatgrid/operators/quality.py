@@ -47,6 +47,37 @@ def forecast_accuracy(forecasts: DataFrame, hourly: DataFrame) -> DataFrame:
                  F.avg(inside.cast("double")).alias("coverage")))
 
 
+THRESHOLDS = [26 + k / 2 for k in range(17)]  # degrees, 26 to 34
+
+
+def alert_threshold_tradeoff(forecasts: DataFrame, telemetry: DataFrame, heat: float = 30.0) -> DataFrame:
+    """Hits, false alarms and missed heat of each alert threshold, by hours of warning.
+
+    A forecast counts if its device has usable readings in the forecast's
+    hour; the hour was hot if all of them are at least ``heat``.  Forecasts are
+    counted by how many thresholds they reach, so only those few counts are
+    repeated for every threshold.
+    """
+    t, hour = F.col("temp_interior_c"), F.date_trunc("hour", "timestamp")
+    observed = (telemetry.where(is_finite(t) & ~t.isin(0.0, PROBE_OFF)).groupBy("device_id", hour.alias("_hour"))
+                .agg((F.min(t) >= F.lit(float(heat))).alias("hot")))
+    ahead = F.unix_micros("forecast_timestamp") - F.unix_micros("generated_at")
+    reached = F.floor((F.col("predicted_temp") - THRESHOLDS[0]) * 2) + 1
+    made = forecasts.where(is_finite("predicted_temp") & (ahead > 0)).select(
+        "device_id", F.date_trunc("hour", "forecast_timestamp").alias("_hour"),
+        F.ceil(ahead / F.lit(3.6e9)).alias("lead_hours"),
+        F.least(F.greatest(reached, F.lit(0)), F.lit(len(THRESHOLDS))).alias("reached"))
+    counts = made.join(observed, ["device_id", "_hour"]).groupBy("lead_hours", "reached", "hot").agg(F.count("*").alias("n"))
+    each = counts.select("*", F.posexplode(F.array(*[F.lit(x) for x in THRESHOLDS])).alias("_k", "threshold"))
+    alarm, hot = F.col("_k") < F.col("reached"), F.col("hot")
+
+    def total(rule):
+        return F.sum(F.when(rule, F.col("n")).otherwise(0))
+    return each.groupBy("threshold", "lead_hours").agg(
+        total(alarm & hot).alias("n_hits"), total(alarm & ~hot).alias("n_false"),
+        total(~alarm & hot).alias("n_missed"), total(~alarm & ~hot).alias("n_quiet"))
+
+
 def firmware_versions(telemetry: DataFrame) -> DataFrame:
     """Readings and devices per normalized firmware version (trimmed, lower
     case) and UTC day; readings without a version are counted under null."""

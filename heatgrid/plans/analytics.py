@@ -207,3 +207,9 @@ def device_outages(spark: SparkSession, data_dir: str, hours: float = 6) -> Data
 def heat_episodes(spark: SparkSession, data_dir: str, threshold: float = 30.0) -> DataFrame:
     """Every hot spell in the stored history, and the forecast that warned of it."""
     return E.heat_episodes(T.read_table(spark, data_dir, T.TELEMETRY), T.read_table(spark, data_dir, T.FORECASTS), threshold)
+
+
+def alert_threshold_tradeoff(spark: SparkSession, data_dir: str, heat: float = 30.0) -> DataFrame:
+    """What alert thresholds from 26 to 34 degrees would have caught, missed and wrongly reported."""
+    from ..operators.quality import alert_threshold_tradeoff as tradeoff
+    return tradeoff(_t(spark, data_dir, T.FORECASTS), _t(spark, data_dir, T.TELEMETRY), heat)

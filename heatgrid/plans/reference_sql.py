@@ -631,3 +631,32 @@ WITH own AS (SELECT device_id FROM device_registry
     _erased("device_registry", _OWN_DEVICE), _erased("app_users", "user_id = 'USR_000000007'"),
     _erased("telemetry_history", _OWN_ROW), _erased("forecast_runs", _OWN_DEVICE), _erased("hourly_predictions", _OWN_DEVICE),
     _erased("notification_log", _OWN_ROW), _erased("push_log", _OWN_ROW)])
+
+REFERENCE_SQL["restore_device_owners"] = """
+WITH named AS (
+  SELECT device_id, user_id,
+         row_number() OVER (PARTITION BY device_id ORDER BY timestamp DESC, processed_at DESC, user_id) AS place
+  FROM telemetry_history WHERE user_id <> ''),
+ids AS (SELECT device_id FROM device_registry UNION SELECT device_id FROM telemetry_history)
+SELECT i.device_id, coalesce(nullif(r.user_id, ''), nullif(r."userId", ''), n.user_id) AS user_id,
+       CASE WHEN r.user_id <> '' THEN 'user_id' WHEN r."userId" <> '' THEN 'userId'
+            WHEN n.user_id IS NOT NULL THEN 'history' ELSE 'none' END AS source,
+       r.device_id IS NOT NULL AS registered, n.user_id AS history_user_id
+FROM ids i LEFT JOIN device_registry r ON r.device_id = i.device_id
+LEFT JOIN named n ON n.device_id = i.device_id AND n.place = 1
+"""
+
+REFERENCE_SQL["alert_threshold_tradeoff"] = """
+WITH hours AS (
+  SELECT device_id, date_trunc('hour', timestamp) AS hour, bool_and(temp_interior_c >= 30) AS hot
+  FROM telemetry_history WHERE isfinite(temp_interior_c) AND temp_interior_c NOT IN (0, -127) GROUP BY ALL),
+compared AS (
+  SELECT f.predicted_temp AS t, hot,
+         CAST(ceil((epoch_us(f.forecast_timestamp) - epoch_us(f.generated_at)) / 3.6e9) AS BIGINT) AS lead_hours
+  FROM forecast_runs f JOIN hours h ON h.device_id = f.device_id AND h.hour = date_trunc('hour', f.forecast_timestamp)
+  WHERE isfinite(f.predicted_temp) AND f.generated_at < f.forecast_timestamp)
+SELECT CAST(26 + k / 2.0 AS DOUBLE) AS threshold, lead_hours,
+       count(*) FILTER (t >= 26 + k / 2.0 AND hot) AS n_hits, count(*) FILTER (t >= 26 + k / 2.0 AND NOT hot) AS n_false,
+       count(*) FILTER (t < 26 + k / 2.0 AND hot) AS n_missed, count(*) FILTER (t < 26 + k / 2.0 AND NOT hot) AS n_quiet
+FROM compared, range(17) AS steps(k) GROUP BY ALL
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import tables as T
 from ..functions.clock import date_lit, minus
+from ..operators import ownership as O
 from ..operators import snapshot as N
 from ..session import run_folder
 from ..sources import day_tables, storage
@@ -73,3 +74,16 @@ def refresh_latest_per_device(spark: SparkSession, data_dir: str, as_of=AS_OF,
     out = out_dir or run_folder(spark, "refresh_latest_per_device")
     storage.overwrite(N.latest_per_device(readings, as_of), f"{out}/latest_per_device")
     return spark.read.parquet(f"{out}/latest_per_device")
+
+
+def restore_device_owners(spark: SparkSession, data_dir: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Give devices back the owners that flat payloads wiped, so that their heat alerts reach someone.
+
+    Stores the repaired registry under ``devices`` and returns what was found for each device.
+    """
+    devices = T.read_table(spark, data_dir, T.DEVICES)
+    out = out_dir or run_folder(spark, "restore_device_owners")
+    storage.overwrite(O.owner_repairs(devices, T.read_table(spark, data_dir, T.TELEMETRY)), f"{out}/owner_repairs")
+    repairs = spark.read.parquet(f"{out}/owner_repairs")
+    storage.overwrite(O.repaired_registry(devices, repairs, as_of), f"{out}/devices")
+    return repairs
