@@ -65,7 +65,9 @@ def _signatures(parts: list[str]) -> Column:
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs of near words, each once: ``a``, ``n_a``, ``b``, ``n_b``.
 
-    ``words`` has distinct words and their number of uses ``n``.
+    ``words`` has distinct words and their number of uses ``n``.  The two sides
+    have dozens of signatures for each word, far more than the stored words
+    suggest, so neither is ever broadcast.
     """
     letters = F.array_join(F.array_sort(F.split("word", "")), "")
     keys = (words.withColumn("letters", letters).select("word", "n", F.explode(_signatures(_alphabet_parts(words))).alias("s"))
@@ -73,15 +75,19 @@ def near_words(words: DataFrame) -> DataFrame:
     left = keys.where("not longer").select("key", F.col("word").alias("a"), F.col("n").alias("n_a"))
     right = keys.select("key", F.col("word").alias("b"), F.col("n").alias("n_b"), "longer")
     near = (F.col("longer") | (F.col("a") < F.col("b"))) & (F.levenshtein("a", "b", 1) == 1)
-    return left.join(right, "key").where(near).select("a", "n_a", "b", "n_b").distinct()
+    return left.join(right.hint("merge"), "key").where(near).select("a", "n_a", "b", "n_b").distinct()
 
 
 def _roots(forms: DataFrame, folder: str) -> DataFrame:
-    """The last word of each chain of forms.  Uses grow along a chain, so it ends."""
+    """The last word of each chain of forms.  Uses grow along a chain, so it ends.
+
+    Stored words are compressed to a fraction of their size in memory, so these
+    joins don't broadcast them either.
+    """
     turn = 0
     roots = staged(forms.select("word", F.col("form").alias("root")), f"{folder}/{turn}")
     while True:
-        further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
+        further = roots.select(F.col("word").alias("root"), F.col("root").alias("next")).hint("merge")
         if roots.join(further, "root", "left_semi").isEmpty():
             return roots
         turn += 1
@@ -107,9 +113,9 @@ def spelling_variants(occurrences: DataFrame, min_letters: int = 6, min_uses: in
     best = (pairs.union(pairs.select("b", "n_b", "a", "n_a")).groupBy(F.col("a").alias("word"))
             .agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("n_b")).alias("minus"), F.col("b").alias("form"))).alias("best")))
     usual = -F.col("best.minus") >= F.col("n") * ratio
-    judged = staged(words.join(best, "word", "left")
+    judged = staged(words.join(best.hint("merge"), "word", "left")
                     .select("word", F.when(usual, F.col("best.form")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
                             F.when(usual, -F.col("best.minus")).alias("form_n")), f"{folder}/forms")
     roots = _roots(judged.where("form is not null"), f"{folder}/roots")
-    return (judged.join(roots, "word", "left")
+    return (judged.join(roots.hint("merge"), "word", "left")
             .select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"))

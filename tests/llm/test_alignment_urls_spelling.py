@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from heatgrid.llm import url_filters
 from heatgrid.llm.queries import URL_RULES, vocabulary
-from heatgrid.llm.spelling_variants import spelling_variants, text_words
+from heatgrid.llm.spelling_variants import near_words, spelling_variants, text_words
 from heatgrid.llm.token_alignment import align_tokens, common_ends, weigh_links
 from heatgrid.llm.url_filters import judge_urls
 
@@ -182,6 +182,14 @@ def test_spelling_variants_equal_all_pairs(spark, sf0001):
     assert len(found) == len(want) and set(found) == want
 
 
+def test_signatures_of_few_stored_words_are_not_broadcast(spark, tmp_path):
+    """Made-up words; each has dozens of signatures, which the size of the stored file does not show."""
+    spark.createDataFrame([("summer", 9), ("sumer", 5), ("winter", 7)], "word string, n long").write.parquet(f"{tmp_path}/words")
+    pairs = near_words(spark.read.parquet(f"{tmp_path}/words"))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert [sorted((r.a, r.b)) for r in pairs.collect()] == [["sumer", "summer"]]
+
+
 def test_words_of_texts(spark):
     rows = [(1, "Don't \u00c9t\u00e9 STRASSE x9y"), (1, "Don't"), (2, None), (3, ""), (None, "a")]
     found = [tuple(r) for r in text_words(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
