@@ -5,6 +5,8 @@ nearest centroids, so that those near a boundary lie on both sides of it, and a
 list longer than its share is dealt into several.  Centroids are found through
 a neighbour graph in memory.  A query reads only the lists whose centroid is
 not much farther than the nearest one, and its candidates are scored exactly.
+The nearest lists are read first; of the others only vectors are kept that are
+no farther than the best of those.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ CENTROIDS = 4_096  # at most; with as many dimensions as the vectors have, they
 LIST_VECTORS = 2_000  # longer lists are dealt into parts
 COPIES = 4  # lists that a vector is filed under
 REACH = 1.35  # a query reads lists up to this many times as far as the nearest
+FIRST = 4  # lists that a query reads first
 
 
 class Centroids:
@@ -78,15 +81,15 @@ def _unit(column: pa.Array) -> np.ndarray:
 
 
 def _filed(batches: Iterator[pa.RecordBatch], centroids, lists: int, reach: float) -> Iterator[pa.RecordBatch]:
-    """The lists of each vector: up to ``lists``, within ``reach`` times the nearest's distance."""
+    """The lists of each vector, nearest first: up to ``lists``, within ``reach`` times the nearest's distance."""
     for whole in batches:
         for at in range(0, whole.num_rows, 500):
             batch = whole.slice(at, 500)
             near, distance = centroids.value.nearest(_unit(batch.column(1)), lists)
             row, k = np.nonzero(distance <= reach * distance[:, :1] + 1e-6)
             out = batch.take(pa.array(row))
-            yield pa.RecordBatch.from_arrays([*out.columns, pa.array(near[row, k], pa.int32())],
-                                             names=[*batch.schema.names, "list"])
+            yield pa.RecordBatch.from_arrays([*out.columns, pa.array(near[row, k], pa.int32()), pa.array(k, pa.int32())],
+                                             names=[*batch.schema.names, "list", "place"])
 
 
 def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -95,15 +98,19 @@ def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _search(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Each query's best ``k`` different vectors of one part of a list, and equals of the last."""
+    """Each query's best ``k + 1`` different vectors of one part of a list, and equals of the last.
+
+    Vectors below the query's ``least`` cosine are left out.
+    """
     if queries.empty or vectors.empty:
-        return pd.DataFrame({"query_id": [], "ids": [], "score": []})
+        return pd.DataFrame({"query_id": [], "ids": np.empty(0, object), "score": []})
     asked, filed = np.stack(queries["vector"]).astype(float), np.stack(vectors["vector"]).astype(float)
     unit = filed / np.linalg.norm(filed, axis=1, keepdims=True)
     out = []
     for at in range(0, len(asked), 256):
         rough = asked[at:at + 256] / np.linalg.norm(asked[at:at + 256], axis=1, keepdims=True) @ unit.T
         last = np.partition(rough, max(rough.shape[1] - k - 1, 0), 1)[:, max(rough.shape[1] - k - 1, 0)]
+        last = np.maximum(last, queries["least"].to_numpy()[at:at + 256])
         row, col = np.nonzero(rough >= last[:, None] - 1e-9)
         out.append(pd.DataFrame({"query_id": queries["id"].to_numpy()[at + row], "ids": vectors["ids"].to_numpy()[col],
                                  "score": cosines(asked[at + row], filed[col])}))
@@ -144,17 +151,26 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, id_colum
     sent = spark.sparkContext.broadcast(centroids)
 
     filed = staged(distinct.select("ids", "vector").mapInArrow(partial(_filed, centroids=sent, lists=COPIES, reach=REACH),
-                                                               "ids array<long>, vector array<double>, list int"), f"{folder}/lists")
+                                                               "ids array<long>, vector array<double>, list int, place int").drop("place"), f"{folder}/lists")
     # At most one row for each centroid.
     parts = F.broadcast(filed.groupBy("list").agg(F.ceil(F.count("*") / LIST_VECTORS).cast("int").alias("parts")))
     filed = filed.join(parts, "list").select("ids", "vector", "list", F.pmod(F.xxhash64("vector"), "parts").cast("int").alias("part"))
     wanted = usable(queries).where(F.size("vector") == lengths[0]).dropDuplicates(["id"])
     lists = max(8, round(0.2 * len(centroids.centres)))
-    asked = (wanted.mapInArrow(partial(_filed, centroids=sent, lists=lists, reach=REACH), "id long, vector array<double>, list int")
-             .join(parts, "list").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts"))
-    found = (asked.groupBy("list", "part").cogroup(filed.groupBy("list", "part"))
-             .applyInPandas(partial(_search, k=k), "query_id long, ids array<long>, score double"))
+    asked = staged(wanted.mapInArrow(partial(_filed, centroids=sent, lists=lists, reach=REACH),
+                                     "id long, vector array<double>, list int, place int"), f"{folder}/asked")
+
+    def search(asked: DataFrame) -> DataFrame:
+        each = asked.join(parts, "list").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts", "place")
+        return (each.groupBy("list", "part").cogroup(filed.groupBy("list", "part"))
+                .applyInPandas(partial(_search, k=k), "query_id long, ids array<long>, score double"))
+
+    first = staged(search(asked.where(F.col("place") < FIRST).withColumn("least", F.lit(-2.0))).distinct(), f"{folder}/first")
+    # One of the k + 1 different vectors may be the query's own.
+    ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"))))
+    least = ranked.where(F.col("rank") == k + 1).select(F.col("query_id").alias("id"), F.col("score").alias("least"))
+    others = asked.where(F.col("place") >= FIRST).join(least, "id", "left").withColumn("least", F.coalesce("least", F.lit(-2.0)))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.distinct().select("query_id", F.explode("ids").alias("vec_id"), "score").where("vec_id != query_id")
+    return (first.union(search(others)).distinct().select("query_id", F.explode("ids").alias("vec_id"), "score").where("vec_id != query_id")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -7,11 +7,12 @@ import hashlib
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from heatgrid.llm import licenses, queries
 from heatgrid.llm.licenses import scan_licences
-from heatgrid.llm.nearest_vectors import nearest_vectors
+from heatgrid.llm.nearest_vectors import _search, nearest_vectors
 from heatgrid.llm.toxicity import fit_toxicity, score_toxicity
 from heatgrid.llm.web_archives import read_archives, write_archives
 from heatgrid.session import run_folder
@@ -39,6 +40,15 @@ def test_nearest_vectors_find_nine_of_ten(spark):
     own = [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == 0]
     assert own == [500, 501, 502, 503, 504]
     assert not nearest_vectors(table.limit(0), table).collect()
+    alone = nearest_vectors(table, table.where("vec_id = 0")).orderBy("rank").collect()  # most lists have no query
+    assert [r.vec_id for r in alone] == own
+
+
+def test_lists_read_later_give_only_vectors_that_can_be_among_the_best():
+    filed = pd.DataFrame({"ids": [np.array([k]) for k in range(50)], "vector": [np.array([1.0, k]) for k in range(50)]})
+    asked = pd.DataFrame({"id": [90, 91], "vector": [np.array([1.0, 0.0])] * 2, "least": [0.7, -2.0]})
+    found = _search(asked, filed, 5)
+    assert [[int(i[0]) for i in rows["ids"]] for _, rows in found.groupby("query_id")] == [[0, 1], [0, 1, 2, 3, 4, 5]]
 
 
 def test_archives_give_back_every_page(spark):
