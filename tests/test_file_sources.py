@@ -167,6 +167,18 @@ def test_archiving_stopped_anywhere_loses_and_repeats_no_line(spark, tmp_path, m
     assert {(r[1], r[0]) for r in kept} == {(name, row[3]) for name, row in got.items() if row[3]}
 
 
+def test_local_folders_move_without_hadoop(tmp_path):
+    root = f"file:{tmp_path}"
+    (tmp_path / "in" / "a%2Fb").mkdir(parents=True)
+    (tmp_path / "in" / "a%2Fb" / "lines").write_text("1\n")
+    assert jobs.storage.list_folders(None, f"{root}/in") == ["a%2Fb"]
+    jobs.storage.move_folder(None, f"{root}/in/a%2Fb", f"{root}/out/x/a%2Fb")
+    assert (tmp_path / "out" / "x" / "a%2Fb" / "lines").read_text() == "1\n"
+    assert jobs.storage.list_folders(None, f"{root}/in") == jobs.storage.list_folders(None, f"{root}/none") == []
+    with pytest.raises(FileExistsError):
+        jobs.storage.move_folder(None, f"{root}/out/x", f"{root}/out/x")
+
+
 def test_archiving_without_uploads_does_nothing(spark, tmp_path):
     jobs.archive_uploads(spark, f"{tmp_path}/incoming", f"{tmp_path}/archive", str(tmp_path))
     assert jobs.archived_file_counts(spark, str(tmp_path)).count() == 0
